@@ -45,16 +45,17 @@ def current_sales(sales: DataFrame) -> DataFrame:
 
 
 def upsert_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str],
-                order_by: Sequence[str] | None = None) -> DataFrame:
+                order_by: Sequence[str] | None = None, changes_unique: bool = False) -> DataFrame:
     """Insert or replace by key.
 
     Per key the latest change (by ``order_by``, then all columns) wins and replaces
     the target row in every column, NULLs included.  Keys without a change keep
     their target row.  Applying the same changes twice gives the same table.
+    ``changes_unique`` says the changes already hold one row per key.
     """
     keys = list(keys)
     changes = changes.select(*target.columns)
-    kept = latest_rows(changes, keys, list(order_by or []))
+    kept = changes if changes_unique else latest_rows(changes, keys, list(order_by or []))
     untouched = target.join(kept.select(*keys), on=keys, how="left_anti")
     return untouched.unionByName(kept)
 
