@@ -45,7 +45,9 @@ def date_style(raw: Column) -> Column:
     family = (F.when(sep == "-", F.array(*[F.lit(s) for s in DASH_STYLES]))
               .when(sep == "/", F.array(*[F.lit(s) for s in SLASH_STYLES]))
               .otherwise(F.array(*[F.lit(s) for s in HAN_STYLES])))
-    return F.when(raw.rlike(SHAPE), F.try_element_at(family, n - 1))
+    # Digit groups per style: 2 (month), 3 (day), 5 (minute), 6 (second).
+    position = F.when(n <= 3, n - 1).otherwise(n - 2)
+    return F.when(raw.rlike(SHAPE), F.try_element_at(family, position))
 
 
 def parse_parts(raw: Column) -> Column:
@@ -94,7 +96,13 @@ def weekday_number(ts: Column) -> Column:
 
 
 def weekday_name(ts: Column, names: list[str]) -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in names]), weekday_number(ts))
+    """The name of the weekday, NULL for a NULL timestamp (a CASE over the seven
+    numbers rather than an array lookup, whose rewrite mishandles a NULL index)."""
+    number = weekday_number(ts)
+    out = None
+    for i, name in enumerate(names, start=1):
+        out = F.when(number == i, F.lit(name)) if out is None else out.when(number == i, F.lit(name))
+    return out
 
 
 def age_label(days: Column) -> Column:

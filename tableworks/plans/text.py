@@ -10,7 +10,7 @@ from tableworks.functions.text import clean_text
 from tableworks.operators.metrics import top_k_per_group, word_counts
 from tableworks.operators.text import (
     filter_tokens, prepare_dictionary, segment, term_counts, token_offsets)
-from tableworks.operators.metrics import top_k
+from tableworks.operators.ranking import global_row_number
 from tableworks.session import run_folder
 from tableworks.sources.catalog import read_table
 from tableworks.sources.files import write_delimited
@@ -68,27 +68,7 @@ def ranked_terms(spark: SparkSession, posts: DataFrame, data_dir: str) -> DataFr
     """(token, n, rank) of cleaned-and-segmented terms of two or more characters,
     ranked by n descending then token."""
     counts = term_counts(cleaned_tokens(spark, posts, data_dir), min_len=2)
-    return rank_all(spark, counts, [F.col("n").desc(), F.col("token").asc()])
-
-
-def rank_all(spark: SparkSession, df: DataFrame, order) -> DataFrame:
-    """A 1-based rank over the whole frame without funnelling it into one task.
-
-    The frame is range-partitioned and sorted, checkpointed so the numbering sees
-    one fixed layout, and each partition's rows are numbered from the running
-    count of the partitions before it (a table with one row per partition).
-    """
-    from pyspark.sql import Window
-
-    sorted_df = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
-                                          F.monotonically_increasing_id().alias("_rid"))
-    fixed = sorted_df.checkpoint(eager=True)
-    spans = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    ranked = fixed.join(F.broadcast(spans), "_part")
-    rank = (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).cast("int")
-    return ranked.select(*df.columns, rank.alias("rank"))
+    return global_row_number(counts, [F.col("n").desc(), F.col("token").asc()])
 
 
 def comment_term_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:

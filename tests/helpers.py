@@ -35,6 +35,10 @@ def duck_rows(data_dir: str, sql: str, tables: list[str]) -> Counter:
 
 def assert_same_rows(df, expected: Counter) -> None:
     got = rows_of(df)
+    normalized = Counter()
+    for row, n in expected.items():
+        normalized[tuple(_norm(v) for v in row)] += n
+    expected = normalized
     if got != expected:
         missing = list((expected - got).items())[:5]
         extra = list((got - expected).items())[:5]
