@@ -168,7 +168,7 @@ def keyed_table_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     start = time.perf_counter()
     n = counted.first()["n_rows"]
     log.warning("keyed table scan: %d rows in %.3f s", n, time.perf_counter() - start)
-    return counted
+    return spark.createDataFrame([(n,)], "n_rows bigint")
 
 
 def parquet_glob_count_job(spark: SparkSession, data_dir: str, glob: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ Pipeline, one Structured Streaming query with an idempotent ``foreachBatch`` sin
 * de-duplicate: a message delivered twice (same topic, partition, offset) counts
   once.  Within a micro-batch that is a ``dropDuplicates``; across micro-batches
   the batch is anti-joined with the orders already written, read only from the
-  hour partitions (of broker time) that the batch touches, so the check costs the
-  size of those hours and no late message is ever dropped, unlike a watermark.
+  day partitions (of broker time) that the batch touches, so the check costs the
+  size of those days and no late message is ever dropped, unlike a watermark.
 * batch totals: each micro-batch writes its own per-(5-second window, id) partial
   sums into a partition named by the micro-batch id.  A replayed micro-batch
   overwrites its partition, and late orders simply add a partial for an old
@@ -33,7 +33,7 @@ from tableworks.sources.tables import list_children
 
 DEDUP_KEYS = ["topic", "msg_partition", "msg_offset"]
 WINDOW = "5 seconds"
-HOUR_FORMAT = "yyyy-MM-dd-HH"
+DAY_FORMAT = "yyyy-MM-dd"
 
 
 def decode_orders(messages: DataFrame) -> DataFrame:
@@ -66,19 +66,19 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     return out
 
 
-def _hour(col: str = "msg_time"):
-    return F.date_format(F.col(col), HOUR_FORMAT)
+def _day(col: str = "msg_time"):
+    return F.date_format(F.col(col), DAY_FORMAT)
 
 
 def drop_delivered(spark: SparkSession, orders: DataFrame, orders_path: str, batch_id: int) -> DataFrame:
     """Orders of this micro-batch not already written by an earlier micro-batch."""
     if not list_children(spark, orders_path, dirs_only=True):
         return orders
-    hours = [r[0] for r in orders.select(_hour().alias("h")).distinct().collect()]
-    if not hours:
+    days = [r[0] for r in orders.select(_day().alias("d")).distinct().collect()]
+    if not days:
         return orders
     earlier = (spark.read.parquet(orders_path)
-               .where(F.col("msg_hour").isin(hours) & (F.col("batch_id") < batch_id))
+               .where(F.col("msg_day").isin(days) & (F.col("batch_id") < batch_id))
                .select(*DEDUP_KEYS))
     return orders.join(earlier, DEDUP_KEYS, "left_anti")
 
@@ -95,12 +95,12 @@ def latest_totals(batch_totals: DataFrame) -> DataFrame:
     return best.select("id", F.col("_b.batch_start").alias("batch_start"), F.col("_b.amount").alias("amount"))
 
 
-def _overwrite_partition(df: DataFrame, path: str, batch_id: int, by_hour: bool = False) -> None:
+def _overwrite_partition(df: DataFrame, path: str, batch_id: int, by_day: bool = False) -> None:
     out = df.withColumn("batch_id", F.lit(batch_id))
     parts = ["batch_id"]
-    if by_hour:
-        out = out.withColumn("msg_hour", _hour())
-        parts = ["msg_hour", "batch_id"]
+    if by_day:
+        out = out.withColumn("msg_day", _day())
+        parts = ["msg_day", "batch_id"]
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
 
@@ -109,7 +109,7 @@ def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of every micro-batch partition written so far (empty before the first)."""
     if not list_children(spark, path, dirs_only=True):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id", "msg_hour")
+    return spark.read.parquet(path).drop("batch_id", "msg_day")
 
 
 class OrderSinks:
@@ -161,7 +161,7 @@ def _service_batch(sinks: OrderSinks):
             fresh = decoded.where(F.col("reason").isNull()).select(
                 "topic", "msg_partition", "msg_offset", "msg_time", "id", "price")
             orders = drop_delivered(spark, fresh, sinks.orders, batch_id).persist()
-            _overwrite_partition(orders, sinks.orders, batch_id, by_hour=True)
+            _overwrite_partition(orders, sinks.orders, batch_id, by_day=True)
             _overwrite_partition(window_totals(orders), sinks.window_partials, batch_id)
             per_id = orders.groupBy("id").agg(F.count(F.lit(1)).alias("n_orders"), F.sum("price").alias("amount"))
             running = _next_snapshot(spark, sinks.running, batch_id, per_id, ["id"], RUNNING_SCHEMA)
