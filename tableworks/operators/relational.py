@@ -43,3 +43,14 @@ def query_views(spark: SparkSession, sql: str, cache: bool = False, **tables: Da
 def preview(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
     """First ``n`` rows in a repeatable order (a top-n, not a full sort)."""
     return df.orderBy(*order).limit(n)
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Evaluate every column of ``df`` once per row before any later filter.
+
+    Catalyst pushes a filter below a projection by inlining the projected
+    expressions into the predicate; for a parse whose columns share one costly
+    split that would repeat the split once per reference.  Filters cannot pass a
+    generator, so the row goes through ``inline`` of a one-element array.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.operators.keyed import latest_rows
+from tableworks.operators.relational import fence
 from tableworks.sources.catalog import EXTRACT_COLUMNS
 from tableworks.sources.tables import list_children
 
@@ -94,17 +95,6 @@ def parse_landing_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return fence(staged.select(*keep, *typed, reason.alias("reason")))
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Evaluate every column of ``df`` once per row before any later filter.
-
-    Catalyst pushes a filter below a projection by inlining the projected
-    expressions into the predicate; for a parse whose columns share one costly
-    field split that would repeat the split per reference.  Filters cannot pass
-    a generator, so the row is passed through ``inline`` of a one-element array.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def bulk_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(table, rejects)`` from landing lines with (file_name, line_no, line).
 
