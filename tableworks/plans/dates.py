@@ -45,13 +45,13 @@ def normalize_dates(df: DataFrame, col: str, keep: list[str], pattern: str | Non
 
 def sale_date_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Styles found in sale_date with their counts and parsed ranges."""
-    return profile_dates(sales(spark, data_dir).select("sale_date"), "sale_date")
+    return profile_dates(sales(spark, data_dir, spread=True).select("sale_date"), "sale_date")
 
 
 def sale_date_normalize_job(spark: SparkSession, data_dir: str, pattern: str | None = None,
                             rejects_path: str | None = None) -> DataFrame:
     """sale_date parsed into a timestamp; unparsable non-NULL values are written to rejects."""
-    rows, rejects = normalize_dates(sales(spark, data_dir), "sale_date", ["sale_id"], pattern)
+    rows, rejects = normalize_dates(sales(spark, data_dir, spread=True), "sale_date", ["sale_id"], pattern)
     rejects.write.mode("overwrite").parquet(rejects_path or run_folder(spark, "sale_date_rejects"))
     return rows.select("sale_id", "sale_date", "parsed")
 
@@ -62,7 +62,7 @@ def sale_date_reformat_job(spark: SparkSession, data_dir: str,
     if to_style not in STYLES:
         raise ValueError(f"unknown style {to_style!r}")
     parsed = parse_date_text(F.col("sale_date"))
-    return sales(spark, data_dir).select(
+    return sales(spark, data_dir, spread=True).select(
         "sale_id", "sale_date", format_in_style(parsed, to_style).alias("formatted"))
 
 
@@ -75,7 +75,7 @@ def sale_date_shift_job(spark: SparkSession, data_dir: str, unit: str = "month",
     if unit not in SHIFT_UNITS:
         raise ValueError(f"unit must be one of {sorted(SHIFT_UNITS)}")
     raw = F.col("sale_date")
-    staged = sales(spark, data_dir).select(
+    staged = sales(spark, data_dir, spread=True).select(
         "sale_id", "sale_date", parse_date_text(raw).alias("_parsed"), date_style(raw).alias("_style"))
     shifted = F.expr(f"timestampadd({SHIFT_UNITS[unit]}, {int(amount)}, _parsed)")
     return staged.select(
@@ -86,7 +86,7 @@ def sale_date_shift_job(spark: SparkSession, data_dir: str, unit: str = "month",
 def sale_date_calendar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts and weekday names of each parsed sale date."""
     p = parse_date_text(F.col("sale_date"))
-    return sales(spark, data_dir).select(
+    return sales(spark, data_dir, spread=True).select(
         "sale_id",
         F.year(p).alias("year"), F.month(p).alias("month"), F.dayofmonth(p).alias("day"),
         F.hour(p).alias("hour"), F.minute(p).alias("minute"), F.second(p).alias("second"),
@@ -101,4 +101,4 @@ def sale_record_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     start = parse_date_text(F.col("sale_date")).cast("date")
     end = F.col("created_at").cast("date")
     days = F.abs(F.datediff(end, start)).cast("int")
-    return sales(spark, data_dir).select("sale_id", days.alias("days"), age_label(days).alias("age_label"))
+    return sales(spark, data_dir, spread=True).select("sale_id", days.alias("days"), age_label(days).alias("age_label"))

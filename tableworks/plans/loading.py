@@ -30,7 +30,7 @@ class LoadFailed(RuntimeError):
 
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landed_lines")
+    return read_table(spark, data_dir, "landed_lines", spread=True)
 
 
 def loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:

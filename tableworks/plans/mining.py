@@ -38,5 +38,5 @@ def customer_day_baskets(current: DataFrame) -> DataFrame:
 
 def sales_product_itemsets_job(spark: SparkSession, data_dir: str, min_support: float = 0.01) -> DataFrame:
     """Product sets bought together by one customer on one day in the current sales."""
-    baskets = customer_day_baskets(current_sales(sales(spark, data_dir))).select("items")
+    baskets = customer_day_baskets(current_sales(sales(spark, data_dir, spread=True))).select("items")
     return frequent_itemsets(fit_itemsets(baskets, min_support), 2)

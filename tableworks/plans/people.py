@@ -12,7 +12,7 @@ from tableworks.sources.people import parse_people
 
 
 def people(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return parse_people(read_table(spark, data_dir, "people_lines"))
+    return parse_people(read_table(spark, data_dir, "people_lines", spread=True))
 
 
 def people_parse_job(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:

@@ -31,8 +31,9 @@ log = logging.getLogger(__name__)
 MONTHLY_KEYS = ["institution_code", "sale_year", "sale_month", "product_code", "product_level"]
 
 
-def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "erp_saleinfo")
+def sales(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """The sales source; ``spread`` for jobs with heavy per-row work."""
+    return read_table(spark, data_dir, "erp_saleinfo", spread=spread)
 
 
 def monthly_metrics(current: DataFrame, after_year: str = "2016") -> DataFrame:
@@ -74,7 +75,7 @@ def sales_by_institution_year_job(spark: SparkSession, data_dir: str, buckets: i
 
 def sales_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and sums of current sales per calendar day of the parsed sale date."""
-    cur = current_sales(sales(spark, data_dir))
+    cur = current_sales(sales(spark, data_dir, spread=True))
     day = parse_date_text(F.col("sale_date")).cast("date").alias("sale_day")
     return sales_totals(cur.select(day, "quantity", "amount"), ["sale_day"], with_count=True) \
         .select("sale_day", "n_sales", "total_num", "total_mny")
@@ -82,7 +83,7 @@ def sales_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_weekday_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and amount of current sales per weekday (1 Monday .. 7 Sunday)."""
-    cur = current_sales(sales(spark, data_dir))
+    cur = current_sales(sales(spark, data_dir, spread=True))
     parsed = parse_date_text(F.col("sale_date"))
     keyed = cur.select(weekday_number(parsed).alias("weekday"),
                        weekday_name(parsed, WEEKDAY_CN).alias("weekday_cn"), "amount")

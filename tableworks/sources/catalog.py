@@ -23,14 +23,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Scan one named Parquet table; filters and projections push into the scan.
 
     A file holding one large row group is read by a single task, leaving every
-    other core idle for the per-row work that follows.  With ``spread`` such a
-    narrow scan is round-robin repartitioned to the session's default parallelism.
-    Large inputs already scan in at least that many splits and are left alone, so
-    the extra exchange never appears at scale.
+    other core idle for heavy per-row work that follows (parsing, regexes).  Jobs
+    doing such work pass ``spread``: a narrow scan is then round-robin
+    repartitioned to the session's default parallelism.  Large inputs already scan
+    in at least that many splits and are left alone, so the extra exchange never
+    appears at scale.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     return spread_narrow_scan(spark, df) if spread else df

@@ -71,14 +71,22 @@ def _day(col: str = "msg_time"):
 
 
 def drop_delivered(spark: SparkSession, orders: DataFrame, orders_path: str, batch_id: int) -> DataFrame:
-    """Orders of this micro-batch not already written by an earlier micro-batch."""
+    """Orders of this micro-batch not already written by an earlier micro-batch.
+
+    A repeated delivery carries the same broker time and offset as the first, so
+    only earlier orders in the batch's days and within its offset range can
+    collide: the days prune directories and the offset range is pushed into the
+    Parquet row-group statistics (orders are written sorted by offset).
+    """
     if not list_children(spark, orders_path, dirs_only=True):
         return orders
-    days = [r[0] for r in orders.select(_day().alias("d")).distinct().collect()]
-    if not days:
+    stats = orders.agg(F.collect_set(_day()).alias("days"), F.min("msg_offset").alias("lo"),
+                       F.max("msg_offset").alias("hi")).first()
+    if not stats["days"]:
         return orders
     earlier = (spark.read.parquet(orders_path)
-               .where(F.col("msg_day").isin(days) & (F.col("batch_id") < batch_id))
+               .where(F.col("msg_day").isin(stats["days"]) & (F.col("batch_id") < batch_id)
+                      & F.col("msg_offset").between(stats["lo"], stats["hi"]))
                .select(*DEDUP_KEYS))
     return orders.join(earlier, DEDUP_KEYS, "left_anti")
 
@@ -99,7 +107,7 @@ def _overwrite_partition(df: DataFrame, path: str, batch_id: int, by_day: bool =
     out = df.withColumn("batch_id", F.lit(batch_id))
     parts = ["batch_id"]
     if by_day:
-        out = out.withColumn("msg_day", _day())
+        out = out.withColumn("msg_day", _day()).sortWithinPartitions("msg_day", "msg_offset")
         parts = ["msg_day", "batch_id"]
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))
