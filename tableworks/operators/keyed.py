@@ -60,14 +60,16 @@ def upsert_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     return untouched.unionByName(kept)
 
 
-def insert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def insert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """Insert new rows; return ``(table, rejects)``.
 
     A batch row is rejected with ``null_key`` when a key is NULL,
     ``duplicate_in_batch`` when its key repeats in the batch, else ``key_exists``
     when the target has the key.  The repeat count is a partial aggregate joined
     back on the key, so a hot key is split by AQE's skew-join handling rather than
-    buffered whole in one window partition.
+    buffered whole in one window partition.  With ``materialize`` the marked batch
+    is checkpointed once and both outputs read it.
     """
     keys = list(keys)
     batch = batch.select(*target.columns)
@@ -82,6 +84,8 @@ def insert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tup
                           F.when(null_key, F.lit("null_key"))
                           .when(F.col("_n") > 1, F.lit("duplicate_in_batch"))
                           .when(F.col("_exists"), F.lit("key_exists"))))
+    if materialize:
+        marked = marked.checkpoint(eager=True)
     accepted = marked.where(F.col("reason").isNull()).select(*target.columns)
     rejects = marked.where(F.col("reason").isNotNull()).select(*target.columns, "reason")
     return target.unionByName(accepted), rejects

@@ -52,6 +52,9 @@ def sale_date_normalize_job(spark: SparkSession, data_dir: str, pattern: str | N
                             rejects_path: str | None = None) -> DataFrame:
     """sale_date parsed into a timestamp; unparsable non-NULL values are written to rejects."""
     rows, rejects = normalize_dates(sales(spark, data_dir, spread=True), "sale_date", ["sale_id"], pattern)
+    rows = rows.checkpoint(eager=True)
+    rejects = rows.where(F.col("sale_date").isNotNull() & F.col("parsed").isNull()) \
+        .select("sale_id", "sale_date", F.lit("not_a_date").alias("reason"))
     rejects.write.mode("overwrite").parquet(rejects_path or run_folder(spark, "sale_date_rejects"))
     return rows.select("sale_id", "sale_date", "parsed")
 

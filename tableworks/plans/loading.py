@@ -46,7 +46,7 @@ def sales_bulk_load_job(spark: SparkSession, data_dir: str, table_root: str | No
     Rejects keep file_name, line_no, line and a reason.  Any failure while writing
     raises ``LoadFailed``, so a partial load is never reported as done.
     """
-    table, rejects = bulk_load(landed(spark, data_dir))
+    table, rejects = bulk_load(landed(spark, data_dir), materialize=True)
     root = table_root or run_folder(spark, "sales_keyed")
     try:
         rejects.write.mode("overwrite").parquet(rejects_path or f"{root}_rejects")
@@ -89,7 +89,7 @@ def keyed_insert_job(spark: SparkSession, data_dir: str, rejects_path: str | Non
     duplicate_in_batch or key_exists and are written beside the table."""
     target = loaded_table(spark, data_dir)
     batch = sales(spark, data_dir).select(*EXTRACT_COLUMNS)
-    table, rejects = insert_rows(target, batch, ["sale_id"])
+    table, rejects = insert_rows(target, batch, ["sale_id"], materialize=True)
     rejects.write.mode("overwrite").parquet(rejects_path or run_folder(spark, "keyed_insert_rejects"))
     return table
 

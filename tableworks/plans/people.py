@@ -17,7 +17,7 @@ def people(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def people_parse_job(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
     """Parsed people rows; lines with the wrong field count are written to rejects."""
-    rows, rejects = people(spark, data_dir)
+    rows, rejects = parse_people(read_table(spark, data_dir, "people_lines", spread=True), materialize=True)
     rejects.write.mode("overwrite").parquet(rejects_path or run_folder(spark, "people_rejects"))
     return rows.select("file_name", "line_no", "name", "address", "age")
 

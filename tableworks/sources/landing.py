@@ -95,14 +95,17 @@ def parse_landing_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return fence(staged.select(*keep, *typed, reason.alias("reason")))
 
 
-def bulk_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def bulk_load(lines: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(table, rejects)`` from landing lines with (file_name, line_no, line).
 
     The table has one row per sale_id from its valid line with the latest ts (NULL
     lowest), ties going to the greater file_name, then the greater line_no.  Every
-    other line is a reject with a reason.
+    other line is a reject with a reason.  With ``materialize`` the parsed lines
+    are checkpointed once, so writing both outputs parses each line only once.
     """
     parsed = parse_landing_lines(lines)
+    if materialize:
+        parsed = parsed.checkpoint(eager=True)
     valid = parsed.where(F.col("reason").isNull()).select(*EXTRACT_COLUMNS, "file_name", "line_no")
     rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     table = latest_rows(valid, ["sale_id"], ["ts", "file_name", "line_no"]).select(*EXTRACT_COLUMNS)
