@@ -174,3 +174,31 @@ def valid_vectors(df: DataFrame, vec_col: str, width: int) -> DataFrame:
     """Rows whose vector has exactly ``width`` elements and no NULL element."""
     v = F.col(vec_col)
     return df.where(v.isNotNull() & (F.size(v) == width) & F.forall(v, lambda x: x.isNotNull()))
+
+
+# ---- rearrangements ---------------------------------------------------------------
+
+
+def pick(cells: DataFrame, i: int | None = None, j: int | None = None) -> DataFrame:
+    """One cell (both indices), one row (``i``) or one column (``j``) of a cell table."""
+    cond = F.lit(True)
+    if i is not None:
+        cond = cond & (F.col("i") == i)
+    if j is not None:
+        cond = cond & (F.col("j") == j)
+    return cells.where(cond)
+
+
+def reshape(cells: DataFrame, n_rows: int, new_rows: int) -> DataFrame:
+    """Column-major reshape of an ``n_rows``-row matrix to ``new_rows`` rows.
+
+    A cell's column-major position is ``j * n_rows + i``; the new indices come
+    from that position, so this is a projection with no shuffle.
+    """
+    pos = F.col("j") * F.lit(n_rows) + F.col("i")
+    return cells.select((pos % F.lit(new_rows)).alias("i"), F.floor(pos / F.lit(new_rows)).cast("bigint").alias("j"), "v")
+
+
+def flatten(cells: DataFrame, n_rows: int) -> DataFrame:
+    """Column-major flattening to a vector table (k, v)."""
+    return cells.select((F.col("j") * F.lit(n_rows) + F.col("i")).alias("k"), "v")

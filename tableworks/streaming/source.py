@@ -46,3 +46,9 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topics: str, **optio
         "topic", F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"),
         F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"),
         F.col("timestamp").cast("timestamp_ntz").alias("msg_time"))
+
+
+def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a text socket as a stream (``value``); for demos and testing
+    against a line server, as the socket source keeps no replayable offsets."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()

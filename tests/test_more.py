@@ -127,3 +127,42 @@ def test_customer_day_itemsets(spark, sf01):
         sets, _ = apriori(bs, support * len(bs), 2)
         assert_same_rows(mining.sales_product_itemsets_job(spark, sf01, min_support=support),
                          Counter((tuple(sorted(s)), c) for s, c in sets.items()))
+
+
+def test_reject_summaries(spark, sf01):
+    from tableworks.plans import reports
+    from tests.test_loading import ref_parse
+    from tests.test_orders import _decode
+
+    rows = pq.read_table(os.path.join(sf01, "order_messages.parquet")).to_pylist()
+    seen, per_day = set(), Counter()
+    for r in rows:
+        key = (r["topic"], r["msg_partition"], r["msg_offset"])
+        if key in seen:
+            continue
+        seen.add(key)
+        if _decode(r["msg_value"]) is None:
+            per_day[r["msg_time"].date()] += 1
+    got = Counter()
+    for r in reports.order_reject_summary_job(spark, sf01).collect():
+        got[r.msg_day] += r.n
+    assert got == per_day
+    lines = pq.read_table(os.path.join(sf01, "landed_lines.parquet")).to_pylist()
+    bad = Counter(r["file_name"] for r in lines if ref_parse(r["line"]) is None)
+    got_l = Counter()
+    for r in reports.landing_reject_summary_job(spark, sf01).collect():
+        got_l[r.file_name] += r.n
+    assert got_l == bad
+
+
+def test_matrix_rearrangements(spark):
+    from tableworks.operators import matrices as mx
+    # 2 x 3 matrix [[1, 3, 5], [2, 4, 6]] stored as cells.
+    cells = spark.createDataFrame([(i, j, float(j * 2 + i + 1)) for i in range(2) for j in range(3)],
+                                  "i bigint, j bigint, v double")
+    flat = {r.k: r.v for r in mx.flatten(cells, 2).collect()}
+    assert [flat[k] for k in range(6)] == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+    re3 = {(r.i, r.j): r.v for r in mx.reshape(cells, 2, 3).collect()}
+    assert re3 == {(0, 0): 1.0, (1, 0): 2.0, (2, 0): 3.0, (0, 1): 4.0, (1, 1): 5.0, (2, 1): 6.0}
+    assert [r.v for r in mx.pick(cells, i=1, j=2).collect()] == [6.0]
+    assert sorted(r.v for r in mx.pick(cells, j=0).collect()) == [1.0, 2.0]
