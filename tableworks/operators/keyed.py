@@ -56,7 +56,11 @@ def upsert_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     keys = list(keys)
     changes = changes.select(*target.columns)
     kept = changes if changes_unique else latest_rows(changes, keys, list(order_by or []))
-    untouched = target.join(kept.select(*keys), on=keys, how="left_anti")
+    # NULL is a key value of its own (as in the grouping that built the table), so
+    # the match is null-safe; Spark still plans it as an equi-join on the keys.
+    incoming = kept.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    match = [target[k].eqNullSafe(incoming[f"_k_{k}"]) for k in keys]
+    untouched = target.join(incoming, on=match, how="left_anti")
     return untouched.unionByName(kept)
 
 

@@ -186,3 +186,16 @@ def test_add_column_default(spark, sf01, scratch):
     out = jobs.keyed_add_column_job(spark, sf01, path=os.path.join(scratch, "a"))
     assert out.columns == ["sale_id", "product_code", "quantity", "amount", "added"]
     assert {r.added for r in out.select("added").distinct().collect()} == {12.345}
+
+
+def test_upsert_with_null_key_values_is_idempotent(spark, scratch):
+    from tableworks.sources.tables import upsert_keyed
+    # Made-up metric rows, one group keyed by a NULL product.
+    rows = spark.createDataFrame([("a", None, 1), ("a", "p", 2), ("b", "p", 3)], "org string, product string, n int")
+    root = os.path.join(scratch, "keyed")
+    upsert_keyed(rows, spark, root, ["org", "product"])
+    again = upsert_keyed(rows, spark, root, ["org", "product"])
+    assert Counter(tuple(r) for r in again.collect()) == Counter([("a", None, 1), ("a", "p", 2), ("b", "p", 3)])
+    changed = spark.createDataFrame([("a", None, 9)], "org string, product string, n int")
+    after = upsert_keyed(changed, spark, root, ["org", "product"])
+    assert sorted((r.org, r.product or "", r.n) for r in after.collect()) == [("a", "", 9), ("a", "p", 2), ("b", "p", 3)]
