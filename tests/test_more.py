@@ -166,3 +166,19 @@ def test_matrix_rearrangements(spark):
     assert re3 == {(0, 0): 1.0, (1, 0): 2.0, (2, 0): 3.0, (0, 1): 4.0, (1, 1): 5.0, (2, 1): 6.0}
     assert [r.v for r in mx.pick(cells, i=1, j=2).collect()] == [6.0]
     assert sorted(r.v for r in mx.pick(cells, j=0).collect()) == [1.0, 2.0]
+
+
+def test_stream_upsert_independent_of_batching(spark, sf01, scratch):
+    """Three files, one per micro-batch, with a stop between runs, give the same
+    keyed table as one run over the whole table."""
+    from tableworks.streaming.sales import KeyedStreamSinks, current_keyed_table, run_sales_upsert_stream
+    from tableworks.streaming.source import read_file_stream
+
+    src = spark.read.parquet(os.path.join(sf01, "erp_saleinfo.parquet"))
+    folder = os.path.join(scratch, "records")
+    sinks = KeyedStreamSinks(os.path.join(scratch, "keyed"))
+    for part in src.randomSplit([1.0, 1.0, 1.0], seed=3):
+        part.coalesce(1).write.mode("append").parquet(folder)
+        run_sales_upsert_stream(read_file_stream(spark, folder, src.schema), sinks).awaitTermination()
+    once = streams.sales_stream_upsert_job(spark, sf01, root=os.path.join(scratch, "once"))
+    assert_same_rows(current_keyed_table(spark, sinks, src.schema), Counter(tuple(r) for r in once.collect()))
