@@ -95,3 +95,57 @@ def matrix_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     sigma = mx.singular_values(mx.tall_r(used, "vec", WIDTH))
     return spark.createDataFrame([(n_rows, WIDTH, mx.numerical_rank(sigma, n_rows, WIDTH))],
                                  "n_rows bigint, n_cols int, rank int")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# jobs above return; the test suite compares each job with its statement.
+
+DOT_SCORES_SQL = """
+SELECT row_id,
+       CASE WHEN len(vec) = 8 THEN vec[1] * 2 + vec[2] * 2 + vec[3] * 1 + vec[4] * 1
+                                 + vec[5] * 2 + vec[6] * 2 + vec[7] * 1 + vec[8] * 1 END AS score
+FROM feature_rows
+"""
+
+MATRIX_SUMMARY_SQL = """
+SELECT matrix_name, count(DISTINCT i) AS n_rows, max(j) + 1 AS n_cols, count(*) AS n_stored,
+       CASE WHEN count(*) < count(DISTINCT i) * (max(j) + 1) THEN greatest(max(v), 0.0) ELSE max(v) END AS max_v,
+       CASE WHEN count(*) < count(DISTINCT i) * (max(j) + 1) THEN least(min(v), 0.0) ELSE min(v) END AS min_v,
+       sum(v) AS sum_v
+FROM matrix_cells GROUP BY matrix_name
+"""
+
+MATRIX_AXIS_SUMS_SQL = """
+SELECT matrix_name, 'row' AS axis, i AS idx, sum(v) AS total FROM matrix_cells GROUP BY matrix_name, i
+UNION ALL
+SELECT c.matrix_name, 'col', c.j, coalesce(s.total, 0.0)
+FROM (SELECT matrix_name, unnest(range(0, max(j) + 1)) AS j FROM matrix_cells GROUP BY matrix_name) c
+LEFT JOIN (SELECT matrix_name, j, sum(v) AS total FROM matrix_cells GROUP BY matrix_name, j) s
+  ON c.matrix_name = s.matrix_name AND c.j = s.j
+"""
+
+MATRIX_ELEMENTWISE_SQL = """
+WITH a AS (SELECT i, j, v FROM matrix_cells WHERE matrix_name = 'a'),
+     b AS (SELECT i, j, v FROM matrix_cells WHERE matrix_name = 'b')
+SELECT coalesce(a.i, b.i) AS i, coalesce(a.j, b.j) AS j,
+       coalesce(a.v, 0.0) + coalesce(b.v, 0.0) AS sum_v,
+       CASE WHEN coalesce(b.v, 0.0) = 0 THEN NULL ELSE coalesce(a.v, 0.0) / b.v END AS quotient,
+       coalesce(a.v, 0.0) = coalesce(b.v, 0.0) AS equal
+FROM a FULL OUTER JOIN b ON a.i = b.i AND a.j = b.j
+"""
+
+MATRIX_MULTIPLY_SQL = """
+WITH a AS (SELECT i, j, v FROM matrix_cells WHERE matrix_name = 'a'),
+     grid AS (SELECT r.i, k.k FROM (SELECT DISTINCT i FROM a) r,
+              (SELECT unnest(range(0, max(j) + 1)) AS k FROM weight_cells) k),
+     prod AS (SELECT a.i, w.j AS k, sum(a.v * w.v) AS v FROM a JOIN weight_cells w ON a.j = w.i GROUP BY a.i, w.j)
+SELECT grid.i, grid.k, coalesce(prod.v, 0.0) AS v FROM grid LEFT JOIN prod ON grid.i = prod.i AND grid.k = prod.k
+"""
+
+MATRIX_TRANSPOSE_SQL = "SELECT j AS i, i AS j, v FROM matrix_cells WHERE matrix_name = 'a'"
+
+MATRIX_STACK_SQL = """
+WITH rows AS (SELECT matrix_name, i, row_number() OVER (ORDER BY CASE WHEN matrix_name = 'a' THEN 0 ELSE 1 END, i) - 1 AS r
+              FROM (SELECT DISTINCT matrix_name, i FROM matrix_cells WHERE matrix_name IN ('a', 'b')))
+SELECT rows.r AS i, c.j, c.v FROM matrix_cells c JOIN rows ON c.matrix_name = rows.matrix_name AND c.i = rows.i
+"""

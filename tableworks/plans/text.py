@@ -91,3 +91,12 @@ def line_word_count_job(spark: SparkSession, data_dir: str, output: str | None =
     counts = word_counts(comments(spark, data_dir), "content")
     write_delimited(counts, output or run_folder(spark, "line_word_count"), sep="\t", mode="overwrite")
     return counts
+
+
+# Reference SQL (DuckDB dialect) for whitespace word counts.
+LINE_WORD_COUNT_SQL = """
+SELECT word, count(*) AS n FROM (
+  SELECT unnest(regexp_split_to_array(content, '[ \\t\\n\\r\\f]+')) AS word FROM comment_posts
+  WHERE content IS NOT NULL)
+WHERE word <> '' GROUP BY word
+"""
