@@ -35,3 +35,33 @@ def people_age_band_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record counts over all people in the three bands: always three rows."""
     rows, _ = people(spark, data_dir)
     return age_band_counts(rows, "age", []).select("band", "n")
+
+
+# Reference SQL (DuckDB dialect) for the people jobs.
+PEOPLE_PARSE_SQL = r"""
+WITH split AS (
+  SELECT file_name, line_no,
+         CASE WHEN body = '' THEN []::VARCHAR[] ELSE string_split(body, ',') END AS f
+  FROM (SELECT file_name, line_no,
+               regexp_replace(regexp_replace(line, '\r$', ''), ',+$', '') AS body FROM people_lines))
+SELECT file_name, line_no, f[1] AS name, f[2] AS address,
+       coalesce(CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END, -1) AS age
+FROM split WHERE len(f) = 3
+"""
+
+PEOPLE_AGE_BANDS_SQL = f"""
+WITH p AS ({PEOPLE_PARSE_SQL}),
+bands AS (SELECT name,
+                 count_if(age BETWEEN 1 AND 17) AS child,
+                 count_if(age BETWEEN 18 AND 27) AS young,
+                 count_if(NOT (age BETWEEN 1 AND 27)) AS old
+          FROM p GROUP BY name)
+SELECT name, band, n FROM bands UNPIVOT (n FOR band IN (child, young, old))
+"""
+
+PEOPLE_AGE_BAND_TOTALS_SQL = f"""
+WITH p AS ({PEOPLE_PARSE_SQL})
+SELECT band, n FROM (SELECT count_if(age BETWEEN 1 AND 17) AS child, count_if(age BETWEEN 18 AND 27) AS young,
+                            count_if(NOT (age BETWEEN 1 AND 27)) AS old FROM p)
+UNPIVOT (n FOR band IN (child, young, old))
+"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tableworks.plans import files, matrices, text
+import os
+
+from tableworks.plans import files, matrices, people, text
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -17,9 +19,19 @@ CASES = [
     (matrices.matrix_stack_job, matrices.MATRIX_STACK_SQL, ["matrix_cells"]),
     (files.file_inventory_job, files.FILE_INVENTORY_SQL, ["workbook_files"]),
     (text.line_word_count_job, text.LINE_WORD_COUNT_SQL, ["comment_posts"]),
+    (people.people_parse_job, people.PEOPLE_PARSE_SQL, ["people_lines"]),
+    (people.people_age_bands_job, people.PEOPLE_AGE_BANDS_SQL, ["people_lines"]),
+    (people.people_age_band_totals_job, people.PEOPLE_AGE_BAND_TOTALS_SQL, ["people_lines"]),
 ]
 
 
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf01, job, sql, tables):
     assert_same_rows(job(spark, sf01), duck_rows(sf01, sql, tables))
+
+
+@pytest.mark.parametrize("job,sql", [(people.people_parse_job, people.PEOPLE_PARSE_SQL),
+                                     (people.people_age_bands_job, people.PEOPLE_AGE_BANDS_SQL)])
+def test_people_on_odd_rows(spark, data_root, job, sql):
+    odd = os.path.join(data_root, "odd")
+    assert_same_rows(job(spark, odd), duck_rows(odd, sql, ["people_lines"]))
