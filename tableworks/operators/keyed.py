@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableworks.sources.catalog import SALES_COLUMNS
-
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the row greatest by ``order_by``, then by the remaining
@@ -126,6 +124,6 @@ def add_column(df: DataFrame, name: str, data_type: str, default) -> DataFrame:
 
 
 __all__ = [
-    "SALES_COLUMNS", "SALES_VERSION_ORDER", "latest_rows", "current_sales", "upsert_rows",
+    "SALES_VERSION_ORDER", "latest_rows", "current_sales", "upsert_rows",
     "insert_rows", "update_rows", "delete_rows", "add_column",
 ]

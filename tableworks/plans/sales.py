@@ -22,7 +22,7 @@ from tableworks.operators.keyed import current_sales
 from tableworks.operators.metrics import distinct_profile, null_profile, sales_totals, top_k
 from tableworks.operators.relational import map_fields, preview, query_views, range_scan, select_where
 from tableworks.session import run_folder
-from tableworks.sources.catalog import EXTRACT_COLUMNS, SALES_COLUMNS, read_table, table_path
+from tableworks.sources.catalog import SALES_COLUMNS, read_table, table_path
 from tableworks.sources.files import read_parquet_glob, write_bucketed, write_parquet
 from tableworks.sources.tables import upsert_keyed
 
@@ -188,10 +188,6 @@ def parquet_compact_write_job(spark: SparkSession, data_dir: str, target: str |
     return spark.read.parquet(path)
 
 
-def extract_projection(df: DataFrame) -> DataFrame:
-    return df.select(*EXTRACT_COLUMNS)
-
-
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the
 # jobs above return; the test suite compares each job with its statement.
 

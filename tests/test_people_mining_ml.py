@@ -3,7 +3,6 @@ tree, each against a plain-Python version of the same rules."""
 
 from __future__ import annotations
 
-import itertools
 import os
 import re
 from collections import Counter, defaultdict
