@@ -96,3 +96,43 @@ def sales_message_publish_job(spark: SparkSession, data_dir: str, topic_path: st
     path = topic_path or run_folder(spark, "sales_topic")
     publish_messages(sales_messages(sales(spark, data_dir)), topic_path=path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect) for the order jobs: the same decoding rules over the
+# topic read as a table, each delivery counted once.
+
+ORDER_DECODE_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (topic, msg_partition, msg_offset) *
+           FROM order_messages ORDER BY topic, msg_partition, msg_offset),
+obj AS (SELECT *, CASE WHEN msg_value IS NOT NULL AND trim(msg_value) <> '' AND json_valid(msg_value)
+                        AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS j FROM m),
+typed AS (SELECT topic, msg_partition, msg_offset, msg_time,
+                 json_type(j, '$.id') AS id_t, json_type(j, '$.price') AS p_t,
+                 json_extract_string(j, '$.id') AS id_s, json_extract_string(j, '$.price') AS p_s
+          FROM obj WHERE j IS NOT NULL)
+SELECT topic, msg_partition, msg_offset, msg_time, id_s AS id, TRY_CAST(p_s AS BIGINT) AS price
+FROM typed
+WHERE id_t IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+  AND TRY_CAST(p_s AS BIGINT) IS NOT NULL
+  AND (p_t IN ('BIGINT', 'UBIGINT') OR (p_t = 'VARCHAR' AND regexp_full_match(p_s, '-?[0-9]+')))
+"""
+
+ORDER_BATCH_TOTALS_SQL = f"""
+SELECT time_bucket(INTERVAL 5 SECOND, msg_time) AS batch_start, id, count(*) AS n, sum(price) AS amount
+FROM ({ORDER_DECODE_SQL}) GROUP BY 1, 2
+"""
+
+ORDER_RUNNING_TOTALS_SQL = f"SELECT id, sum(price) AS amount FROM ({ORDER_DECODE_SQL}) GROUP BY id"
+
+ORDER_LATEST_TOTALS_SQL = f"""
+SELECT id, max(batch_start) AS batch_start, arg_max(amount, batch_start) AS amount
+FROM ({ORDER_BATCH_TOTALS_SQL}) GROUP BY id
+"""
+
+ORDER_GRAND_TOTAL_SQL = f"SELECT count(*) AS n, coalesce(sum(price), 0) AS amount FROM ({ORDER_DECODE_SQL})"
+
+ORDER_TOTALS_JOB_SQL = f"""
+SELECT r.id, r.n_orders, r.running_amount, l.batch_start AS latest_batch_start, l.amount AS latest_amount
+FROM (SELECT id, count(*) AS n_orders, sum(price) AS running_amount FROM ({ORDER_DECODE_SQL}) GROUP BY id) r
+LEFT JOIN ({ORDER_LATEST_TOTALS_SQL}) l ON r.id = l.id
+"""

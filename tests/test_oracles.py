@@ -6,7 +6,7 @@ import pytest
 
 import os
 
-from tableworks.plans import files, matrices, people, text
+from tableworks.plans import files, matrices, people, streams, text
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -35,3 +35,21 @@ def test_job_matches_sql(spark, sf01, job, sql, tables):
 def test_people_on_odd_rows(spark, data_root, job, sql):
     odd = os.path.join(data_root, "odd")
     assert_same_rows(job(spark, odd), duck_rows(odd, sql, ["people_lines"]))
+
+
+ORDER_CASES = [
+    (streams.order_message_decode_job, streams.ORDER_DECODE_SQL),
+    (streams.order_batch_totals_job, streams.ORDER_BATCH_TOTALS_SQL),
+    (streams.order_running_totals_job, streams.ORDER_RUNNING_TOTALS_SQL),
+    (streams.order_latest_totals_job, streams.ORDER_LATEST_TOTALS_SQL),
+    (streams.order_grand_total_job, streams.ORDER_GRAND_TOTAL_SQL),
+    (streams.order_totals_job, streams.ORDER_TOTALS_JOB_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_order_jobs_match_sql(spark, data_root, scratch, folder):
+    d = os.path.join(data_root, folder)
+    for job, sql in ORDER_CASES:
+        assert_same_rows(job(spark, d, root=os.path.join(scratch, job.__name__)),
+                         duck_rows(d, sql, ["order_messages"]))
