@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.functions.dates import (
-    STYLES, WEEKDAY_CN, WEEKDAY_EN, WEEKDAY_SHORT, age_label, date_style, format_in_style,
-    parse_date_text, weekday_name, weekday_number)
+    DASH_STYLES, HAN_STYLES, SLASH_STYLES, STYLES, WEEKDAY_CN, WEEKDAY_EN, WEEKDAY_SHORT, age_label,
+    date_style, format_in_style, parse_date_text, weekday_name, weekday_number)
 from tableworks.plans.sales import sales
 from tableworks.session import run_folder
 
@@ -105,3 +105,80 @@ def sale_record_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     end = F.col("created_at").cast("date")
     days = F.abs(F.datediff(end, start)).cast("int")
     return sales(spark, data_dir, spread=True).select("sale_id", days.alias("days"), age_label(days).alias("age_label"))
+
+
+# Reference SQL (DuckDB dialect) for the date jobs.  The parse is restated with RE2
+# and try_strptime; style names map to strftime patterns by a fixed rule.
+
+def _strftime_pattern(style: str) -> str:
+    return (style.replace("yyyy", "%Y").replace("MM", "%m").replace("dd", "%d")
+            .replace("HH", "%H").replace("mm", "%M").replace("ss", "%S"))
+
+
+_SHAPE_RE2 = (r"[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2}(?: [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?)?)?"
+              r"|/[0-9]{1,2}(?:/[0-9]{1,2}(?: [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?)?)?"
+              r"|年[0-9]{1,2}月(?:[0-9]{1,2}日(?: [0-9]{1,2}:[0-9]{1,2}(?::[0-9]{1,2})?)?)?)")
+
+_STYLE_BY_KEY = "\n".join(
+    f"      WHEN '{sep}{n}' THEN '{style}'"
+    for sep, family in (("-", DASH_STYLES), ("/", SLASH_STYLES), ("年", HAN_STYLES))
+    for n, style in zip((2, 3, 5, 6), family))
+
+_FORMAT_BY_STYLE = "\n".join(f"      WHEN '{s}' THEN strftime(x, '{_strftime_pattern(s)}')" for s in STYLES)
+
+PARSED_DATES_SQL = f"""
+SELECT *, CASE WHEN parsed IS NOT NULL THEN CASE style_key
+{_STYLE_BY_KEY}
+    END END AS style
+FROM (
+  SELECT *,
+         CASE WHEN shape_ok AND coalesce(TRY_CAST(g[5] AS INT), 0) <= 59
+                   AND coalesce(TRY_CAST(g[6] AS INT), 0) <= 59
+              THEN try_strptime(printf('%s-%s-%s %s:%s:%s', g[1], g[2], coalesce(g[3], '1'), coalesce(g[4], '0'),
+                                       coalesce(g[5], '0'), coalesce(g[6], '0')), '%Y-%m-%d %H:%M:%S') END AS parsed,
+         substr(sale_date, 5, 1) || len(g) AS style_key
+  FROM (SELECT *, regexp_extract_all(sale_date, '[0-9]+') AS g,
+               regexp_full_match(sale_date, '{_SHAPE_RE2}') AS shape_ok
+        FROM erp_saleinfo))
+"""
+
+
+SALE_DATE_PROFILE_SQL = f"""
+SELECT style, style IS NOT NULL AS is_date, count(*) AS n, min(parsed) AS min_value, max(parsed) AS max_value
+FROM ({PARSED_DATES_SQL}) GROUP BY style
+"""
+
+SALE_DATE_NORMALIZE_SQL = f"SELECT sale_id, sale_date, parsed FROM ({PARSED_DATES_SQL})"
+
+SALE_DATE_REFORMAT_SQL = f"""
+SELECT sale_id, sale_date, strftime(parsed, '%Y-%m-%d %H:%M:%S') AS formatted FROM ({PARSED_DATES_SQL})
+"""
+
+SALE_DATE_SHIFT_SQL = f"""
+SELECT sale_id, sale_date, CASE style
+{_FORMAT_BY_STYLE.replace("strftime(x,", "strftime(parsed + INTERVAL 1 MONTH,")}
+  END AS shifted
+FROM ({PARSED_DATES_SQL})
+"""
+
+SALE_DATE_CALENDAR_SQL = f"""
+SELECT sale_id, year(parsed) AS year, month(parsed) AS month, day(parsed) AS day, hour(parsed) AS hour,
+       minute(parsed) AS minute, second(parsed) AS second, isodow(parsed) AS weekday,
+       {"CASE isodow(parsed) " + " ".join(f"WHEN {i} THEN '{n}'" for i, n in enumerate(WEEKDAY_EN, 1)) + " END"}
+         AS weekday_en,
+       {"CASE isodow(parsed) " + " ".join(f"WHEN {i} THEN '{n}'" for i, n in enumerate(WEEKDAY_SHORT, 1)) + " END"}
+         AS weekday_short,
+       {"CASE isodow(parsed) " + " ".join(f"WHEN {i} THEN '{n}'" for i, n in enumerate(WEEKDAY_CN, 1)) + " END"}
+         AS weekday_cn
+FROM ({PARSED_DATES_SQL})
+"""
+
+SALE_RECORD_AGE_SQL = f"""
+SELECT sale_id, days,
+       CASE WHEN days IS NOT NULL THEN
+         CASE WHEN days // 365 > 0 THEN (days // 365) || '岁' ELSE '' END
+         || CASE WHEN (days % 365) // 30 > 0 THEN ((days % 365) // 30) || '个月' ELSE '' END
+         || ((days % 365) % 31) || '天' END AS age_label
+FROM (SELECT sale_id, CAST(abs(date_diff('day', CAST(parsed AS DATE), CAST(created_at AS DATE))) AS INT) AS days
+      FROM ({PARSED_DATES_SQL}))
+"""

@@ -6,7 +6,7 @@ import pytest
 
 import os
 
-from tableworks.plans import files, matrices, people, streams, text
+from tableworks.plans import dates, files, matrices, people, streams, text
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -53,3 +53,20 @@ def test_order_jobs_match_sql(spark, data_root, scratch, folder):
     for job, sql in ORDER_CASES:
         assert_same_rows(job(spark, d, root=os.path.join(scratch, job.__name__)),
                          duck_rows(d, sql, ["order_messages"]))
+
+
+DATE_CASES = [
+    (dates.sale_date_profile_job, dates.SALE_DATE_PROFILE_SQL),
+    (dates.sale_date_normalize_job, dates.SALE_DATE_NORMALIZE_SQL),
+    (dates.sale_date_reformat_job, dates.SALE_DATE_REFORMAT_SQL),
+    (dates.sale_date_shift_job, dates.SALE_DATE_SHIFT_SQL),
+    (dates.sale_date_calendar_job, dates.SALE_DATE_CALENDAR_SQL),
+    (dates.sale_record_age_job, dates.SALE_RECORD_AGE_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", DATE_CASES, ids=[c[0].__name__ for c in DATE_CASES])
+def test_date_jobs_match_sql(spark, data_root, folder, job, sql):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, d), duck_rows(d, sql, ["erp_saleinfo"]))
