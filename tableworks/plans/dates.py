@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tableworks.functions.dates import (
     DASH_STYLES, HAN_STYLES, SLASH_STYLES, STYLES, WEEKDAY_CN, WEEKDAY_EN, WEEKDAY_SHORT, age_label,
     date_style, format_in_style, parse_date_text, weekday_name, weekday_number)
-from tableworks.plans.sales import sales
+from tableworks.operators.keyed import current_sales
+from tableworks.operators.metrics import sales_totals
+from tableworks.plans.sales import CURRENT_SALES_SQL, sales
 from tableworks.session import run_folder
 
 SHIFT_UNITS = {"year": "YEAR", "month": "MONTH", "day": "DAY",
@@ -107,6 +109,25 @@ def sale_record_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales(spark, data_dir, spread=True).select("sale_id", days.alias("days"), age_label(days).alias("age_label"))
 
 
+def sales_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and sums of current sales per calendar day of the parsed sale date."""
+    cur = current_sales(sales(spark, data_dir, spread=True))
+    day = parse_date_text(F.col("sale_date")).cast("date").alias("sale_day")
+    return sales_totals(cur.select(day, "quantity", "amount"), ["sale_day"], with_count=True) \
+        .select("sale_day", "n_sales", "total_num", "total_mny")
+
+
+def sales_weekday_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and amount of current sales per weekday (1 Monday .. 7 Sunday)."""
+    cur = current_sales(sales(spark, data_dir, spread=True))
+    parsed = parse_date_text(F.col("sale_date"))
+    keyed = cur.select(weekday_number(parsed).alias("weekday"),
+                       weekday_name(parsed, WEEKDAY_CN).alias("weekday_cn"), "amount")
+    return keyed.groupBy("weekday", "weekday_cn").agg(
+        F.count(F.lit(1)).alias("n_sales"), F.sum(F.col("amount").cast("bigint")).alias("total_mny"))
+
+
+
 # Reference SQL (DuckDB dialect) for the date jobs.  The parse is restated with RE2
 # and try_strptime; style names map to strftime patterns by a fixed rule.
 
@@ -126,7 +147,12 @@ _STYLE_BY_KEY = "\n".join(
 
 _FORMAT_BY_STYLE = "\n".join(f"      WHEN '{s}' THEN strftime(x, '{_strftime_pattern(s)}')" for s in STYLES)
 
-PARSED_DATES_SQL = f"""
+def parsed_dates_sql(source: str) -> str:
+    """Rows of ``source`` (a table or subquery) with ``parsed`` and ``style`` added."""
+    return _PARSED_TEMPLATE.replace("__SOURCE__", source)
+
+
+_PARSED_TEMPLATE = f"""
 SELECT *, CASE WHEN parsed IS NOT NULL THEN CASE style_key
 {_STYLE_BY_KEY}
     END END AS style
@@ -139,9 +165,11 @@ FROM (
          substr(sale_date, 5, 1) || len(g) AS style_key
   FROM (SELECT *, regexp_extract_all(sale_date, '[0-9]+') AS g,
                regexp_full_match(sale_date, '{_SHAPE_RE2}') AS shape_ok
-        FROM erp_saleinfo))
+        FROM __SOURCE__))
 """
 
+PARSED_DATES_SQL = parsed_dates_sql("erp_saleinfo")
+
 
 SALE_DATE_PROFILE_SQL = f"""
 SELECT style, style IS NOT NULL AS is_date, count(*) AS n, min(parsed) AS min_value, max(parsed) AS max_value
@@ -182,3 +210,17 @@ SELECT sale_id, days,
 FROM (SELECT sale_id, CAST(abs(date_diff('day', CAST(parsed AS DATE), CAST(created_at AS DATE))) AS INT) AS days
       FROM ({PARSED_DATES_SQL}))
 """
+
+SALES_DAILY_TOTALS_SQL = f"""
+SELECT CAST(parsed AS DATE) AS sale_day, count(*) AS n_sales,
+       CAST(sum(quantity) AS BIGINT) AS total_num, CAST(sum(amount) AS BIGINT) AS total_mny
+FROM ({parsed_dates_sql(f"({CURRENT_SALES_SQL})")}) GROUP BY 1
+"""
+
+SALES_WEEKDAY_TOTALS_SQL = f"""
+SELECT isodow(parsed) AS weekday,
+       {"CASE isodow(parsed) " + " ".join(f"WHEN {i} THEN '{n}'" for i, n in enumerate(WEEKDAY_CN, 1)) + " END"}
+         AS weekday_cn,
+       count(*) AS n_sales, CAST(sum(amount) AS BIGINT) AS total_mny
+FROM ({parsed_dates_sql(f"({CURRENT_SALES_SQL})")}) GROUP BY 1, 2
+"""

@@ -17,7 +17,6 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.functions.dates import WEEKDAY_CN, parse_date_text, weekday_name, weekday_number
 from tableworks.operators.keyed import current_sales
 from tableworks.operators.metrics import distinct_profile, null_profile, sales_totals, top_k
 from tableworks.operators.relational import map_fields, preview, query_views, range_scan, select_where
@@ -73,24 +72,6 @@ def sales_by_institution_year_job(spark: SparkSession, data_dir: str, buckets: i
     return write_bucketed(spark, totals, table, location, ["sale_year", "institution_code"], buckets)
 
 
-def sales_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and sums of current sales per calendar day of the parsed sale date."""
-    cur = current_sales(sales(spark, data_dir, spread=True))
-    day = parse_date_text(F.col("sale_date")).cast("date").alias("sale_day")
-    return sales_totals(cur.select(day, "quantity", "amount"), ["sale_day"], with_count=True) \
-        .select("sale_day", "n_sales", "total_num", "total_mny")
-
-
-def sales_weekday_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row count and amount of current sales per weekday (1 Monday .. 7 Sunday)."""
-    cur = current_sales(sales(spark, data_dir, spread=True))
-    parsed = parse_date_text(F.col("sale_date"))
-    keyed = cur.select(weekday_number(parsed).alias("weekday"),
-                       weekday_name(parsed, WEEKDAY_CN).alias("weekday_cn"), "amount")
-    return keyed.groupBy("weekday", "weekday_cn").agg(
-        F.count(F.lit(1)).alias("n_sales"), F.sum(F.col("amount").cast("bigint")).alias("total_mny"))
-
-
 def sales_top_products_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Top ``k`` product codes by total amount of current sales."""
     cur = current_sales(sales(spark, data_dir)).where(F.col("product_code").isNotNull())

@@ -86,9 +86,9 @@ def test_daily_and_weekday_totals(spark, case):
             w = weekly[wd]
             w[0] += 1
             w[1] = a if w[1] is None else (w[1] + a if a is not None else w[1])
-    assert_same_rows(sales_jobs.sales_daily_totals_job(spark, d),
+    assert_same_rows(jobs.sales_daily_totals_job(spark, d),
                      Counter((k, v[0], v[1], v[2]) for k, v in daily.items()))
-    assert_same_rows(sales_jobs.sales_weekday_totals_job(spark, d),
+    assert_same_rows(jobs.sales_weekday_totals_job(spark, d),
                      Counter((k, WEEK_CN[k - 1] if k else None, v[0], v[1]) for k, v in weekly.items()))
 
 

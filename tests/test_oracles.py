@@ -62,6 +62,8 @@ DATE_CASES = [
     (dates.sale_date_shift_job, dates.SALE_DATE_SHIFT_SQL),
     (dates.sale_date_calendar_job, dates.SALE_DATE_CALENDAR_SQL),
     (dates.sale_record_age_job, dates.SALE_RECORD_AGE_SQL),
+    (dates.sales_daily_totals_job, dates.SALES_DAILY_TOTALS_SQL),
+    (dates.sales_weekday_totals_job, dates.SALES_WEEKDAY_TOTALS_SQL),
 ]
 
 
