@@ -2,11 +2,13 @@
 
 The stream upsert is merge-on-read: every micro-batch writes its accepted records,
 reduced to one row per sale_id, into a change partition named by the micro-batch
-id (overwritten when a batch is replayed).  The keyed table is the latest version
-per sale_id over the base and all change partitions; ``compact_changes`` folds
-them into a new base.  Writes cost the size of a micro-batch, never the size of
-the table, and the total order on versions makes the result independent of how
-records fall into micro-batches.
+id (overwritten when a batch is replayed).  Every ``compact_every`` micro-batches
+the stream folds the latest base and the newer changes into a new base named by
+that micro-batch id.  The keyed table is the latest version per sale_id over the
+latest base and the change partitions after it, so a read never scans more than
+``compact_every`` change partitions.  Writes cost the size of a micro-batch except
+on compaction, and the total order on versions makes the result independent of
+how records fall into micro-batches.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableworks.operators.keyed import current_sales
-from tableworks.sources.tables import list_children, write_keyed
+from tableworks.sources.tables import list_children
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -35,8 +37,9 @@ def _overwrite_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _upsert_batch(sinks: KeyedStreamSinks):
+def _upsert_batch(sinks: KeyedStreamSinks, compact_every: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         marked = batch.withColumn("_reject", F.col("sale_year").isNull()).persist()
         try:
             _overwrite_partition(marked.where("_reject").drop("_reject")
@@ -45,26 +48,42 @@ def _upsert_batch(sinks: KeyedStreamSinks):
             _overwrite_partition(current_sales(accepted), sinks.changes, batch_id)
         finally:
             marked.unpersist()
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_changes(spark, sinks, batch.schema, upto=batch_id)
     return handle
 
 
-def run_sales_upsert_stream(records: DataFrame, sinks: KeyedStreamSinks, available_now: bool = True):
-    """Start the stream that quarantines records without sale_year and writes changes."""
-    writer = (records.writeStream.foreachBatch(_upsert_batch(sinks))
+def run_sales_upsert_stream(records: DataFrame, sinks: KeyedStreamSinks, available_now: bool = True,
+                            compact_every: int = 50):
+    """Start the stream that quarantines records without sale_year, writes changes
+    and compacts them every ``compact_every`` micro-batches."""
+    writer = (records.writeStream.foreachBatch(_upsert_batch(sinks, compact_every))
               .option("checkpointLocation", sinks.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def current_keyed_table(spark: SparkSession, sinks: KeyedStreamSinks, schema: StructType) -> DataFrame:
-    """The keyed table as of the last committed micro-batch."""
+def _base_versions(spark: SparkSession, sinks: KeyedStreamSinks) -> list[int]:
+    return sorted(int(v.split("=", 1)[1]) for v in list_children(spark, sinks.base, dirs_only=True)
+                  if v.startswith("upto="))
+
+
+def current_keyed_table(spark: SparkSession, sinks: KeyedStreamSinks, schema: StructType,
+                        upto: int | None = None) -> DataFrame:
+    """The keyed table as of the last committed micro-batch (or as of ``upto``):
+    the latest base plus the change partitions written after it."""
     columns = schema.fieldNames()
+    bases = [b for b in _base_versions(spark, sinks) if upto is None or b <= upto]
     parts = []
-    base_versions = [v for v in list_children(spark, sinks.base, dirs_only=True) if v.startswith("v")]
-    if base_versions:
-        parts.append(spark.read.parquet(f"{sinks.base}/{base_versions[-1]}").select(*columns))
+    after = -1
+    if bases:
+        after = bases[-1]
+        parts.append(spark.read.parquet(f"{sinks.base}/upto={after}").select(*columns))
     if list_children(spark, sinks.changes, dirs_only=True):
-        parts.append(spark.read.parquet(sinks.changes).select(*columns))
+        changes = spark.read.parquet(sinks.changes).where(F.col("batch_id") > after)
+        if upto is not None:
+            changes = changes.where(F.col("batch_id") <= upto)
+        parts.append(changes.select(*columns))
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]
@@ -73,11 +92,13 @@ def current_keyed_table(spark: SparkSession, sinks: KeyedStreamSinks, schema: St
     return current_sales(out)
 
 
-def compact_changes(spark: SparkSession, sinks: KeyedStreamSinks, schema: StructType) -> str:
-    """Fold base and changes into a new base version; change partitions are kept
-    (already folded ones are harmless: the latest version per key is unchanged)."""
-    table = current_keyed_table(spark, sinks, schema)
-    return write_keyed(table, spark, sinks.base, ["sale_id"])
+def compact_changes(spark: SparkSession, sinks: KeyedStreamSinks, schema: StructType, upto: int) -> str:
+    """Fold the latest base and the changes up to micro-batch ``upto`` into a new
+    base ``upto=<id>``.  A replayed compaction rewrites the same base."""
+    table = current_keyed_table(spark, sinks, schema, upto=upto)
+    target = f"{sinks.base}/upto={upto}"
+    table.write.mode("overwrite").parquet(target)
+    return target
 
 
 def sales_messages(df: DataFrame, key_col: str = "sale_id") -> DataFrame:

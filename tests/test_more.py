@@ -177,8 +177,10 @@ def test_stream_upsert_independent_of_batching(spark, sf01, scratch):
     src = spark.read.parquet(os.path.join(sf01, "erp_saleinfo.parquet"))
     folder = os.path.join(scratch, "records")
     sinks = KeyedStreamSinks(os.path.join(scratch, "keyed"))
-    for part in src.randomSplit([1.0, 1.0, 1.0], seed=3):
+    for part in src.randomSplit([1.0, 1.0, 1.0, 1.0, 1.0], seed=3):
         part.coalesce(1).write.mode("append").parquet(folder)
-        run_sales_upsert_stream(read_file_stream(spark, folder, src.schema), sinks).awaitTermination()
+        run_sales_upsert_stream(read_file_stream(spark, folder, src.schema), sinks,
+                                compact_every=2).awaitTermination()
+    assert os.listdir(os.path.join(scratch, "keyed", "base")), "no compaction happened"
     once = streams.sales_stream_upsert_job(spark, sf01, root=os.path.join(scratch, "once"))
     assert_same_rows(current_keyed_table(spark, sinks, src.schema), Counter(tuple(r) for r in once.collect()))
