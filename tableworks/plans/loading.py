@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tableworks.operators.keyed import add_column, current_sales, delete_rows, insert_rows, update_rows, upsert_rows
 from tableworks.operators.membership import bloom_spec, build_bloom, probe_bloom, semi_join
-from tableworks.plans.sales import sales
+from tableworks.plans.sales import CURRENT_SALES_SQL, sales
 from tableworks.session import run_folder
 from tableworks.sources.catalog import EXTRACT_COLUMNS, read_table
 from tableworks.sources.files import write_bucketed
@@ -160,3 +160,83 @@ def loaded_key_bloom_prefilter_job(spark: SparkSession, data_dir: str, expected:
     spec = bloom_spec(n, fpp)
     bloom = build_bloom(keys, "sale_id", spec)
     return probe_bloom(sales(spark, data_dir).select(*PROBE_VIEW), "sale_id", bloom, spec)
+
+
+# Reference SQL (DuckDB dialect) for the loading and keyed jobs.  The landing-line
+# rules are restated with RE2: fields split on commas outside single quotes,
+# backslash escapes inside quotes, empty fields NULL, strict integers and times.
+
+_FIELD_RE2 = r"(?:'(?:[^'\\]|\\.)*'|[^,'])*"
+_Q = _FIELD_RE2.replace("'", "''")
+
+LOADED_SQL = rf"""
+WITH raw AS (
+  SELECT file_name, line_no, line,
+         regexp_full_match(line, '(?s){_Q}(?:,{_Q})*') AS shape_ok,
+         list_transform(regexp_extract_all(',' || line, '(?s),({_Q})', 1), lambda x: nullif(
+           CASE WHEN regexp_full_match(x, '(?s)''(?:[^''\\]|\\.)*''')
+                  THEN regexp_replace(substr(x, 2, length(x) - 2), '(?s)\\(.)', '\1', 'g')
+                WHEN strpos(x, '''') = 0 THEN x
+                ELSE regexp_replace(regexp_replace(x, '(?s)''((?:[^''\\]|\\.)*)''', '\1', 'g'),
+                                    '(?s)\\(.)', '\1', 'g') END, '')) AS f
+  FROM landed_lines),
+typed AS (
+  SELECT file_name, line_no, line, shape_ok, f,
+         f[1] AS sale_id, f[2] AS sale_year, f[3] AS sale_month, f[4] AS sale_date, f[5] AS institution_code,
+         f[6] AS customer_code, f[7] AS product_code, f[8] AS brand, f[9] AS product_level, f[10] AS city_code,
+         f[11] AS province_code,
+         CASE WHEN regexp_full_match(f[12], '-?[0-9]+') THEN TRY_CAST(f[12] AS INT) END AS quantity,
+         CASE WHEN regexp_full_match(f[13], '-?[0-9]+') THEN TRY_CAST(f[13] AS INT) END AS amount,
+         CASE WHEN regexp_full_match(f[14], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                   AND substr(f[14], 15, 2) <= '59' AND substr(f[14], 18, 2) <= '59'
+              THEN try_strptime(f[14], '%Y-%m-%d %H:%M:%S') END AS ts,
+         CASE WHEN regexp_full_match(f[15], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                   AND substr(f[15], 15, 2) <= '59' AND substr(f[15], 18, 2) <= '59'
+              THEN try_strptime(f[15], '%Y-%m-%d %H:%M:%S') END AS created_at
+  FROM raw),
+valid AS (
+  SELECT * FROM typed
+  WHERE trim(line) <> '' AND shape_ok AND len(f) = 15 AND sale_id IS NOT NULL
+    AND (f[12] IS NULL OR quantity IS NOT NULL) AND (f[13] IS NULL OR amount IS NOT NULL)
+    AND (f[14] IS NULL OR ts IS NOT NULL) AND (f[15] IS NULL OR created_at IS NOT NULL))
+SELECT sale_id, sale_year, sale_month, sale_date, institution_code, customer_code, product_code, brand,
+       product_level, city_code, province_code, quantity, amount, CAST(ts AS TIMESTAMP) AS ts,
+       CAST(created_at AS TIMESTAMP) AS created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY sale_id
+                                   ORDER BY ts DESC NULLS LAST, file_name DESC, line_no DESC) AS rn FROM valid)
+WHERE rn = 1
+"""
+
+_COLS = ", ".join(EXTRACT_COLUMNS)
+
+KEYED_UPSERT_SQL = f"""
+WITH loaded AS ({LOADED_SQL}), cur AS (SELECT {_COLS} FROM ({CURRENT_SALES_SQL}))
+SELECT * FROM cur
+UNION ALL SELECT * FROM loaded WHERE sale_id NOT IN (SELECT sale_id FROM cur)
+"""
+
+KEYED_INSERT_SQL = f"""
+WITH loaded AS ({LOADED_SQL}),
+batch AS (SELECT {_COLS}, count(*) OVER (PARTITION BY sale_id) AS n FROM erp_saleinfo)
+SELECT * FROM loaded
+UNION ALL
+SELECT {_COLS} FROM batch WHERE sale_id IS NOT NULL AND n = 1 AND sale_id NOT IN (SELECT sale_id FROM loaded)
+"""
+
+KEYED_UPDATE_SQL = f"""
+WITH loaded AS ({LOADED_SQL}), cur AS ({CURRENT_SALES_SQL})
+SELECT c.sale_id, c.product_code,
+       CASE WHEN l.sale_id IS NOT NULL THEN l.quantity ELSE c.quantity END AS quantity,
+       CASE WHEN l.sale_id IS NOT NULL THEN l.amount ELSE c.amount END AS amount, c.ts
+FROM cur c LEFT JOIN loaded l ON c.sale_id = l.sale_id
+"""
+
+KEYED_DELETE_SQL = f"""
+WITH loaded AS ({LOADED_SQL}), cur AS ({CURRENT_SALES_SQL})
+SELECT sale_id, product_code, quantity, amount, ts FROM cur WHERE sale_id NOT IN (SELECT sale_id FROM loaded)
+"""
+
+SEMI_JOIN_SQL = f"""
+WITH loaded AS ({LOADED_SQL})
+SELECT sale_id, product_code, amount FROM erp_saleinfo WHERE sale_id IN (SELECT sale_id FROM loaded)
+"""

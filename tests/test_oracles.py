@@ -6,7 +6,7 @@ import pytest
 
 import os
 
-from tableworks.plans import dates, files, matrices, people, streams, text
+from tableworks.plans import dates, files, loading, matrices, people, streams, text
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -72,3 +72,20 @@ DATE_CASES = [
 def test_date_jobs_match_sql(spark, data_root, folder, job, sql):
     d = os.path.join(data_root, folder)
     assert_same_rows(job(spark, d), duck_rows(d, sql, ["erp_saleinfo"]))
+
+
+LOADING_CASES = [
+    (loading.sales_bulk_load_job, loading.LOADED_SQL),
+    (loading.sales_keyed_upsert_job, loading.KEYED_UPSERT_SQL),
+    (loading.keyed_insert_job, loading.KEYED_INSERT_SQL),
+    (loading.keyed_update_job, loading.KEYED_UPDATE_SQL),
+    (loading.keyed_delete_job, loading.KEYED_DELETE_SQL),
+    (loading.loaded_key_semi_join_job, loading.SEMI_JOIN_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", LOADING_CASES, ids=[c[0].__name__ for c in LOADING_CASES])
+def test_loading_jobs_match_sql(spark, data_root, folder, job, sql):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, d), duck_rows(d, sql, ["landed_lines", "erp_saleinfo"]))
