@@ -15,8 +15,15 @@ def baskets_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def fit_itemsets(baskets: DataFrame, min_support: float, min_confidence: float = 0.8,
-                 num_partitions: int | None = None) -> FPGrowthModel:
-    """Fit FP-growth; an item set is frequent when freq >= min_support * N."""
+                 num_partitions: int | None = None, materialize: bool = True) -> FPGrowthModel:
+    """Fit FP-growth; an item set is frequent when freq >= min_support * N.
+
+    FP-growth passes over its input several times (count, item frequencies,
+    conditional trees); with ``materialize`` the baskets are checkpointed once so
+    those passes do not recompute whatever built them.
+    """
+    if materialize:
+        baskets = baskets.select("items").checkpoint(eager=True)
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)

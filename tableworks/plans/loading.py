@@ -155,7 +155,8 @@ def loaded_key_bloom_prefilter_job(spark: SparkSession, data_dir: str, expected:
 
     ``expected`` defaults to the number of loaded keys (one count on the key column).
     """
-    keys = loaded_table(spark, data_dir).select("sale_id")
+    # The keys are counted and then hashed: materialize them once instead of loading twice.
+    keys = loaded_table(spark, data_dir).select("sale_id").checkpoint(eager=True)
     n = expected if expected is not None else keys.count()
     spec = bloom_spec(n, fpp)
     bloom = build_bloom(keys, "sale_id", spec)
