@@ -128,7 +128,7 @@ def sales_weekday_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) for the date jobs.  The parse is restated with RE2
+# DuckDB statements for the date jobs.  The parse is restated with RE2
 # and try_strptime; style names map to strftime patterns by a fixed rule.
 
 def _strftime_pattern(style: str) -> str:

@@ -163,7 +163,7 @@ def loaded_key_bloom_prefilter_job(spark: SparkSession, data_dir: str, expected:
     return probe_bloom(sales(spark, data_dir).select(*PROBE_VIEW), "sale_id", bloom, spec)
 
 
-# Reference SQL (DuckDB dialect) for the loading and keyed jobs.  The landing-line
+# DuckDB statements for the loading and keyed jobs.  The landing-line
 # rules are restated with RE2: fields split on commas outside single quotes,
 # backslash escapes inside quotes, empty fields NULL, strict integers and times.
 

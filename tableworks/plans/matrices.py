@@ -97,7 +97,7 @@ def matrix_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "n_rows bigint, n_cols int, rank int")
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# DuckDB statements (tables as views under their names) of what the
 # jobs above return; the test suite compares each job with its statement.
 
 DOT_SCORES_SQL = """

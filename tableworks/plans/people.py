@@ -37,7 +37,7 @@ def people_age_band_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return age_band_counts(rows, "age", []).select("band", "n")
 
 
-# Reference SQL (DuckDB dialect) for the people jobs.
+# DuckDB statements for the people jobs.
 PEOPLE_PARSE_SQL = r"""
 WITH split AS (
   SELECT file_name, line_no,

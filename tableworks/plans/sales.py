@@ -169,7 +169,7 @@ def parquet_compact_write_job(spark: SparkSession, data_dir: str, target: str |
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# DuckDB statements (tables as views under their names) of what the
 # jobs above return; the test suite compares each job with its statement.
 
 CURRENT_SALES_SQL = """

@@ -98,7 +98,7 @@ def sales_message_publish_job(spark: SparkSession, data_dir: str, topic_path: st
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB dialect) for the order jobs: the same decoding rules over the
+# DuckDB statements for the order jobs: the same decoding rules over the
 # topic read as a table, each delivery counted once.
 
 ORDER_DECODE_SQL = r"""

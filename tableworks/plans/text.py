@@ -93,7 +93,7 @@ def line_word_count_job(spark: SparkSession, data_dir: str, output: str | None =
     return counts
 
 
-# Reference SQL (DuckDB dialect) for whitespace word counts.
+# DuckDB statements for whitespace word counts.
 LINE_WORD_COUNT_SQL = """
 SELECT word, count(*) AS n FROM (
   SELECT unnest(regexp_split_to_array(content, '[ \\t\\n\\r\\f]+')) AS word FROM comment_posts

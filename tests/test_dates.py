@@ -14,7 +14,7 @@ from tableworks.functions.dates import parse_date_text
 from tableworks.plans import dates as jobs
 from tableworks.plans import sales as sales_jobs
 from tests.helpers import assert_same_rows, duck_rows
-from tests.reference_dates import add_months, parse, render
+from tests.independent_dates import add_months, parse, render
 
 WEEK_EN = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 WEEK_SHORT = ["Mon.", "Tues.", "Wed.", "Thur.", "Fri.", "Sat.", "Sun."]

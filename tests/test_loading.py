@@ -1,4 +1,4 @@
-"""Landing, loading and keyed-table jobs against plain-Python and DuckDB references."""
+"""Landing, loading and keyed-table jobs against plain-Python rules and DuckDB statements."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from tests.helpers import assert_same_rows, duck_rows, rows_of
 FIELD = re.compile(r"'(?:[^'\\]|\\.)*'|[^,']")
 
 
-def ref_fields(line):
+def py_fields(line):
     """Split on commas outside quotes; None when a quote is left open."""
     fields, cur, i = [], "", 0
     while i <= len(line):
@@ -40,19 +40,19 @@ def ref_fields(line):
     return fields
 
 
-def ref_content(f):
+def py_content(f):
     if re.fullmatch(r"'(?:[^'\\]|\\.)*'", f, re.S):
         f = re.sub(r"\\(.)", r"\1", f[1:-1], flags=re.S)
     return f or None
 
 
-def ref_parse(line):
+def py_parse(line):
     if line.strip() == "":
         return None
-    fields = ref_fields(line)
+    fields = py_fields(line)
     if fields is None or len(fields) != 15:
         return None
-    vals = [ref_content(f) for f in fields]
+    vals = [py_content(f) for f in fields]
     row = dict(zip(EXTRACT_COLUMNS, vals))
     if row["sale_id"] is None:
         return None
@@ -74,10 +74,10 @@ def ref_parse(line):
     return row
 
 
-def ref_bulk_load(path):
+def py_bulk_load(path):
     best = {}
     for r in pq.read_table(path).to_pylist():
-        row = ref_parse(r["line"])
+        row = py_parse(r["line"])
         if row is None:
             continue
         key = ((row["ts"] is not None, row["ts"] or dt.datetime.min), r["file_name"], r["line_no"])
@@ -88,10 +88,10 @@ def ref_bulk_load(path):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_bulk_load_matches_reference(spark, data_root, folder):
+def test_bulk_load_matches_python(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     table, rejects = bulk_load(spark.read.parquet(os.path.join(d, "landed_lines.parquet")))
-    assert_same_rows(table, ref_bulk_load(os.path.join(d, "landed_lines.parquet")))
+    assert_same_rows(table, py_bulk_load(os.path.join(d, "landed_lines.parquet")))
     n_lines = pq.read_metadata(os.path.join(d, "landed_lines.parquet")).num_rows
     assert table.count() <= n_lines - rejects.count()
 
@@ -113,7 +113,7 @@ def test_quoting_cases(spark):
     from tableworks.sources.landing import _quote
     line = df.select(F.concat_ws(",", *[_quote(F.col(c)) for c in df.columns]).alias("l")).first().l
     assert line == "'a,b','O\\'Neil','c\\\\d',''"
-    assert [ref_content(f) for f in ref_fields(line)] == ["a,b", "O'Neil", "c\\d", None]
+    assert [py_content(f) for f in py_fields(line)] == ["a,b", "O'Neil", "c\\d", None]
 
 
 def test_keyed_upsert_matches_sql_and_is_idempotent(spark, sf01, scratch):

@@ -14,9 +14,9 @@ import pytest
 from tableworks.plans import mining, streams, text
 from tableworks.plans.sales import CURRENT_SALES_SQL
 from tests.helpers import assert_same_rows, duck_rows
-from tests.reference_dates import parse
+from tests.independent_dates import parse
 from tests.test_people_mining_ml import apriori
-from tests.test_text import ref_clean, ref_segment
+from tests.test_text import py_clean, py_segment
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +46,7 @@ def test_token_filter_and_counts(spark, sf01, corpus):
     for p in posts:
         if not p["content"]:
             continue
-        for pos, tok in enumerate(ref_segment(p["content"], words, total)):
+        for pos, tok in enumerate(py_segment(p["content"], words, total)):
             key = tok.lower() if re.fullmatch(r"[A-Za-z0-9]+", tok) else tok
             if _kept(tok, tags.get(key), stops):
                 kept[(p["comment_id"], pos, tok)] += 1
@@ -60,10 +60,10 @@ def test_term_frequency_and_top_terms(spark, sf01, corpus):
     counts = Counter()
     per_product = defaultdict(Counter)
     for p in posts:
-        t = ref_clean(p["content"])
+        t = py_clean(p["content"])
         if not t:
             continue
-        for tok in ref_segment(t, words, total):
+        for tok in py_segment(t, words, total):
             if len(tok) >= 2:
                 counts[tok] += 1
                 per_product[p["product_code"]][tok] += 1
@@ -131,7 +131,7 @@ def test_customer_day_itemsets(spark, sf01):
 
 def test_reject_summaries(spark, sf01):
     from tableworks.plans import reports
-    from tests.test_loading import ref_parse
+    from tests.test_loading import py_parse
     from tests.test_orders import _decode
 
     rows = pq.read_table(os.path.join(sf01, "order_messages.parquet")).to_pylist()
@@ -148,7 +148,7 @@ def test_reject_summaries(spark, sf01):
         got[r.msg_day] += r.n
     assert got == per_day
     lines = pq.read_table(os.path.join(sf01, "landed_lines.parquet")).to_pylist()
-    bad = Counter(r["file_name"] for r in lines if ref_parse(r["line"]) is None)
+    bad = Counter(r["file_name"] for r in lines if py_parse(r["line"]) is None)
     got_l = Counter()
     for r in reports.landing_reject_summary_job(spark, sf01).collect():
         got_l[r.file_name] += r.n

@@ -1,4 +1,4 @@
-"""Jobs compared with the reference SQL kept beside them."""
+"""Jobs compared with the SQL statements kept beside them."""
 
 from __future__ import annotations
 

@@ -19,7 +19,7 @@ INT64_MIN, INT64_MAX = -(2 ** 63), 2 ** 63 - 1
 
 
 def _decode(value):
-    """Reference decoding of one message value; None means reject."""
+    """Plain-Python decoding of one message value; None means reject."""
     if value is None or value.strip() == "":
         return None
     try:
@@ -47,7 +47,7 @@ def _decode(value):
     return id_text, p
 
 
-def _reference_orders(path):
+def _python_orders(path):
     rows = pq.read_table(path).to_pylist()
     seen, out = set(), []
     for r in rows:
@@ -61,14 +61,14 @@ def _reference_orders(path):
     return out
 
 
-def test_decode_matches_reference(spark, sf01, scratch):
-    expected = Counter(_reference_orders(os.path.join(sf01, "order_messages.parquet")))
+def test_decode_matches_python(spark, sf01, scratch):
+    expected = Counter(_python_orders(os.path.join(sf01, "order_messages.parquet")))
     got = jobs.order_message_decode_job(spark, sf01, root=os.path.join(scratch, "svc"))
     assert_same_rows(got, expected)
 
 
-def test_totals_match_reference(spark, sf01, scratch):
-    orders = _reference_orders(os.path.join(sf01, "order_messages.parquet"))
+def test_totals_match_python(spark, sf01, scratch):
+    orders = _python_orders(os.path.join(sf01, "order_messages.parquet"))
     running, counts = defaultdict(int), defaultdict(int)
     windows = defaultdict(lambda: [0, 0])
     for _, _, _, t, i, p in orders:

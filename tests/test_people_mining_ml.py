@@ -14,7 +14,7 @@ from tableworks.plans import ml, mining, people
 from tests.helpers import assert_same_rows
 
 
-def ref_people(rows):
+def py_people(rows):
     out, rejects = [], 0
     for r in rows:
         line = r["line"]
@@ -40,7 +40,7 @@ def band(age):
 def test_people(spark, data_root, folder):
     d = os.path.join(data_root, folder)
     rows = pq.read_table(os.path.join(d, "people_lines.parquet")).to_pylist()
-    parsed, _ = ref_people(rows)
+    parsed, _ = py_people(rows)
     assert_same_rows(people.people_parse_job(spark, d), Counter(parsed))
     per_name = defaultdict(Counter)
     for p in parsed:
@@ -95,7 +95,7 @@ def test_low_support_itemsets(spark, sf01):
                      Counter((tuple(sorted(s)), c) for s, c in sets.items()))
 
 
-def ref_libsvm(rows):
+def py_libsvm(rows):
     num = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
     good = []
     for r in rows:
@@ -114,7 +114,7 @@ def ref_libsvm(rows):
 def test_libsvm_split_and_tree(spark, data_root):
     d = os.path.join(data_root, "sf0.1")
     rows = pq.read_table(os.path.join(d, "svm_lines.parquet")).to_pylist()
-    expected = ref_libsvm(rows)
+    expected = py_libsvm(rows)
     assert_same_rows(ml.libsvm_read_job(spark, d), Counter(expected))
     split = ml.svm_train_test_split_job(spark, d)
     again = ml.assign_split(ml.points(spark, d).repartition(3).orderBy("label"), "line_id", 42)

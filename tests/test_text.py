@@ -18,7 +18,7 @@ from tests.helpers import assert_same_rows
 DELETE = set(" \t\n\r_`~!@#$%^&*()+=|{}':;,[].·<>/?！￥…（）—【】‘’“”；：。，、？")
 
 
-def ref_clean(s):
+def py_clean(s):
     if s is None:
         return None
     s = "".join(ch for ch in s if ch not in DELETE)
@@ -27,7 +27,7 @@ def ref_clean(s):
     return "".join(ch for ch in s if ord(ch) <= 0xFFFF)
 
 
-def ref_segment(text, words, total):
+def py_segment(text, words, total):
     """Forward DP keeping, per prefix end, the best (score, -pieces, lengths) path."""
     out = []
     for m in re.finditer(r"[一-鿿]+|[A-Za-z0-9]+|.", text, re.S):
@@ -73,9 +73,9 @@ def corpus(sf01):
     return posts, words, tags, float(sum(words.values()))
 
 
-def test_clean_matches_reference(spark, sf01, corpus):
+def test_clean_matches_python(spark, sf01, corpus):
     posts = corpus[0]
-    expected = Counter((p["comment_id"], ref_clean(p["content"])) for p in posts)
+    expected = Counter((p["comment_id"], py_clean(p["content"])) for p in posts)
     assert_same_rows(jobs.comment_clean_job(spark, sf01), expected)
 
 
@@ -87,14 +87,14 @@ def test_clean_example_and_idempotence(spark):
     assert [r.c for r in once.collect()] == [r.c for r in twice.collect()]
 
 
-def test_segment_matches_reference(spark, sf01, corpus):
+def test_segment_matches_python(spark, sf01, corpus):
     posts, words, tags, total = corpus
     expected = Counter()
     for p in posts:
-        text = ref_clean(p["content"])
+        text = py_clean(p["content"])
         if not text:
             continue
-        for pos, tok in enumerate(ref_segment(text, words, total)):
+        for pos, tok in enumerate(py_segment(text, words, total)):
             key = tok.lower() if re.fullmatch(r"[A-Za-z0-9]+", tok) else tok
             expected[(p["comment_id"], pos, tok, tags.get(key))] += 1
     assert_same_rows(jobs.comment_segment_job(spark, sf01), expected)
