@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableworks.session import checkpointed
+
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key: the row greatest by ``order_by``, then by the remaining
@@ -87,7 +89,7 @@ def insert_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str],
                           .when(F.col("_n") > 1, F.lit("duplicate_in_batch"))
                           .when(F.col("_exists"), F.lit("key_exists"))))
     if materialize:
-        marked = marked.checkpoint(eager=True)
+        marked = checkpointed(marked)
     accepted = marked.where(F.col("reason").isNull()).select(*target.columns)
     rejects = marked.where(F.col("reason").isNotNull()).select(*target.columns, "reason")
     return target.unionByName(accepted), rejects

@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableworks.session import checkpointed
+
 
 def baskets_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One basket per line: items split on runs of spaces, empty pieces dropped,
@@ -23,7 +25,7 @@ def fit_itemsets(baskets: DataFrame, min_support: float, min_confidence: float =
     those passes do not recompute whatever built them.
     """
     if materialize:
-        baskets = baskets.select("items").checkpoint(eager=True)
+        baskets = checkpointed(baskets.select("items"))
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
     if num_partitions:
         fp = fp.setNumPartitions(num_partitions)

@@ -16,7 +16,7 @@ from tableworks.functions.dates import (
 from tableworks.operators.keyed import current_sales
 from tableworks.operators.metrics import sales_totals
 from tableworks.plans.sales import CURRENT_SALES_SQL, sales
-from tableworks.session import run_folder
+from tableworks.session import checkpointed, run_folder
 
 SHIFT_UNITS = {"year": "YEAR", "month": "MONTH", "day": "DAY",
                "hour": "HOUR", "minute": "MINUTE", "second": "SECOND"}
@@ -54,7 +54,7 @@ def sale_date_normalize_job(spark: SparkSession, data_dir: str, pattern: str | N
                             rejects_path: str | None = None) -> DataFrame:
     """sale_date parsed into a timestamp; unparsable non-NULL values are written to rejects."""
     rows, rejects = normalize_dates(sales(spark, data_dir, spread=True), "sale_date", ["sale_id"], pattern)
-    rows = rows.checkpoint(eager=True)
+    rows = checkpointed(rows)
     rejects = rows.where(F.col("sale_date").isNotNull() & F.col("parsed").isNull()) \
         .select("sale_id", "sale_date", F.lit("not_a_date").alias("reason"))
     rejects.write.mode("overwrite").parquet(rejects_path or run_folder(spark, "sale_date_rejects"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tableworks.operators.keyed import add_column, current_sales, delete_rows, insert_rows, update_rows, upsert_rows
 from tableworks.operators.membership import bloom_spec, build_bloom, probe_bloom, semi_join
 from tableworks.plans.sales import CURRENT_SALES_SQL, sales
-from tableworks.session import run_folder
+from tableworks.session import checkpointed, run_folder
 from tableworks.sources.catalog import EXTRACT_COLUMNS, read_table
 from tableworks.sources.files import write_bucketed
 from tableworks.sources.landing import archive_landing, bulk_load, landing_lines, start_new_generation
@@ -156,7 +156,7 @@ def loaded_key_bloom_prefilter_job(spark: SparkSession, data_dir: str, expected:
     ``expected`` defaults to the number of loaded keys (one count on the key column).
     """
     # The keys are counted and then hashed: materialize them once instead of loading twice.
-    keys = loaded_table(spark, data_dir).select("sale_id").checkpoint(eager=True)
+    keys = checkpointed(loaded_table(spark, data_dir).select("sale_id"))
     n = expected if expected is not None else keys.count()
     spec = bloom_spec(n, fpp)
     bloom = build_bloom(keys, "sale_id", spec)

@@ -68,11 +68,29 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     value = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not value:
         spark.conf.set(CHECKPOINT_CONF, fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
         value = fallback
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     return value
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work area."""
     return f"{shared_dir(spark)}/tableworks/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Checkpoint ``df`` (eagerly) into the shared checkpoint folder and return it.
+
+    Cuts the lineage after costly work, so later actions and lost executors read
+    the saved rows instead of recomputing them.  When the folder is named only in
+    the session setting, it is handed to the SparkContext first.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        folder = spark.conf.get(CHECKPOINT_CONF, None)
+        if not folder:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
+        sc.setCheckpointDir(folder)
+    return df.checkpoint(eager=True)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tableworks.operators.keyed import latest_rows
 from tableworks.operators.relational import fence
+from tableworks.session import checkpointed
 from tableworks.sources.catalog import EXTRACT_COLUMNS
 from tableworks.sources.tables import list_children
 
@@ -105,7 +106,7 @@ def bulk_load(lines: DataFrame, materialize: bool = False) -> tuple[DataFrame, D
     """
     parsed = parse_landing_lines(lines)
     if materialize:
-        parsed = parsed.checkpoint(eager=True)
+        parsed = checkpointed(parsed)
     valid = parsed.where(F.col("reason").isNull()).select(*EXTRACT_COLUMNS, "file_name", "line_no")
     rejects = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     table = latest_rows(valid, ["sale_id"], ["ts", "file_name", "line_no"]).select(*EXTRACT_COLUMNS)

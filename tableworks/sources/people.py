@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableworks.session import checkpointed
 from tableworks.sources.landing import strict_int
 
 PEOPLE_FIELDS = ["name", "address", "age"]
@@ -25,7 +26,7 @@ def parse_people(lines: DataFrame, line_col: str = "line", materialize: bool = F
     fields = F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(body, ",", -1))
     staged = lines.withColumn("_fields", fields).withColumn("n_fields", F.size("_fields"))
     if materialize:
-        staged = staged.checkpoint(eager=True)
+        staged = checkpointed(staged)
     ok = F.col("n_fields") == len(PEOPLE_FIELDS)
     age = F.coalesce(strict_int(F.get(F.col("_fields"), 2)), F.lit(-1))
     keep = [c for c in lines.columns if c != line_col]
