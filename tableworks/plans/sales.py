@@ -53,7 +53,7 @@ def sales_monthly_metrics_job(spark: SparkSession, data_dir: str, after_year: st
     """
     metrics = monthly_metrics(current_sales(sales(spark, data_dir)), after_year)
     root = table_root or run_folder(spark, "sales_monthly_metrics")
-    return upsert_keyed(metrics, spark, root, MONTHLY_KEYS)
+    return upsert_keyed(metrics, spark, root, MONTHLY_KEYS, changes_unique=True)
 
 
 def sales_by_product_job(spark: SparkSession, data_dir: str) -> DataFrame:

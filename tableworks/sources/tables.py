@@ -77,12 +77,16 @@ def write_keyed(df: DataFrame, spark: SparkSession, root: str, keys: Sequence[st
 
 
 def upsert_keyed(changes: DataFrame, spark: SparkSession, root: str, keys: Sequence[str],
-                 order_by: Sequence[str] | None = None) -> DataFrame:
-    """Merge ``changes`` into the keyed table at ``root`` and return the new version."""
+                 order_by: Sequence[str] | None = None, changes_unique: bool = False) -> DataFrame:
+    """Merge ``changes`` into the keyed table at ``root`` and return the new version.
+
+    ``changes_unique`` says the changes already hold one row per key (for example
+    an aggregate grouped on the key), which skips choosing a latest row per key.
+    """
     current = read_keyed(spark, root)
     if current is None:
-        merged = latest_rows(changes, list(keys), list(order_by or []))
+        merged = changes if changes_unique else latest_rows(changes, list(keys), list(order_by or []))
     else:
-        merged = upsert_rows(current, changes, keys, order_by)
+        merged = upsert_rows(current, changes, keys, order_by, changes_unique=changes_unique)
     path = write_keyed(merged, spark, root, keys)
     return spark.read.parquet(path)
