@@ -184,3 +184,21 @@ def test_stream_upsert_independent_of_batching(spark, sf01, scratch):
     assert os.listdir(os.path.join(scratch, "keyed", "base")), "no compaction happened"
     once = streams.sales_stream_upsert_job(spark, sf01, root=os.path.join(scratch, "once"))
     assert_same_rows(current_keyed_table(spark, sinks, src.schema), Counter(tuple(r) for r in once.collect()))
+
+
+def test_sales_late_rows(spark, sf01):
+    from tableworks.plans import reports
+
+    cur = duck_rows(sf01, f"SELECT institution_code, sale_date, created_at FROM ({CURRENT_SALES_SQL})",
+                    ["erp_saleinfo"])
+    per = defaultdict(list)
+    for (inst, sale_date, created), n in cur.items():
+        ts, _ = parse(sale_date)
+        if ts is None or created is None:
+            continue
+        lag = (created.date() - ts.date()).days
+        if lag > 30:
+            per[inst].extend([lag] * n)
+    exp = Counter((k, len(v), max(v)) for k, v in per.items())
+    assert_same_rows(reports.sales_late_rows_job(spark, sf01), exp)
+    assert sum(v[0] for v in [(len(v),) for v in per.values()]) > 0

@@ -6,7 +6,7 @@ import pytest
 
 import os
 
-from tableworks.plans import dates, files, loading, matrices, people, streams, text
+from tableworks.plans import dates, files, loading, matrices, people, reports, streams, text
 from tests.helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -89,3 +89,9 @@ LOADING_CASES = [
 def test_loading_jobs_match_sql(spark, data_root, folder, job, sql):
     d = os.path.join(data_root, folder)
     assert_same_rows(job(spark, d), duck_rows(d, sql, ["landed_lines", "erp_saleinfo"]))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_rows_match_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(reports.sales_late_rows_job(spark, d), duck_rows(d, reports.SALES_LATE_ROWS_SQL, ["erp_saleinfo"]))
