@@ -111,49 +111,51 @@ def _packed_strings(wanted: DataFrame, docs: DataFrame, window: int) -> DataFram
 
 
 def _sort_buckets(strings: DataFrame, window: int) -> DataFrame:
-    """For every packed string, the smallest document that holds each of its windows."""
+    """For every packed string, the windows that a smaller document in its bucket holds too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
-        out: list[tuple[int, int, list[int]]] = []
+        out: list[tuple[int, int, int, list[int]]] = []
         for minimizer, bucket in groupby(rows, key=lambda r: r[0]):
-            windows, owners = [], {}
+            windows, repeated = [], {}
             for _, content, doc, packed in bucket:
                 words = packed.split(b" ")
-                count = len(words) - window + 1
-                owners[content] = [doc] * count
-                windows += [(b" ".join(words[i:i + window]), doc, content, i) for i in range(count)]
+                repeated[content, doc] = []
+                windows += [(b" ".join(words[i:i + window]), doc, content, i) for i in range(len(words) - window + 1)]
             windows.sort()
             for _, same in groupby(windows, key=lambda w: w[0]):
-                _, least, content, i = next(same)
-                for _, _, content, i in same:
-                    owners[content][i] = least
-            out += [(minimizer, content, found) for content, found in owners.items()]
+                least = None
+                for _, doc, content, i in same:
+                    least = doc if least is None else least
+                    if doc > least:
+                        repeated[content, doc].append(i)
+            out += [(minimizer, content, doc, found) for (content, doc), found in repeated.items()]
             if len(out) >= 5000:
-                yield _owner_batch(out)
+                yield _repeated_batch(out)
                 out = []
-        yield _owner_batch(out)
+        yield _repeated_batch(out)
 
     return (strings.repartition("minimizer").sortWithinPartitions("minimizer")
             .select("minimizer", "content", "doc_id", "packed")
-            .mapInArrow(run, "minimizer long, content long, owners array<long>"))
+            .mapInArrow(run, "minimizer long, content long, holder long, repeated array<int>"))
 
 
-def _owner_batch(rows: list[tuple[int, int, list[int]]]) -> pa.RecordBatch:
-    columns = list(zip(*rows)) or [(), (), ()]
-    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                                       pa.array(columns[2], pa.list_(pa.int64()))], ["minimizer", "content", "owners"])
+def _repeated_batch(rows: list[tuple[int, int, int, list[int]]]) -> pa.RecordBatch:
+    columns = list(zip(*rows)) or [()] * 4
+    return pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.list_(pa.int32()))],
+                                      ["minimizer", "content", "holder", "repeated"])
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Windows that a document with a smaller id holds too.
 
     ``docs`` holds ``doc_id``, ``text_key`` and ``text``.  Returns ``doc_id``, ``text_key``, the
-    position ``first`` and number ``size`` of a run of windows, and ``repeated``, a flag per
-    window; null means all of them.
+    position ``first`` and number ``size`` of a run of windows, and ``repeated``, the windows
+    within the run; null means all of them.
 
     A minimizer found in one document only needs no further look, and one whose strings
     are all alike is settled by its smallest document.  For the others one copy of each
-    distinct string travels to its bucket.  A bucket of more than ``BUCKET_STRINGS`` distinct
+    distinct string, from the smallest document that holds it, travels to its bucket;
+    every later document repeats the whole string.  A bucket of more than ``BUCKET_STRINGS`` distinct
     strings, as many near copies of a text make, would burden one task: its windows are
     instead compared one by one under their 128-bit digests, which spread over all tasks.
     """
@@ -164,7 +166,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
         .where("owner < last").select("minimizer", "owner", F.expr("low = high").alias("alike")))
     met = checkpointed(runs.join(shared, "minimizer"))
     alike = met.where("alike AND doc_id > owner").select(
-        "doc_id", "text_key", "first", "size", F.lit(None).cast("array<boolean>").alias("repeated"))
+        "doc_id", "text_key", "first", "size", F.lit(None).cast("array<int>").alias("repeated"))
 
     mixed = met.where("NOT alike")
     distinct = checkpointed(mixed.groupBy("minimizer", "content").agg(
@@ -172,14 +174,15 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     crowds = distinct.groupBy("minimizer").agg((F.count("*") > BUCKET_STRINGS).alias("crowded"))
     packed = checkpointed(_packed_strings(distinct.join(crowds, "minimizer"), docs, window))
     single = packed.where("i >= 0")
-    least = single.groupBy("packed").agg(F.min("doc_id").alias("owner"))
-    crowded = (single.select("packed", "minimizer", "content", "i").join(least, "packed")
-               .groupBy("minimizer", "content").agg(F.array_sort(F.collect_list(F.struct("i", "owner"))).alias("o"))
-               .select("minimizer", "content", F.col("o.owner").alias("owners")))
-    owners = checkpointed(_sort_buckets(packed.where("i < 0"), window).unionByName(crowded))
-    told = (mixed.join(owners, ["minimizer", "content"])
-            .withColumn("repeated", F.expr("transform(owners, o -> o < doc_id)")).where("exists(repeated, r -> r)")
-            .select("doc_id", "text_key", "first", "size", "repeated"))
+    shared_windows = (single.groupBy("packed").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                      .where("owner < last").select("packed", "owner"))
+    later = single.join(shared_windows, "packed").where("doc_id > owner").select("minimizer", "content", "doc_id", "i")
+    crowded = (single.where("i = 0").select("minimizer", "content", "doc_id", F.lit(None).cast("int").alias("i"))
+               .unionByName(later).groupBy("minimizer", "content", F.col("doc_id").alias("holder"))
+               .agg(F.collect_list("i").alias("repeated")))
+    found = checkpointed(_sort_buckets(packed.where("i < 0"), window).unionByName(crowded))
+    told = (mixed.join(found, ["minimizer", "content"]).where("doc_id > holder OR size(repeated) > 0")
+            .select("doc_id", "text_key", "first", "size", F.expr("IF(doc_id > holder, NULL, repeated)").alias("repeated")))
     return alike.unionByName(told)
 
 
@@ -205,7 +208,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 if runs.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
                     for r in runs.as_py():
-                        hits = np.arange(r["size"]) if r["repeated"] is None else np.flatnonzero(r["repeated"])
+                        hits = np.arange(r["size"]) if r["repeated"] is None else np.array(r["repeated"])
                         np.add.at(change, r["first"] + hits, 1)
                         np.add.at(change, r["first"] + hits + window, -1)
                     words = [w for w, c in zip(words, np.cumsum(change).tolist()) if not c]
