@@ -95,6 +95,8 @@ def banded_distance(passage: bytes, region: bytes, most: int) -> int:
     if passage in region:
         return 0
     width = len(region) - len(passage) + 2 * most + 1
+    if width <= most:
+        return most + 1
     padded = np.zeros(len(passage) + width, np.uint8)
     room = min(len(region), len(padded) - most)
     padded[most:most + room] = np.frombuffer(region, np.uint8, room)
@@ -126,24 +128,24 @@ def _search(data: bytes, index: PassageIndex) -> Iterator[tuple[int, int, int]]:
     times = index.first[known + 1] - low
     entry = np.repeat(low - np.concatenate([[0], np.cumsum(times)[:-1]]), times) + np.arange(times.sum())
     owner = index.owner[entry]
-    diagonal = np.repeat(at, times) - index.position[entry] + CHUNK_BYTES
-    half = index.edits[owner] + 1
-    # Two neighbouring half bands make a band; bands overlap by half, so that an
-    # alignment whose diagonals differ by no more than its edits lies in one band.
-    bands, counts = np.unique(owner * (1 << 40) + diagonal // half, return_counts=True)
-    following = np.append(np.where(np.diff(bands) == 1, counts[1:], 0), 0)[:len(bands)]
-    seen: dict[int, int] = {}
-    for k in np.flatnonzero(counts + following >= index.least[bands >> 40]):
-        number = int(bands[k] >> 40)
+    keys = np.sort((owner << 40) + np.repeat(at, times) - index.position[entry] + CHUNK_BYTES)
+    # An alignment within its edits stays on that many neighbouring diagonals and one more.
+    # Such a band starts at every hit; it counts if enough hits follow within its width.
+    owner = keys >> 40
+    end = np.arange(len(keys)) + index.least[owner] - 1
+    full = np.flatnonzero(end < len(keys))
+    full = full[keys[end[full]] - keys[full] <= index.edits[owner[full]]]
+    if not len(full):
+        return
+    bands, owner = keys[full] & ((1 << 40) - 1), owner[full]
+    fresh = np.flatnonzero(np.append(True, np.diff(keys[full]) > index.edits[owner[1:]]))
+    for a, b in zip(fresh, np.append(fresh[1:], len(full))):
+        number = int(owner[a])
         most, size = int(index.edits[number]), len(index.passages[number])
-        first = int(bands[k] & ((1 << 40) - 1)) * (most + 1) - CHUNK_BYTES
-        start = max(first - most, 0)
-        if start < seen.get(number, -1):
-            continue
-        edits = banded_distance(index.passages[number], data[start:first + size + 3 * most + 2], most)
+        first, last = int(bands[a]) - CHUNK_BYTES, int(bands[b - 1]) - CHUNK_BYTES + most
+        edits = banded_distance(index.passages[number], data[max(first - most, 0):last + size + most], most)
         if edits <= most:
-            seen[number] = first + size
-            yield number, first + most + size // 2, edits
+            yield number, (first + last + size) // 2, edits
 
 
 def _leaks_of(texts: list[str | None], index: PassageIndex) -> list[list[dict]]:
