@@ -13,6 +13,8 @@ involved anywhere.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -76,17 +78,24 @@ def parse_date_text(raw: Column, pattern: str | None = None) -> Column:
 def format_in_style(ts: Column, style: Column | str) -> Column:
     """Write ``ts`` in a style with zero-padded fields.
 
-    A literal style becomes one ``date_format``; a per-row style column becomes a
-    CASE over the twelve literal formats so every branch keeps a constant pattern.
+    The text is put together from the fields of the wall-clock time, so the session's
+    time zone plays no part.  A per-row style column becomes a CASE over the styles.
     """
+    fields = {"yyyy": ("%04d", F.year(ts)), "MM": ("%02d", F.month(ts)), "dd": ("%02d", F.dayofmonth(ts)),
+              "HH": ("%02d", F.hour(ts)), "mm": ("%02d", F.minute(ts)), "ss": ("%02d", F.second(ts))}
+
+    def written(name: str) -> Column:
+        used = re.findall("yyyy|MM|dd|HH|mm|ss", name)
+        pattern = re.sub("yyyy|MM|dd|HH|mm|ss", lambda m: fields[m[0]][0], name)
+        return F.when(ts.isNotNull(), F.format_string(pattern, *[fields[f][1] for f in used]))
+
     if isinstance(style, str):
         if style not in STYLES:
             raise ValueError(f"unknown date style {style!r}")
-        return F.date_format(ts, style)
+        return written(style)
     out = None
     for s in STYLES:
-        branch = F.date_format(ts, s)
-        out = F.when(style == s, branch) if out is None else out.when(style == s, branch)
+        out = F.when(style == s, written(s)) if out is None else out.when(style == s, written(s))
     return out
 
 

@@ -20,10 +20,11 @@ from tableworks.session import checkpointed
 from tableworks.sources.catalog import EXTRACT_COLUMNS
 from tableworks.sources.tables import list_children
 
-_QUOTED = r"'(?:[^'\\]|\\.)*'"
-_FIELD = r"(?:" + _QUOTED + r"|[^,'])*"
+# Repeats are possessive: each has one way to match, and long fields need no stack.
+_QUOTED = r"'(?:[^'\\]|\\.)*+'"
+_FIELD = r"(?:" + _QUOTED + r"|[^,'])*+"
 # A whole line: fields separated by commas outside quotes; an unterminated quote fails.
-LINE_SHAPE = r"(?s)^" + _FIELD + r"(?:," + _FIELD + r")*\z"
+LINE_SHAPE = r"(?s)^" + _FIELD + r"(?:," + _FIELD + r")*+\z"
 # Each field with the comma before it; the line is prefixed with one comma first.
 FIELD_AFTER_COMMA = r"(?s)," + "(" + _FIELD + ")"
 
@@ -45,7 +46,7 @@ def field_content(field: Column) -> Column:
     inner = F.substring(field, F.lit(2), F.length(field) - 2)
     content = (F.when(whole_quoted, _unescape(inner))
                .when(~field.contains("'"), field)
-               .otherwise(_unescape(F.regexp_replace(field, r"(?s)'((?:[^'\\]|\\.)*)'", "$1"))))
+               .otherwise(_unescape(F.regexp_replace(field, r"(?s)'((?:[^'\\]|\\.)*+)'", "$1"))))
     return F.nullif(content, F.lit(""))
 
 
@@ -124,7 +125,8 @@ def landing_lines(df: DataFrame) -> DataFrame:
     for c in EXTRACT_COLUMNS:
         dtype = dict(df.dtypes)[c]
         if dtype.startswith("timestamp"):
-            text = F.date_format(F.col(c), TIME_FORMAT)
+            # To the second, and without a detour through the session's time zone.
+            text = F.substring(F.col(c).cast("string"), 1, 19)
         else:
             text = F.col(c).cast("string")
         parts.append(_quote(text))

@@ -48,8 +48,9 @@ def delete_path(spark: SparkSession, path: str) -> None:
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
+    """The newest version whose write finished; one that broke off is passed over."""
     versions = [v for v in list_children(spark, root, dirs_only=True) if v.startswith("v")]
-    return f"{root}/{versions[-1]}" if versions else None
+    return next((f"{root}/{v}" for v in reversed(versions) if path_exists(spark, f"{root}/{v}/_SUCCESS")), None)
 
 
 def next_version(spark: SparkSession, root: str) -> str:

@@ -41,10 +41,13 @@ def decode_orders(messages: DataFrame) -> DataFrame:
 
     The value is parsed once into a VARIANT so JSON types stay visible: id must be
     an integer or a string (kept as text), price an integer or a string of an
-    optional minus and digits within BIGINT.
+    optional minus and digits within BIGINT.  The parser ignores what follows a complete
+    value, so the value is parsed as the first element of a list with a known end.
     """
-    j = F.try_parse_json(F.col("msg_value"))
-    staged = messages.withColumn("_j", j)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("msg_value"), F.lit(',"#end"]')))
+    staged = messages.withColumn("_list", listed).withColumn("_j", F.variant_get("_list", "$[0]", "variant"))
+    whole = ((F.try_variant_get("_list", "$[1]", "string") == "#end")
+             & F.variant_get("_list", "$[2]", "variant").isNull())
     v = F.col("_j")
     id_kind = F.schema_of_variant(F.variant_get(v, "$.id", "variant"))
     price_kind = F.schema_of_variant(F.variant_get(v, "$.price", "variant"))
@@ -54,10 +57,10 @@ def decode_orders(messages: DataFrame) -> DataFrame:
                 | ((price_kind == "STRING") & price_text.rlike(r"^-?[0-9]+\z")
                    & price_text.try_cast("bigint").isNotNull()))
     reason = (F.when(F.col("msg_value").isNull() | (F.trim(F.col("msg_value")) == ""), F.lit("empty"))
-              .when(v.isNull(), F.lit("malformed"))
-              .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_an_object"))
+              .when(~F.coalesce(whole, F.lit(False)), F.lit("malformed"))
+              .when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_an_object"))
               .when(id_kind.isNull() | (id_kind == "VOID"), F.lit("missing_id"))
-              .when(~id_kind.isin("BIGINT", "STRING"), F.lit("bad_id"))
+              .when(~id_kind.rlike(r"^(BIGINT|STRING|DECIMAL\([0-9]+,0\))$"), F.lit("bad_id"))
               .when(price_kind.isNull() | (price_kind == "VOID"), F.lit("missing_price"))
               .when(~price_ok, F.lit("bad_price")))
     out = staged.select(*messages.columns, F.when(reason.isNull(), id_text).alias("id"),

@@ -18,12 +18,13 @@ ENVELOPE = ["topic", "msg_partition", "msg_offset", "msg_key", "msg_value", "msg
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of one named table (``<data_dir>/<name>.parquet``)."""
+    """Stream one named table, ``<data_dir>/<name>.parquet``: a single file or a folder of part files."""
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # A file source accepts a single file only as the match of a pattern.
+    return reader.parquet(f"{table_path(data_dir, name)[:-1]}[t]")
 
 
 def read_file_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = 1,
