@@ -128,7 +128,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, axes: int = 6
     usable = ("size(unit) > 0 AND forall(unit, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
               " AND exists(unit, x -> x <> 0)")
     # Dividing by the largest component keeps squares within range for huge and tiny vectors.
-    scale = F.expr("transform(unit, x -> x / array_max(transform(unit, y -> abs(y))))")
+    scale = F.expr("transform(unit, x -> try_divide(x, array_max(transform(unit, y -> abs(y)))))")
     valid = given.where(usable).withColumn("unit", scale)
     widths = valid.groupBy(F.size("unit").alias("width")).count().orderBy(F.desc("count"), "width").limit(1).collect()
     width = widths[0]["width"] if widths else 1
