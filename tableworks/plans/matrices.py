@@ -66,11 +66,19 @@ def matrix_stack_job(spark: SparkSession, data_dir: str) -> DataFrame:
     c = cells(spark, data_dir)
     rows = c.select("matrix_name", "i").distinct().where(F.col("matrix_name").isin("a", "b")) \
         .withColumn("_block", F.when(F.col("matrix_name") == "a", 0).otherwise(1))
-    numbered = global_row_number(rows, [F.col("_block").asc(), F.col("i").asc()], "_new")
+    numbered = global_row_number(rows, [F.col("_block").asc(), F.col("i").asc()], "_new", "bigint")
     return c.join(numbered.select("matrix_name", "i", "_new"), ["matrix_name", "i"]) \
         .select((F.col("_new") - 1).cast("bigint").alias("i"), "j", "v")
 
 
+def matrix_stack_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix b to the right of matrix a: its columns follow the last column of a."""
+    c = cells(spark, data_dir)
+    width = c.where(F.col("matrix_name") == "a").agg(F.coalesce(F.max("j") + 1, F.lit(0)).alias("_width"))
+    return (c.where(F.col("matrix_name").isin("a", "b")).crossJoin(F.broadcast(width))
+            .select("i", (F.col("j") + F.when(F.col("matrix_name") == "b", F.col("_width")).otherwise(0)).alias("j"), "v"))
+
+
 def _used_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return mx.valid_vectors(features(spark, data_dir), "vec", WIDTH)
 
@@ -149,3 +157,9 @@ WITH rows AS (SELECT matrix_name, i, row_number() OVER (ORDER BY CASE WHEN matri
               FROM (SELECT DISTINCT matrix_name, i FROM matrix_cells WHERE matrix_name IN ('a', 'b')))
 SELECT rows.r AS i, c.j, c.v FROM matrix_cells c JOIN rows ON c.matrix_name = rows.matrix_name AND c.i = rows.i
 """
+
+MATRIX_STACK_COLUMNS_SQL = """
+SELECT i, CAST(j + CASE WHEN matrix_name = 'b' THEN coalesce((SELECT max(j) + 1 FROM matrix_cells WHERE matrix_name = 'a'), 0)
+                        ELSE 0 END AS BIGINT) AS j, v
+FROM matrix_cells WHERE matrix_name IN ('a', 'b')
+"""

@@ -30,7 +30,6 @@ FIELD_AFTER_COMMA = r"(?s)," + "(" + _FIELD + ")"
 
 INT_TEXT = r"^-?[0-9]+\z"
 TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 INT_COLUMNS = ["quantity", "amount"]
 TIME_COLUMNS = ["ts", "created_at"]
