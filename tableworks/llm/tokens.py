@@ -148,7 +148,7 @@ class TokenTotals:
         (changes.where("tokens IS NOT NULL AND sign IS NOT NULL").groupBy(*KEYS)
          .agg(F.sum("sign").cast("long").alias("documents"),
               F.sum(F.col("sign") * F.col("tokens")).cast("long").alias("tokens"))
-         .coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/batch={batch}"))
+         .write.mode("overwrite").parquet(f"{self.folder}/batch={batch}"))
 
     def totals(self) -> DataFrame:
         """Current ``documents`` and ``tokens`` per key; keys whose documents are all deleted are left out."""
