@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableworks.session import checkpointed
@@ -120,6 +120,25 @@ def delete_rows(target: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> Da
     return target.join(doomed.select(*keys).distinct(), on=keys, how="left_anti")
 
 
+def differing_rows(source: DataFrame, loaded: DataFrame, key: str, compared: dict[str, Column]) -> DataFrame:
+    """(key, status, changed_columns) for every key that is not the same on both sides.
+
+    Both sides hold one row per key.  ``compared`` maps each column to the expression
+    that is compared, so that a side that stores values less exactly still matches.
+    ``status`` is ``missing`` (only in source), ``extra`` (only loaded) or ``changed``.
+    """
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key, F.struct(*[e.alias(c) for c, e in compared.items()]).alias(name))
+
+    both = side(source, "_source").join(side(loaded, "_loaded"), key, "full_outer")
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_source.{c}").eqNullSafe(F.col(f"_loaded.{c}")), F.lit(c)) for c in compared]))
+    status = (F.when(F.col("_loaded").isNull(), "missing").when(F.col("_source").isNull(), "extra")
+              .when(F.size(changed) > 0, "changed"))
+    return (both.select(key, status.alias("status"), changed.alias("_changed")).where("status IS NOT NULL")
+            .select(key, "status", F.when(F.col("status") == "changed", F.col("_changed")).alias("changed_columns")))
+
+
 def add_column(df: DataFrame, name: str, data_type: str, default) -> DataFrame:
     """Add a column holding ``default`` on every existing row."""
     return df.withColumn(name, F.lit(default).cast(data_type))
@@ -127,5 +146,5 @@ def add_column(df: DataFrame, name: str, data_type: str, default) -> DataFrame:
 
 __all__ = [
     "SALES_VERSION_ORDER", "latest_rows", "current_sales", "upsert_rows",
-    "insert_rows", "update_rows", "delete_rows", "add_column",
+    "insert_rows", "update_rows", "delete_rows", "differing_rows", "add_column",
 ]

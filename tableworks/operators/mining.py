@@ -11,9 +11,9 @@ from tableworks.session import checkpointed
 
 def baskets_from_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """One basket per line: items split on runs of spaces, empty pieces dropped,
-    repeated items counted once.  Empty baskets stay (they count in N)."""
+    repeated items counted once; other columns stay.  Empty baskets stay (they count in N)."""
     items = F.filter(F.split(F.col(line_col), " +"), lambda x: x != "")
-    return lines.select(F.array_distinct(items).alias("items"))
+    return lines.select(*[c for c in lines.columns if c != line_col], F.array_distinct(items).alias("items"))
 
 
 def fit_itemsets(baskets: DataFrame, min_support: float, min_confidence: float = 0.8,
@@ -38,6 +38,22 @@ def frequent_itemsets(model: FPGrowthModel, min_size: int = 2) -> DataFrame:
         .select(F.sort_array("items").alias("items"), F.col("freq").cast("bigint"))
 
 
+def recommend(baskets: DataFrame, model: FPGrowthModel, rules: DataFrame) -> DataFrame:
+    """(basket_id, item, confidence): what the rules suggest to each basket and it lacks.
+
+    ``baskets`` has (basket_id, items).  A basket meets a rule only through the rarest
+    item of the rule's antecedent, so common items do not multiply the candidates.
+    """
+    freq = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    anchored = (rules.select("*", F.explode("antecedent").alias("item")).join(freq, "item")
+                .groupBy("antecedent", "consequent", "confidence")
+                .agg(F.min_by("item", F.struct("freq", "item")).alias("item")))
+    met = (baskets.select("*", F.explode("items").alias("item")).join(anchored, "item")
+           .where((F.size(F.array_except("antecedent", "items")) == 0)
+                  & ~F.array_contains("items", F.col("consequent"))))
+    return met.groupBy("basket_id", F.col("consequent").alias("item")).agg(F.max("confidence").alias("confidence"))
+
+
 def association_rules(model: FPGrowthModel, min_confidence: float) -> DataFrame:
     """Rules X => y with one consequent: confidence freq(X+y)/freq(X), support freq(X+y)/N."""
     rules = model.associationRules.where(F.col("confidence") >= min_confidence)

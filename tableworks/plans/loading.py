@@ -13,11 +13,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.operators.keyed import add_column, current_sales, delete_rows, insert_rows, update_rows, upsert_rows
+from tableworks.operators.keyed import (
+    add_column, current_sales, delete_rows, differing_rows, insert_rows, update_rows, upsert_rows)
 from tableworks.operators.membership import bloom_spec, build_bloom, probe_bloom, semi_join
 from tableworks.plans.sales import CURRENT_SALES_SQL, sales
 from tableworks.session import checkpointed, run_folder
-from tableworks.sources.catalog import EXTRACT_COLUMNS, read_table
+from tableworks.sources.catalog import EXTRACT_COLUMNS, SALES_STRING_COLUMNS, read_table
 from tableworks.sources.files import write_bucketed
 from tableworks.sources.landing import archive_landing, bulk_load, landing_lines, start_new_generation
 from tableworks.sources.tables import write_keyed
@@ -140,6 +141,18 @@ def keyed_bucketed_write_job(spark: SparkSession, data_dir: str, buckets: int =
                           ["sale_id"], buckets, compression)
 
 
+def sales_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale that the loaded table lacks, has in excess or holds with other values.
+
+    Landing text keeps neither empty strings nor fractions of a second, so an empty
+    string equals NULL here and times are compared to the second.
+    """
+    compared = {c: F.col(c) for c in EXTRACT_COLUMNS[1:]}
+    compared |= {c: F.nullif(F.col(c), F.lit("")) for c in SALES_STRING_COLUMNS}
+    compared |= {c: F.substring(F.col(c).cast("string"), 1, 19) for c in ("ts", "created_at")}
+    return differing_rows(current_sales(sales(spark, data_dir)), loaded_table(spark, data_dir), "sale_id", compared)
+
+
 PROBE_VIEW = ["sale_id", "product_code", "amount"]
 
 
@@ -237,6 +250,21 @@ WITH loaded AS ({LOADED_SQL}), cur AS ({CURRENT_SALES_SQL})
 SELECT sale_id, product_code, quantity, amount, ts FROM cur WHERE sale_id NOT IN (SELECT sale_id FROM loaded)
 """
 
+_CHANGED = ", ".join(
+    f"CASE WHEN {f'nullif(c.{n}, {chr(39) * 2})' if n in SALES_STRING_COLUMNS else f'c.{n}'} "
+    f"IS DISTINCT FROM l.{n} THEN '{n}' END" for n in EXTRACT_COLUMNS[1:13]) + "".join(
+    f", CASE WHEN date_trunc('second', c.{n}) IS DISTINCT FROM l.{n} THEN '{n}' END" for n in ("ts", "created_at"))
+
+RECONCILE_SQL = f"""
+WITH loaded AS ({LOADED_SQL}), cur AS ({CURRENT_SALES_SQL}),
+pairs AS (
+  SELECT c.sale_id, list_filter([{_CHANGED}], lambda x: x IS NOT NULL) AS changed
+  FROM cur c JOIN loaded l ON c.sale_id = l.sale_id)
+SELECT sale_id, 'changed' AS status, changed AS changed_columns FROM pairs WHERE len(changed) > 0
+UNION ALL SELECT sale_id, 'missing', NULL FROM cur WHERE sale_id NOT IN (SELECT sale_id FROM loaded)
+UNION ALL SELECT sale_id, 'extra', NULL FROM loaded WHERE sale_id NOT IN (SELECT sale_id FROM cur)
+"""
+
 SEMI_JOIN_SQL = f"""
 WITH loaded AS ({LOADED_SQL})
 SELECT sale_id, product_code, amount FROM erp_saleinfo WHERE sale_id IN (SELECT sale_id FROM loaded)

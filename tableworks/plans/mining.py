@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tableworks.functions.dates import parse_date_text
 from tableworks.operators.keyed import current_sales
-from tableworks.operators.mining import association_rules, baskets_from_lines, fit_itemsets, frequent_itemsets
+from tableworks.operators.mining import (
+    association_rules, baskets_from_lines, fit_itemsets, frequent_itemsets, recommend)
 from tableworks.plans.sales import sales
 from tableworks.sources.catalog import read_table
 
@@ -27,6 +28,14 @@ def basket_association_rules_job(spark: SparkSession, data_dir: str, min_support
     return association_rules(fit_itemsets(baskets, min_support, min_confidence), min_confidence)
 
 
+def basket_recommendations_job(spark: SparkSession, data_dir: str, min_support: float = 0.3,
+                               min_confidence: float = 0.5) -> DataFrame:
+    """Per basket, the products it lacks that rules over all baskets suggest, with the best confidence."""
+    baskets = baskets_from_lines(read_table(spark, data_dir, "basket_lines").select("basket_id", "line"))
+    model = fit_itemsets(baskets, min_support, min_confidence)
+    return recommend(baskets, model, association_rules(model, min_confidence))
+
+
 def customer_day_baskets(current: DataFrame) -> DataFrame:
     """One basket per (customer_code, sale day) of the parsed sale date: the distinct
     non-NULL product codes (possibly none)."""

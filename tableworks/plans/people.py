@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tableworks.operators.metrics import age_band_counts
-from tableworks.session import run_folder
+from tableworks.session import checkpointed, run_folder
 from tableworks.sources.catalog import read_table
 from tableworks.sources.files import write_delimited
 from tableworks.sources.people import parse_people
@@ -26,7 +26,7 @@ def people_age_bands_job(spark: SparkSession, data_dir: str, output: str | None
     """Per name, record counts in the child, young and old bands (zeros included),
     also written as ``name<TAB>band<TAB>n`` text."""
     rows, _ = people(spark, data_dir)
-    bands = age_band_counts(rows, "age", ["name"]).select("name", "band", "n")
+    bands = checkpointed(age_band_counts(rows, "age", ["name"]).select("name", "band", "n"))
     write_delimited(bands, output or run_folder(spark, "people_age_bands"), sep="\t", mode="overwrite")
     return bands
 

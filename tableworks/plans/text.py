@@ -11,9 +11,9 @@ from tableworks.operators.metrics import top_k_per_group, word_counts
 from tableworks.operators.text import (
     filter_tokens, prepare_dictionary, segment, term_counts, token_offsets)
 from tableworks.operators.ranking import global_row_number
-from tableworks.session import run_folder
+from tableworks.session import checkpointed, run_folder
 from tableworks.sources.catalog import read_table
-from tableworks.sources.files import write_delimited
+from tableworks.sources.files import read_lines, write_delimited
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +88,18 @@ def product_top_terms_job(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 def line_word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whitespace-run word counts of comment content, also written as word<TAB>count text."""
-    counts = word_counts(comments(spark, data_dir), "content")
+    counts = checkpointed(word_counts(comments(spark, data_dir), "content"))
     write_delimited(counts, output or run_folder(spark, "line_word_count"), sep="\t", mode="overwrite")
     return counts
 
 
+def text_folder_word_count_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Whitespace-run word counts over all text files of ``folder``, also written as word<TAB>count text."""
+    counts = checkpointed(word_counts(read_lines(spark, folder), "value"))
+    write_delimited(counts, output or run_folder(spark, "text_folder_word_count"), sep="\t", mode="overwrite")
+    return counts
+
+
 # DuckDB statements for whitespace word counts.
 LINE_WORD_COUNT_SQL = """
 SELECT word, count(*) AS n FROM (
