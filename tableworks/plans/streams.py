@@ -75,6 +75,15 @@ def order_totals_job(spark: SparkSession, data_dir: str, root: str | None = None
                          F.col("l.amount").alias("latest_amount"))
 
 
+def order_event_time_totals_job(spark: SparkSession, data_dir: str, lateness: str = "60 seconds",
+                                root: str | None = None) -> DataFrame:
+    """Count and revenue per product and five seconds of the orders' own time, late orders apart."""
+    sinks = order_stream.OrderSinks(root or run_folder(spark, "order_event_time"))
+    messages = read_table_stream(spark, data_dir, "timed_order_messages")
+    _finish(order_stream.run_event_time_totals(messages, sinks, lateness))
+    return order_stream.current_event_time_totals(spark, sinks)
+
+
 def sales_stream_upsert_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the sales records, read as a stream, to a keyed table (latest version per sale_id)."""
     sinks = KeyedStreamSinks(root or run_folder(spark, "sales_stream_upsert"))
@@ -117,6 +126,26 @@ WHERE id_t IN ('BIGINT', 'UBIGINT', 'VARCHAR')
   AND (p_t IN ('BIGINT', 'UBIGINT') OR (p_t = 'VARCHAR' AND regexp_full_match(p_s, '-?[0-9]+')))
 """
 
+ORDER_EVENT_TIME_SQL = r"""
+WITH m AS (SELECT DISTINCT ON (topic, msg_partition, msg_offset) *,
+                  CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS j
+           FROM timed_order_messages ORDER BY topic, msg_partition, msg_offset),
+typed AS (SELECT msg_time, json_extract_string(j, '$.id') AS id, TRY_CAST(j->>'$.price' AS BIGINT) AS price,
+                 epoch_ms(TRY_CAST(j->>'$.order_time' AS BIGINT)) AS order_time
+          FROM m
+          WHERE json_type(j, '$.id') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+            AND json_type(j, '$.price') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+            AND json_type(j, '$.order_time') IN ('BIGINT', 'UBIGINT', 'VARCHAR')
+            AND regexp_full_match(j->>'$.price', '-?[0-9]+') AND TRY_CAST(j->>'$.price' AS BIGINT) IS NOT NULL
+            AND regexp_full_match(j->>'$.order_time', '[0-9]+')
+            AND TRY_CAST(j->>'$.order_time' AS BIGINT) <= 253402300799999),
+marked AS (SELECT *, msg_time > order_time + INTERVAL 60 SECOND AS late FROM typed)
+SELECT time_bucket(INTERVAL 5 SECOND, order_time) AS window_start, id, count(*) FILTER (NOT late) AS n,
+       coalesce(sum(price) FILTER (NOT late), 0) AS amount, count(*) FILTER (late) AS late_n,
+       coalesce(sum(price) FILTER (late), 0) AS late_amount
+FROM marked GROUP BY ALL
+"""
+
 ORDER_BATCH_TOTALS_SQL = f"""
 SELECT time_bucket(INTERVAL 5 SECOND, msg_time) AS batch_start, id, count(*) AS n, sum(price) AS amount
 FROM ({ORDER_DECODE_SQL}) GROUP BY 1, 2

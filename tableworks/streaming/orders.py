@@ -8,11 +8,11 @@ Pipeline, one Structured Streaming query with an idempotent ``foreachBatch`` sin
 * de-duplicate: a message delivered twice (same topic, partition, offset) counts
   once.  Within a micro-batch that is a ``dropDuplicates``; across micro-batches
   the batch is anti-joined with the orders already written, read only from the
-  day partitions (of broker time) that the batch touches, so the check costs the
-  size of those days and no late message is ever dropped, unlike a watermark.
+  hours (of broker time) that the batch touches, so the check costs the size of
+  those hours and no late message is ever dropped, unlike a watermark.
 * batch totals: each micro-batch writes its own per-(5-second window, id) partial
-  sums into a partition named by the micro-batch id.  A replayed micro-batch
-  overwrites its partition, and late orders simply add a partial for an old
+  sums into a folder named by the micro-batch id.  A replayed micro-batch
+  overwrites its folder, and late orders simply add a partial for an old
   window, so none is dropped.  Readers sum the partials.
 * running and grand totals: micro-batch N writes absolute snapshots computed from
   the snapshot of the micro-batch before it plus its own orders.  The snapshots
@@ -20,25 +20,37 @@ Pipeline, one Structured Streaming query with an idempotent ``foreachBatch`` sin
   totals are exactly once.  The running snapshot holds one row per product id.
 * latest totals: per id, the window total of the latest window in which it appeared.
 
+* event-time totals: orders that carry the time at which they were made are summed by
+  that time, those that arrived late beside the others.
+
+A micro-batch lists and reads only the hours it touches and the snapshot before it,
+so its cost does not grow with the age of the stream.
+
 Everything is restart-safe: offsets and state are in the checkpoint and every sink
 write is idempotent per micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.sources.tables import list_children
+from tableworks.sources.tables import list_children, path_exists
 
 DEDUP_KEYS = ["topic", "msg_partition", "msg_offset"]
 WINDOW = "5 seconds"
-DAY_FORMAT = "yyyy-MM-dd"
+# The last millisecond of the year 9999.
+MAX_ORDER_TIME = 253402300799999
 
 
-def decode_orders(messages: DataFrame) -> DataFrame:
+def decode_orders(messages: DataFrame, timed: bool = False) -> DataFrame:
     """Add ``id``, ``price`` and ``reason`` (NULL when the message is an order).
 
+    With ``timed`` an order must also say when it was made, in milliseconds since 1970,
+    as an integer or a string of digits; it is added as the wall-clock ``order_time``.
+
     The value is parsed once into a VARIANT so JSON types stay visible: id must be
     an integer or a string (kept as text), price an integer or a string of an
     optional minus and digits within BIGINT.  The parser ignores what follows a complete
@@ -63,33 +75,42 @@ def decode_orders(messages: DataFrame) -> DataFrame:
               .when(~id_kind.rlike(r"^(BIGINT|STRING|DECIMAL\([0-9]+,0\))$"), F.lit("bad_id"))
               .when(price_kind.isNull() | (price_kind == "VOID"), F.lit("missing_price"))
               .when(~price_ok, F.lit("bad_price")))
-    out = staged.select(*messages.columns, F.when(reason.isNull(), id_text).alias("id"),
-                        F.when(reason.isNull(), price_text.try_cast("bigint")).alias("price"),
-                        reason.alias("reason"))
-    return out
+    made = []
+    if timed:
+        time_kind = F.schema_of_variant(F.variant_get(v, "$.order_time", "variant"))
+        time_text = F.try_variant_get(v, "$.order_time", "string")
+        millis = F.when((time_kind == "BIGINT") | ((time_kind == "STRING") & time_text.rlike(r"^[0-9]+\z")),
+                        time_text.try_cast("bigint"))
+        reason = reason.when(~F.coalesce(millis.between(0, MAX_ORDER_TIME), F.lit(False)), F.lit("bad_order_time"))
+        since = F.make_dt_interval(secs=(millis / 1000).cast("decimal(18,6)"))
+        made = [F.when(reason.isNull(), F.lit("1970-01-01").cast("timestamp_ntz") + since).alias("order_time")]
+    return staged.select(*messages.columns, F.when(reason.isNull(), id_text).alias("id"),
+                         F.when(reason.isNull(), price_text.try_cast("bigint")).alias("price"), *made,
+                         reason.alias("reason"))
 
 
-def _day(col: str = "msg_time"):
-    return F.date_format(F.col(col), DAY_FORMAT)
+def _hour() -> Column:
+    return F.date_format("msg_time", "yyyyMMddHH")
 
 
 def drop_delivered(spark: SparkSession, orders: DataFrame, orders_path: str, batch_id: int) -> DataFrame:
     """Orders of this micro-batch not already written by an earlier micro-batch.
 
     A repeated delivery carries the same broker time and offset as the first, so
-    only earlier orders in the batch's days and within its offset range can
-    collide: the days prune directories and the offset range is pushed into the
-    Parquet row-group statistics (orders are written sorted by offset).
+    only earlier orders in the batch's hours and within its offset range can
+    collide: only the folders of those hours are listed, and the offset range is pushed
+    into the Parquet row-group statistics (orders are written sorted by offset).
     """
-    if not list_children(spark, orders_path, dirs_only=True):
+    if batch_id == 0:
         return orders
-    stats = orders.agg(F.collect_set(_day()).alias("days"), F.min("msg_offset").alias("lo"),
+    stats = orders.agg(F.collect_set(_hour()).alias("hours"), F.min("msg_offset").alias("lo"),
                        F.max("msg_offset").alias("hi")).first()
-    if not stats["days"]:
+    folders = [f"{orders_path}/msg_hour={h}" for h in stats["hours"]]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
         return orders
-    earlier = (spark.read.parquet(orders_path)
-               .where(F.col("msg_day").isin(stats["days"]) & (F.col("batch_id") < batch_id)
-                      & F.col("msg_offset").between(stats["lo"], stats["hi"]))
+    earlier = (spark.read.option("basePath", orders_path).parquet(*folders)
+               .where((F.col("batch_id") < batch_id) & F.col("msg_offset").between(stats["lo"], stats["hi"]))
                .select(*DEDUP_KEYS))
     return orders.join(earlier, DEDUP_KEYS, "left_anti")
 
@@ -106,21 +127,35 @@ def latest_totals(batch_totals: DataFrame) -> DataFrame:
     return best.select("id", F.col("_b.batch_start").alias("batch_start"), F.col("_b.amount").alias("amount"))
 
 
-def _overwrite_partition(df: DataFrame, path: str, batch_id: int, by_day: bool = False) -> None:
-    out = df.withColumn("batch_id", F.lit(batch_id))
-    parts = ["batch_id"]
-    if by_day:
-        out = out.withColumn("msg_day", _day()).sortWithinPartitions("msg_day", "msg_offset")
-        parts = ["msg_day", "batch_id"]
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+def event_time_totals(orders: DataFrame, lateness: str) -> DataFrame:
+    """Count and revenue per 5-second window of ``order_time`` and id, those of late orders apart.
+
+    An order is late when the broker got it more than ``lateness`` after it was made.
+    """
+    late = F.col("msg_time") > F.col("order_time") + F.expr(f"INTERVAL {lateness}")
+    return orders.groupBy(F.window("order_time", WINDOW).start.alias("window_start"), "id").agg(
+        F.count_if(~late).alias("n"), F.sum(F.when(late, 0).otherwise(F.col("price"))).alias("amount"),
+        F.count_if(late).alias("late_n"), F.sum(F.when(late, F.col("price")).otherwise(0)).alias("late_amount"))
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write what one micro-batch adds to a table; a replay replaces it."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _write_orders(orders: DataFrame, path: str, batch_id: int) -> None:
+    # Ranges keep an hour's orders in few files and still split a busy hour over tasks.
+    (orders.withColumn("msg_hour", _hour()).withColumn("batch_id", F.lit(batch_id))
+     .repartitionByRange("msg_hour", "msg_offset").sortWithinPartitions("msg_hour", "msg_offset")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("msg_hour", "batch_id").parquet(path))
 
 
 def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of every micro-batch partition written so far (empty before the first)."""
     if not list_children(spark, path, dirs_only=True):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id", "msg_day")
+    return spark.read.parquet(path).drop("batch_id", "msg_hour")
 
 
 class OrderSinks:
@@ -139,18 +174,15 @@ class OrderSinks:
 ORDER_SCHEMA = ("topic string, msg_partition int, msg_offset bigint, msg_time timestamp_ntz, "
                 "id string, price bigint")
 WINDOW_SCHEMA = "batch_start timestamp_ntz, id string, n bigint, amount bigint"
-
-
-def _snapshot_before(spark: SparkSession, path: str, batch_id: int) -> str | None:
-    ids = [int(p.split("=", 1)[1]) for p in list_children(spark, path, dirs_only=True) if p.startswith("batch_id=")]
-    earlier = [i for i in ids if i < batch_id]
-    return f"{path}/batch_id={max(earlier)}" if earlier else None
+EVENT_TIME_SCHEMA = ("window_start timestamp_ntz, id string, n bigint, amount bigint, late_n bigint, "
+                     "late_amount bigint")
 
 
 def _next_snapshot(spark: SparkSession, path: str, batch_id: int, delta: DataFrame,
                    keys: list[str], schema: str) -> DataFrame:
-    prev_path = _snapshot_before(spark, path, batch_id)
-    prev = spark.read.parquet(prev_path) if prev_path else spark.createDataFrame([], schema)
+    # Micro-batches are numbered without gaps and each writes its snapshot before the next one starts.
+    prev = (spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}") if batch_id
+            else spark.createDataFrame([], schema))
     both = prev.unionByName(delta)
     if keys:
         return both.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in both.columns if c not in keys])
@@ -161,43 +193,55 @@ RUNNING_SCHEMA = "id string, n_orders bigint, amount bigint"
 GRAND_SCHEMA = "n bigint, amount bigint"
 
 
-def _service_batch(sinks: OrderSinks):
+def _write_totals(orders: DataFrame, sinks: OrderSinks, batch_id: int) -> None:
+    spark = orders.sparkSession
+    write_batch(window_totals(orders), sinks.window_partials, batch_id)
+    per_id = orders.groupBy("id").agg(F.count(F.lit(1)).alias("n_orders"), F.sum("price").alias("amount"))
+    write_batch(_next_snapshot(spark, sinks.running, batch_id, per_id, ["id"], RUNNING_SCHEMA),
+                sinks.running, batch_id)
+    total = orders.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("price"), F.lit(0)).alias("amount"))
+    write_batch(_next_snapshot(spark, sinks.grand, batch_id, total, [], GRAND_SCHEMA), sinks.grand, batch_id)
+
+
+def _start(messages: DataFrame, sinks: OrderSinks, timed: bool,
+           publish: Callable[[DataFrame, OrderSinks, int], None], available_now: bool):
+    """A query that stores each new order and each reject once and has ``publish`` write the totals."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        decoded = decode_orders(batch.dropDuplicates(DEDUP_KEYS)).persist()
+        decoded = decode_orders(batch.dropDuplicates(DEDUP_KEYS), timed).persist()
         try:
-            _overwrite_partition(decoded.where(F.col("reason").isNotNull())
-                                 .select("topic", "msg_partition", "msg_offset", "msg_key", "msg_value",
-                                         "msg_time", "reason"), sinks.rejects, batch_id)
-            fresh = decoded.where(F.col("reason").isNull()).select(
-                "topic", "msg_partition", "msg_offset", "msg_time", "id", "price")
-            orders = drop_delivered(spark, fresh, sinks.orders, batch_id).persist()
-            _overwrite_partition(orders, sinks.orders, batch_id, by_day=True)
-            _overwrite_partition(window_totals(orders), sinks.window_partials, batch_id)
-            per_id = orders.groupBy("id").agg(F.count(F.lit(1)).alias("n_orders"), F.sum("price").alias("amount"))
-            running = _next_snapshot(spark, sinks.running, batch_id, per_id, ["id"], RUNNING_SCHEMA)
-            _overwrite_partition(running, sinks.running, batch_id)
-            grand_delta = orders.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("price"), F.lit(0)).alias("amount"))
-            grand = _next_snapshot(spark, sinks.grand, batch_id, grand_delta, [], GRAND_SCHEMA)
-            _overwrite_partition(grand, sinks.grand, batch_id)
+            write_batch(decoded.where(F.col("reason").isNotNull()).select(*batch.columns, "reason"),
+                        sinks.rejects, batch_id)
+            fresh = decoded.where(F.col("reason").isNull()).drop("msg_key", "msg_value", "reason")
+            orders = drop_delivered(batch.sparkSession, fresh, sinks.orders, batch_id).persist()
+            _write_orders(orders, sinks.orders, batch_id)
+            publish(orders, sinks, batch_id)
             orders.unpersist()
         finally:
             decoded.unpersist()
-    return handle
+
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", sinks.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.start()
 
 
 def run_order_service(messages: DataFrame, sinks: OrderSinks, available_now: bool = True):
     """Start the order-totals query; with ``available_now`` it stops once the topic is drained."""
-    writer = (messages.writeStream
-              .foreachBatch(_service_batch(sinks))
-              .option("checkpointLocation", sinks.checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    return writer.start()
+    return _start(messages, sinks, False, _write_totals, available_now)
+
+
+def run_event_time_totals(messages: DataFrame, sinks: OrderSinks, lateness: str = "60 seconds",
+                          available_now: bool = True):
+    """Start the query that sums orders by the time at which they were made."""
+    def publish(orders: DataFrame, sinks: OrderSinks, batch_id: int) -> None:
+        write_batch(event_time_totals(orders, lateness), sinks.window_partials, batch_id)
+
+    return _start(messages, sinks, True, publish, available_now)
 
 
-def _latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    found = _snapshot_before(spark, path, 1 << 62)
-    return spark.read.parquet(found) if found else spark.createDataFrame([], schema)
+def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    ids = [int(p.split("=", 1)[1]) for p in list_children(spark, path, dirs_only=True)
+           if path_exists(spark, f"{path}/{p}/_SUCCESS")]
+    return f"{path}/batch_id={max(ids)}" if ids else None
 
 
 def current_orders(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
@@ -206,12 +250,13 @@ def current_orders(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
 
 
 def current_running_totals(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
-    return _latest_snapshot(spark, sinks.running, RUNNING_SCHEMA)
+    found = _latest_snapshot(spark, sinks.running)
+    return spark.read.parquet(found) if found else spark.createDataFrame([], RUNNING_SCHEMA)
 
 
 def current_grand_total(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
     """One row (n, amount); zeros before any order arrived."""
-    found = _snapshot_before(spark, sinks.grand, 1 << 62)
+    found = _latest_snapshot(spark, sinks.grand)
     if found is None:
         return spark.createDataFrame([(0, 0)], GRAND_SCHEMA)
     return spark.read.parquet(found).select("n", "amount")
@@ -223,3 +268,7 @@ def current_batch_totals(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
         F.sum("n").cast("bigint").alias("n"), F.sum("amount").cast("bigint").alias("amount"))
 
 
+def current_event_time_totals(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
+    partials = read_partials(spark, sinks.window_partials, EVENT_TIME_SCHEMA)
+    return partials.groupBy("window_start", "id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("n", "amount", "late_n", "late_amount")])

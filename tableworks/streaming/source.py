@@ -17,12 +17,13 @@ ENVELOPE = ["topic", "msg_partition", "msg_offset", "msg_key", "msg_value", "msg
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one named table, ``<data_dir>/<name>.parquet``: a single file or a folder of part files."""
+                      max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
+    """Stream one named table, ``<data_dir>/<name>.parquet``: a single file or a folder of part files.
+
+    A backlog is worked off in micro-batches of about ``max_bytes_per_trigger``.
+    """
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     # A file source accepts a single file only as the match of a pattern.
     return reader.parquet(f"{table_path(data_dir, name)[:-1]}[t]")
 

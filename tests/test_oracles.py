@@ -55,6 +55,13 @@ def test_order_jobs_match_sql(spark, data_root, scratch, folder):
                          duck_rows(d, sql, ["order_messages"]))
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_event_time_totals_match_sql(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    assert_same_rows(streams.order_event_time_totals_job(spark, d),
+                     duck_rows(d, streams.ORDER_EVENT_TIME_SQL, ["timed_order_messages"]))
+
+
 DATE_CASES = [
     (dates.sale_date_profile_job, dates.SALE_DATE_PROFILE_SQL),
     (dates.sale_date_normalize_job, dates.SALE_DATE_NORMALIZE_SQL),
