@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.plans.sales import sales
+from tableworks.plans.sales import MONTHLY_METRICS_SQL, sales
 from tableworks.session import run_folder
 from tableworks.streaming import orders as order_stream
 from tableworks.streaming.sales import (
-    KeyedStreamSinks, current_keyed_table, publish_messages, run_sales_upsert_stream, sales_messages)
+    KeyedStreamSinks, current_keyed_table, current_metrics, publish_messages, run_sales_metrics_stream,
+    run_sales_upsert_stream, sales_messages)
 from tableworks.streaming.source import read_table_stream
 from tableworks.streaming.words import current_word_counts, run_word_count_stream
 
@@ -92,6 +93,15 @@ def sales_stream_upsert_job(spark: SparkSession, data_dir: str, root: str | None
     return current_keyed_table(spark, sinks, records.schema)
 
 
+def sales_stream_metrics_job(spark: SparkSession, data_dir: str, after_year: str = "2016",
+                             root: str | None = None) -> DataFrame:
+    """Monthly metrics of sales after a year, kept current while new and corrected sales stream in."""
+    folder = root or run_folder(spark, "sales_stream_metrics")
+    for query in run_sales_metrics_stream(read_table_stream(spark, data_dir, "erp_saleinfo"), folder, after_year):
+        _finish(query)
+    return current_metrics(spark, folder)
+
+
 def stream_word_count_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Word counts per hourly window of comment posts, words split on single spaces."""
     folder = root or run_folder(spark, "stream_word_count")
@@ -126,6 +136,9 @@ WHERE id_t IN ('BIGINT', 'UBIGINT', 'VARCHAR')
   AND (p_t IN ('BIGINT', 'UBIGINT') OR (p_t = 'VARCHAR' AND regexp_full_match(p_s, '-?[0-9]+')))
 """
 
+STREAM_METRICS_SQL = MONTHLY_METRICS_SQL.replace(
+    "FROM erp_saleinfo", "FROM erp_saleinfo WHERE sale_year IS NOT NULL")
+
 ORDER_EVENT_TIME_SQL = r"""
 WITH m AS (SELECT DISTINCT ON (topic, msg_partition, msg_offset) *,
                   CASE WHEN json_valid(msg_value) AND json_type(msg_value) = 'OBJECT' THEN msg_value END AS j

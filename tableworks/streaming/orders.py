@@ -8,8 +8,8 @@ Pipeline, one Structured Streaming query with an idempotent ``foreachBatch`` sin
 * de-duplicate: a message delivered twice (same topic, partition, offset) counts
   once.  Within a micro-batch that is a ``dropDuplicates``; across micro-batches
   the batch is anti-joined with the orders already written, read only from the
-  hours (of broker time) that the batch touches, so the check costs the size of
-  those hours and no late message is ever dropped, unlike a watermark.
+  quarter days (of broker time) that the batch touches, so the check costs the size
+  of those and no late message is ever dropped, unlike a watermark.
 * batch totals: each micro-batch writes its own per-(5-second window, id) partial
   sums into a folder named by the micro-batch id.  A replayed micro-batch
   overwrites its folder, and late orders simply add a partial for an old
@@ -23,7 +23,7 @@ Pipeline, one Structured Streaming query with an idempotent ``foreachBatch`` sin
 * event-time totals: orders that carry the time at which they were made are summed by
   that time, those that arrived late beside the others.
 
-A micro-batch lists and reads only the hours it touches and the snapshot before it,
+A micro-batch lists and reads only the quarter days it touches and the snapshot before it,
 so its cost does not grow with the age of the stream.
 
 Everything is restart-safe: offsets and state are in the checkpoint and every sink
@@ -89,23 +89,24 @@ def decode_orders(messages: DataFrame, timed: bool = False) -> DataFrame:
                          reason.alias("reason"))
 
 
-def _hour() -> Column:
-    return F.date_format("msg_time", "yyyyMMddHH")
+def _period() -> Column:
+    """Day and quarter of the day of the broker time: the unit in which stored orders are listed."""
+    return F.concat(F.date_format("msg_time", "yyyyMMdd"), F.floor(F.hour("msg_time") / 6).cast("string"))
 
 
 def drop_delivered(spark: SparkSession, orders: DataFrame, orders_path: str, batch_id: int) -> DataFrame:
     """Orders of this micro-batch not already written by an earlier micro-batch.
 
     A repeated delivery carries the same broker time and offset as the first, so
-    only earlier orders in the batch's hours and within its offset range can
-    collide: only the folders of those hours are listed, and the offset range is pushed
+    only earlier orders in the batch's quarter days and within its offset range can
+    collide: only their folders are listed, and the offset range is pushed
     into the Parquet row-group statistics (orders are written sorted by offset).
     """
     if batch_id == 0:
         return orders
-    stats = orders.agg(F.collect_set(_hour()).alias("hours"), F.min("msg_offset").alias("lo"),
+    stats = orders.agg(F.collect_set(_period()).alias("periods"), F.min("msg_offset").alias("lo"),
                        F.max("msg_offset").alias("hi")).first()
-    folders = [f"{orders_path}/msg_hour={h}" for h in stats["hours"]]
+    folders = [f"{orders_path}/msg_period={p}" for p in stats["periods"]]
     folders = [f for f in folders if path_exists(spark, f)]
     if not folders:
         return orders
@@ -144,18 +145,18 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _write_orders(orders: DataFrame, path: str, batch_id: int) -> None:
-    # Ranges keep an hour's orders in few files and still split a busy hour over tasks.
-    (orders.withColumn("msg_hour", _hour()).withColumn("batch_id", F.lit(batch_id))
-     .repartitionByRange("msg_hour", "msg_offset").sortWithinPartitions("msg_hour", "msg_offset")
+    # Ranges keep a period's orders in few files and still split a busy one over tasks.
+    (orders.withColumn("msg_period", _period()).withColumn("batch_id", F.lit(batch_id))
+     .repartitionByRange("msg_period", "msg_offset").sortWithinPartitions("msg_period", "msg_offset")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("msg_hour", "batch_id").parquet(path))
+     .partitionBy("msg_period", "batch_id").parquet(path))
 
 
 def read_partials(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows of every micro-batch partition written so far (empty before the first)."""
     if not list_children(spark, path, dirs_only=True):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id", "msg_hour")
+    return spark.read.parquet(path).drop("batch_id", "msg_period")
 
 
 class OrderSinks:

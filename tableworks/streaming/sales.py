@@ -1,24 +1,32 @@
-"""Sales records as a stream: keyed upserts and JSON message publishing.
+"""Sales records as a stream: keyed upserts, live metrics and JSON message publishing.
 
 The stream upsert is merge-on-read: every micro-batch writes its accepted records,
-reduced to one row per sale_id, into a change partition named by the micro-batch
-id (overwritten when a batch is replayed).  Every ``compact_every`` micro-batches
-the stream folds the latest base and the newer changes into a new base named by
-that micro-batch id.  The keyed table is the latest version per sale_id over the
-latest base and the change partitions after it, so a read never scans more than
-``compact_every`` change partitions.  Writes cost the size of a micro-batch except
-on compaction, and the total order on versions makes the result independent of
-how records fall into micro-batches.
+reduced to one row per sale_id, into a change folder named by the micro-batch id
+(overwritten when a batch is replayed), so a write costs the size of a micro-batch.
+The keyed table is the latest version per sale_id over the latest base and the
+changes after it.  ``compact_changes``, run beside the stream, writes a new base.  The
+total order on versions makes the result independent of how records fall into
+micro-batches.
+
+The live metrics keep the latest version of every sale in Spark's streaming state.  A
+newer version takes the older one out of its group and adds itself to its own, and
+each micro-batch writes only these changes of the sums.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tableworks.operators.keyed import current_sales
-from tableworks.sources.tables import list_children
+from tableworks.operators.keyed import SALES_VERSION_ORDER, current_sales
+from tableworks.sources.catalog import SALES_STRING_COLUMNS
+from tableworks.sources.tables import list_children, path_exists
+from tableworks.streaming.orders import write_batch
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -32,48 +40,39 @@ class KeyedStreamSinks:
         self.checkpoint = f"{root}/_checkpoint"
 
 
-def _overwrite_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
-def _upsert_batch(sinks: KeyedStreamSinks, compact_every: int):
+def _upsert_batch(sinks: KeyedStreamSinks):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         marked = batch.withColumn("_reject", F.col("sale_year").isNull()).persist()
         try:
-            _overwrite_partition(marked.where("_reject").drop("_reject")
-                                 .withColumn("reason", F.lit("null_sale_year")), sinks.rejects, batch_id)
+            write_batch(marked.where("_reject").drop("_reject").withColumn("reason", F.lit("null_sale_year")),
+                        sinks.rejects, batch_id)
             accepted = marked.where(~F.col("_reject")).drop("_reject")
-            _overwrite_partition(current_sales(accepted), sinks.changes, batch_id)
+            write_batch(current_sales(accepted), sinks.changes, batch_id)
         finally:
             marked.unpersist()
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_changes(spark, sinks, batch.schema, upto=batch_id)
     return handle
 
 
-def run_sales_upsert_stream(records: DataFrame, sinks: KeyedStreamSinks, available_now: bool = True,
-                            compact_every: int = 50):
-    """Start the stream that quarantines records without sale_year, writes changes
-    and compacts them every ``compact_every`` micro-batches."""
-    writer = (records.writeStream.foreachBatch(_upsert_batch(sinks, compact_every))
+def run_sales_upsert_stream(records: DataFrame, sinks: KeyedStreamSinks, available_now: bool = True):
+    """Start the stream that quarantines records without sale_year and writes the changes."""
+    writer = (records.writeStream.foreachBatch(_upsert_batch(sinks))
               .option("checkpointLocation", sinks.checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
 def _base_versions(spark: SparkSession, sinks: KeyedStreamSinks) -> list[int]:
+    """Micro-batches up to which a base was completely written."""
     return sorted(int(v.split("=", 1)[1]) for v in list_children(spark, sinks.base, dirs_only=True)
-                  if v.startswith("upto="))
+                  if v.startswith("upto=") and path_exists(spark, f"{sinks.base}/{v}/_SUCCESS"))
 
 
 def current_keyed_table(spark: SparkSession, sinks: KeyedStreamSinks, schema: StructType,
                         upto: int | None = None) -> DataFrame:
     """The keyed table as of the last committed micro-batch (or as of ``upto``):
-    the latest base plus the change partitions written after it."""
+    the latest base before it plus the changes written after that."""
     columns = schema.fieldNames()
-    bases = [b for b in _base_versions(spark, sinks) if upto is None or b <= upto]
+    bases = [b for b in _base_versions(spark, sinks) if upto is None or b < upto]
     parts = []
     after = -1
     if bases:
@@ -93,14 +92,85 @@ def current_keyed_table(spark: SparkSession, sinks: KeyedStreamSinks, schema: St
 
 
 def compact_changes(spark: SparkSession, sinks: KeyedStreamSinks, schema: StructType, upto: int) -> str:
-    """Fold the latest base and the changes up to micro-batch ``upto`` into a new
-    base ``upto=<id>``.  A replayed compaction rewrites the same base."""
+    """Fold the latest base and the changes up to micro-batch ``upto`` into a new base.
+
+    Run it beside the stream, with a micro-batch that is complete.  Doing so again
+    starts from an earlier base, so it never reads the one that it writes.
+    """
     table = current_keyed_table(spark, sinks, schema, upto=upto)
     target = f"{sinks.base}/upto={upto}"
     table.write.mode("overwrite").parquet(target)
     return target
 
 
+METRIC_KEYS = ["institution_code", "sale_year", "sale_month", "product_code", "product_level"]
+# A version of a sale, most significant column first; times are text so that they need no zone.
+VERSION = SALES_VERSION_ORDER + SALES_STRING_COLUMNS
+_VERSION_TYPES = {"ts": "string", "created_at": "string", "amount": "int", "quantity": "int", "dr": "int"}
+VERSION_SCHEMA = ", ".join(f"{c} {_VERSION_TYPES.get(c, 'string')}" for c in VERSION)
+_KEPT = ["amount", "quantity", *METRIC_KEYS]
+_SUMS = ["n_sales", "n_num", "total_num", "n_mny", "total_mny"]
+
+
+def _rank(version: tuple) -> tuple:
+    return tuple((v is not None, v) for v in version)
+
+
+def _replace_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a sale adds to the sums (sign 1) and what its former version takes back (sign -1)."""
+    old = tuple(state.get) if state.exists else None
+    best = old
+    for rows in batches:
+        for values in zip(*[rows[c].tolist() for c in VERSION]):
+            version = tuple(None if pd.isna(v) else int(v) if isinstance(v, float) else v for v in values)
+            if best is None or _rank(version) > _rank(best):
+                best = version
+    if best != old:
+        state.update(best)
+        signed = [(1, best)] + ([(-1, old)] if old else [])
+        yield pd.DataFrame([(sign, *[v[VERSION.index(c)] for c in _KEPT]) for sign, v in signed],
+                           columns=["sign", *_KEPT], dtype=object)
+
+
+def run_sales_metrics_stream(records: DataFrame, root: str, after_year: str = "2016", available_now: bool = True):
+    """Start two queries: one keeps the monthly metrics under ``root``, one quarantines records without sale_year."""
+    versions = records.where("sale_year IS NOT NULL").select(
+        "sale_id", *[F.col(c).cast(_VERSION_TYPES.get(c, "string")).alias(c) for c in VERSION])
+    changes = versions.groupBy("sale_id").applyInPandasWithState(
+        _replace_version, "sign int, amount int, quantity int, " + ", ".join(f"{c} string" for c in METRIC_KEYS),
+        VERSION_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        sign = F.col("sign").cast("bigint")
+        sums = batch.where(F.col("sale_year") > after_year).groupBy(*METRIC_KEYS).agg(
+            F.sum(sign).alias("n_sales"),
+            F.sum(F.when(F.col("quantity").isNotNull(), sign).otherwise(0)).alias("n_num"),
+            F.coalesce(F.sum(sign * F.col("quantity")), F.lit(0)).alias("total_num"),
+            F.sum(F.when(F.col("amount").isNotNull(), sign).otherwise(0)).alias("n_mny"),
+            F.coalesce(F.sum(sign * F.col("amount")), F.lit(0)).alias("total_mny"))
+        write_batch(sums, f"{root}/metrics", batch_id)
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "5 seconds"}
+    metrics = (changes.writeStream.outputMode("update").foreachBatch(add)
+               .option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start())
+    rejects = (records.where("sale_year IS NULL").withColumn("reason", F.lit("null_sale_year"))
+               .writeStream.format("parquet").option("path", f"{root}/rejects")
+               .option("checkpointLocation", f"{root}/_rejects_checkpoint").trigger(**trigger).start())
+    return metrics, rejects
+
+
+def current_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly metrics after the last micro-batch; a group that lost all its sales has no row."""
+    schema = ", ".join([f"{c} string" for c in METRIC_KEYS] + [f"{c} bigint" for c in _SUMS])
+    if not list_children(spark, f"{root}/metrics", dirs_only=True):
+        changes = spark.createDataFrame([], schema)
+    else:
+        changes = spark.read.schema(schema).parquet(f"{root}/metrics")
+    sums = changes.groupBy(*METRIC_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS]).where("n_sales > 0")
+    return sums.select(*METRIC_KEYS, F.when(F.col("n_num") > 0, F.col("total_num")).alias("total_num"),
+                       F.when(F.col("n_mny") > 0, F.col("total_mny")).alias("total_mny"))
+
+
 def sales_messages(df: DataFrame, key_col: str = "sale_id") -> DataFrame:
     """(msg_key, msg_value): the key and a JSON object of every non-NULL column.
 

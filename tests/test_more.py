@@ -13,7 +13,7 @@ import pytest
 
 from tableworks.plans import mining, streams, text
 from tableworks.plans.sales import CURRENT_SALES_SQL
-from tests.helpers import assert_same_rows, duck_rows
+from tests.helpers import assert_same_rows, duck_rows, rows_of
 from tests.independent_dates import parse
 from tests.test_people_mining_ml import apriori
 from tests.test_text import py_clean, py_segment
@@ -168,22 +168,29 @@ def test_matrix_rearrangements(spark):
     assert sorted(r.v for r in mx.pick(cells, j=0).collect()) == [1.0, 2.0]
 
 
-def test_stream_upsert_independent_of_batching(spark, sf01, scratch):
-    """Three files, one per micro-batch, with a stop between runs, give the same
-    keyed table as one run over the whole table."""
-    from tableworks.streaming.sales import KeyedStreamSinks, current_keyed_table, run_sales_upsert_stream
+def test_stream_results_do_not_depend_on_batching(spark, sf01, scratch):
+    """Files that arrive one by one, with a stop between runs, give the same keyed table and metrics
+    as one run over the whole table, also when the changes are folded and a fold breaks off."""
+    from tableworks.streaming import sales as sales_stream
     from tableworks.streaming.source import read_file_stream
 
     src = spark.read.parquet(os.path.join(sf01, "erp_saleinfo.parquet"))
-    folder = os.path.join(scratch, "records")
-    sinks = KeyedStreamSinks(os.path.join(scratch, "keyed"))
-    for part in src.randomSplit([1.0, 1.0, 1.0, 1.0, 1.0], seed=3):
+    folder, root = os.path.join(scratch, "records"), os.path.join(scratch, "metrics")
+    sinks = sales_stream.KeyedStreamSinks(os.path.join(scratch, "keyed"))
+    for n, part in enumerate(src.randomSplit([1.0] * 4, seed=3)):
         part.coalesce(1).write.mode("append").parquet(folder)
-        run_sales_upsert_stream(read_file_stream(spark, folder, src.schema), sinks,
-                                compact_every=2).awaitTermination()
-    assert os.listdir(os.path.join(scratch, "keyed", "base")), "no compaction happened"
+        sales_stream.run_sales_upsert_stream(read_file_stream(spark, folder, src.schema), sinks).awaitTermination()
+        for query in sales_stream.run_sales_metrics_stream(read_file_stream(spark, folder, src.schema), root):
+            query.awaitTermination()
+        if n in (1, 2):
+            sales_stream.compact_changes(spark, sinks, src.schema, upto=n)
+            sales_stream.compact_changes(spark, sinks, src.schema, upto=n)
+    os.makedirs(os.path.join(sinks.base, "upto=3"))
     once = streams.sales_stream_upsert_job(spark, sf01, root=os.path.join(scratch, "once"))
-    assert_same_rows(current_keyed_table(spark, sinks, src.schema), Counter(tuple(r) for r in once.collect()))
+    assert_same_rows(sales_stream.current_keyed_table(spark, sinks, src.schema), rows_of(once))
+    assert_same_rows(sales_stream.current_metrics(spark, root),
+                     duck_rows(sf01, streams.STREAM_METRICS_SQL, ["erp_saleinfo"]))
+    assert spark.read.parquet(f"{root}/rejects").count() == src.where("sale_year IS NULL").count()
 
 
 def test_sales_late_rows(spark, sf01):
