@@ -135,14 +135,19 @@ def _local_r(width: int):
     return reduce_partition
 
 
+# Tasks whose factors the driver combines.
+LAST_REDUCERS = 8
+
+
 def tall_r(rows: DataFrame, row_col: str, width: int) -> np.ndarray:
     """The R factor of the tall matrix whose rows are ``row_col`` (each of ``width``).
 
-    Each task reduces its rows to at most ``width`` rows; only those reach the
-    driver, so the driver handles width x width x tasks numbers, not the matrix.
+    Each task reduces its rows to at most ``width`` rows and a few tasks reduce those
+    again, so what reaches the driver does not grow with the table.
     """
-    partial = rows.select(F.col(row_col).alias("row")).mapInPandas(
-        _local_r(width), "row array<double>, n int")
+    reduced = "row array<double>, n int"
+    partial = (rows.select(F.col(row_col).alias("row")).mapInPandas(_local_r(width), reduced)
+               .repartition(LAST_REDUCERS).mapInPandas(_local_r(width), reduced))
     stacked = np.array([r["row"] for r in partial.collect()], dtype=float)
     if stacked.size == 0:
         return np.zeros((width, width))

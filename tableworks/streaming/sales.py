@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -104,45 +104,47 @@ def compact_changes(spark: SparkSession, sinks: KeyedStreamSinks, schema: Struct
 
 
 METRIC_KEYS = ["institution_code", "sale_year", "sale_month", "product_code", "product_level"]
-# A version of a sale, most significant column first; times are text so that they need no zone.
-VERSION = SALES_VERSION_ORDER + SALES_STRING_COLUMNS
-_VERSION_TYPES = {"ts": "string", "created_at": "string", "amount": "int", "quantity": "int", "dr": "int"}
-VERSION_SCHEMA = ", ".join(f"{c} {_VERSION_TYPES.get(c, 'string')}" for c in VERSION)
-_KEPT = ["amount", "quantity", *METRIC_KEYS]
+MEASURED = "quantity int, amount int, " + ", ".join(f"{c} string" for c in METRIC_KEYS)
 _SUMS = ["n_sales", "n_num", "total_num", "n_mny", "total_mny"]
 
 
-def _rank(version: tuple) -> tuple:
-    return tuple((v is not None, v) for v in version)
+def _version_text(records: DataFrame) -> Column:
+    """A version of a sale as text that sorts like the version, followed by what the metrics need as JSON.
 
-
-def _replace_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a sale adds to the sums (sign 1) and what its former version takes back (sign -1)."""
-    old = tuple(state.get) if state.exists else None
-    best = old
+    One text instead of sixteen columns keeps the state small and its updates fast.
+    """
+    types = dict(records.dtypes)
+    fields = []
+    for c in SALES_VERSION_ORDER + SALES_STRING_COLUMNS:
+        text = F.col(c).cast("string")
+        if types[c] == "int":
+            text = F.lpad((F.col(c).cast("bigint") + (1 << 31)).cast("string"), 10, "0")
+        fields.append(F.coalesce(F.concat(F.lit("1"), text), F.lit("0")))
+    return F.concat_ws("\0", *fields, F.to_json(F.struct("quantity", "amount", *METRIC_KEYS)))
+
+
+def _newest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The newest version of a sale and the one it replaces; nothing if the kept version stays."""
+    old = state.get[0] if state.exists else None
+    best = old or ""
     for rows in batches:
-        for values in zip(*[rows[c].tolist() for c in VERSION]):
-            version = tuple(None if pd.isna(v) else int(v) if isinstance(v, float) else v for v in values)
-            if best is None or _rank(version) > _rank(best):
-                best = version
+        best = max(best, rows["version"].max())
     if best != old:
-        state.update(best)
-        signed = [(1, best)] + ([(-1, old)] if old else [])
-        yield pd.DataFrame([(sign, *[v[VERSION.index(c)] for c in _KEPT]) for sign, v in signed],
-                           columns=["sign", *_KEPT], dtype=object)
+        state.update((best,))
+        yield pd.DataFrame({"added": [best], "removed": [old]})
 
 
 def run_sales_metrics_stream(records: DataFrame, root: str, after_year: str = "2016", available_now: bool = True):
     """Start two queries: one keeps the monthly metrics under ``root``, one quarantines records without sale_year."""
-    versions = records.where("sale_year IS NOT NULL").select(
-        "sale_id", *[F.col(c).cast(_VERSION_TYPES.get(c, "string")).alias(c) for c in VERSION])
+    versions = records.where("sale_year IS NOT NULL").select("sale_id", _version_text(records).alias("version"))
     changes = versions.groupBy("sale_id").applyInPandasWithState(
-        _replace_version, "sign int, amount int, quantity int, " + ", ".join(f"{c} string" for c in METRIC_KEYS),
-        VERSION_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        _newest_version, "added string, removed string", "version string", "update", GroupStateTimeout.NoTimeout)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        sign = F.col("sign").cast("bigint")
-        sums = batch.where(F.col("sale_year") > after_year).groupBy(*METRIC_KEYS).agg(
+        signed = batch.selectExpr("stack(2, 1L, added, -1L, removed) AS (sign, version)").where("version IS NOT NULL")
+        sales = signed.select("sign", F.from_json(F.substring_index("version", "\0", -1), MEASURED).alias("s"))
+        sign = F.col("sign")
+        sums = sales.select("sign", "s.*").where(F.col("sale_year") > after_year).groupBy(*METRIC_KEYS).agg(
             F.sum(sign).alias("n_sales"),
             F.sum(F.when(F.col("quantity").isNotNull(), sign).otherwise(0)).alias("n_num"),
             F.coalesce(F.sum(sign * F.col("quantity")), F.lit(0)).alias("total_num"),
