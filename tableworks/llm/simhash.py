@@ -123,13 +123,8 @@ def _signed(bits: tuple[int, ...] | list[int]) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
-    """Pairs ``a < b`` of ids whose distinct fingerprints differ in at most ``distance`` bits.
-
-    ``prints`` holds one row per distinct ``fingerprint`` with its ``id``.
-    """
-    n, both = _bit_counts(prints)
-    plan = allocate(max(n, 1), both, distance)
+def _near_pairs(prints: DataFrame, plan: list[tuple[list[int], int]], distance: int) -> DataFrame:
+    """Pairs ``a < b`` of ids whose fingerprints differ in at most ``distance`` bits, some of them repeated."""
     groups = ", ".join(f"struct({g} AS part, {_literal(_signed(bits))} AS mask)" for g, (bits, _) in enumerate(plan))
     probes = ", ".join(f"struct({g} AS part, {_literal(_signed(bits))} AS mask, {_literal(_signed(flip))} AS flip)"
                        for g, (bits, most) in enumerate(plan)
@@ -141,7 +136,25 @@ def fingerprint_links(prints: DataFrame, distance: int) -> DataFrame:
              .select(F.col("g.part").alias("part"), F.expr("(fingerprint & g.mask) ^ g.flip").alias("bits"),
                      F.col("id").alias("a"), F.col("fingerprint").alias("fa")))
     near = F.expr(f"a < b AND bit_count(fa ^ fb) <= {distance}")
-    return asked.join(index, ["part", "bits"]).where(near).select("a", "b").distinct()
+    return asked.join(index, ["part", "bits"]).where(near).select("a", "b")
+
+
+def fingerprint_components(prints: DataFrame, distance: int) -> DataFrame:
+    """``fingerprint`` and ``component_id``, the smallest id reachable over steps of at most ``distance`` bits.
+
+    ``prints`` holds one row per distinct ``fingerprint`` with its ``id``.  A large group of
+    near copies has far more pairs than members, so pairs are never stored: a first search
+    keeps the smallest neighbour of each fingerprint, and a second one keeps only the links
+    between the groups which that leaves.
+    """
+    n, both = _bit_counts(prints)
+    plan = allocate(max(n, 1), both, distance)
+    first = connected_components(_near_pairs(prints, plan, distance).groupBy("b").agg(F.min("a").alias("a")))
+    grouped = checkpointed(prints.join(first, F.col("id") == F.col("node"), "left")
+                           .select("fingerprint", F.coalesce("component", "id").alias("id")))
+    second = connected_components(_near_pairs(grouped, plan, distance).distinct())
+    return (grouped.join(second, F.col("id") == F.col("node"), "left")
+            .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
 
 
 def _literal(value: int) -> str:
@@ -160,10 +173,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     """
     prints = checkpointed(fingerprints(docs, shingle_words))
     nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")).where("id IS NOT NULL"))
-    components = connected_components(fingerprint_links(nodes, distance))
-    labelled = (nodes.join(components, nodes["id"] == components["node"], "left")
-                .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
-    return (prints.join(labelled, "fingerprint", "left")
+    return (prints.join(fingerprint_components(nodes, distance), "fingerprint", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

@@ -75,6 +75,27 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in rows} == {i: (f"{prints[i]:016x}", group[i]) for i in prints}
 
 
+def test_fingerprint_chains_join_over_several_groups(spark):
+    rng = random.Random(6)
+    prints = {}
+    for _ in range(8):
+        value = rng.getrandbits(64)
+        for _ in range(25):
+            prints.setdefault(value, len(prints))
+            for bit in rng.sample(range(64), 3):
+                value ^= 1 << bit
+    order = rng.sample(range(len(prints)), len(prints))
+    ids = {value: order[k] for value, k in prints.items()}
+    group = dict(ids)
+    for _ in range(25):
+        group = {v: min(group[w] for w in ids if (v ^ w).bit_count() <= 4) for v in ids}
+    signed = lambda v: v - (1 << 64) if v >> 63 else v
+    rows = spark.createDataFrame([(signed(v), i) for v, i in ids.items()], "fingerprint long, id long")
+    got = {r.fingerprint: r.component_id for r in simhash.fingerprint_components(rows, 4).collect()}
+    assert got == {signed(v): g for v, g in group.items()}
+    assert len(set(group.values())) == 8
+
+
 def test_bit_thresholds_cover_the_distance():
     for distance in range(6):
         plan = simhash.allocate(1000, np.full((64, 64), 250.0) + np.eye(64) * 250, distance)
