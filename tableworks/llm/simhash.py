@@ -139,21 +139,44 @@ def _near_pairs(prints: DataFrame, plan: list[tuple[list[int], int]], distance:
     return asked.join(index, ["part", "bits"]).where(near).select("a", "b")
 
 
+def _spanning_links(pairs: DataFrame) -> DataFrame:
+    """Enough of the pairs to connect the same ids: a task drops pairs whose ends it has connected already.
+
+    A large group of near copies has far more pairs than members; this leaves, per task,
+    fewer links than members, so neither a shuffle nor a checkpoint holds all pairs.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        above: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while node in above:
+                up = above[node]
+                if up in above:
+                    above[node] = above[up]
+                node = up
+            return node
+
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                low, high = sorted((root(a), root(b)))
+                keep.append(low < high)
+                if low < high:
+                    above[high] = low
+            yield batch.filter(pa.array(keep, pa.bool_()))
+
+    return pairs.mapInArrow(run, "a long, b long")
+
+
 def fingerprint_components(prints: DataFrame, distance: int) -> DataFrame:
     """``fingerprint`` and ``component_id``, the smallest id reachable over steps of at most ``distance`` bits.
 
-    ``prints`` holds one row per distinct ``fingerprint`` with its ``id``.  A large group of
-    near copies has far more pairs than members, so pairs are never stored: a first search
-    keeps the smallest neighbour of each fingerprint, and a second one keeps only the links
-    between the groups which that leaves.
+    ``prints`` holds one row per distinct ``fingerprint`` with its ``id``.
     """
     n, both = _bit_counts(prints)
-    plan = allocate(max(n, 1), both, distance)
-    first = connected_components(_near_pairs(prints, plan, distance).groupBy("b").agg(F.min("a").alias("a")))
-    grouped = checkpointed(prints.join(first, F.col("id") == F.col("node"), "left")
-                           .select("fingerprint", F.coalesce("component", "id").alias("id")))
-    second = connected_components(_near_pairs(grouped, plan, distance).distinct())
-    return (grouped.join(second, F.col("id") == F.col("node"), "left")
+    pairs = _near_pairs(prints, allocate(max(n, 1), both, distance), distance)
+    components = connected_components(_spanning_links(pairs))
+    return (prints.join(components, F.col("id") == F.col("node"), "left")
             .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
 
 
