@@ -41,7 +41,7 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
     inside: list[bool] = []
     parts: list[str] = []
     linked = links = article = 0
-    skipping, depth = "", 0
+    skipping, depth, articles = "", 0, 0
 
     def end_line(gap: int = 0) -> None:
         nonlocal linked
@@ -68,6 +68,12 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
         if not name:
             continue
         closes = bool(token["close"])
+        # A block ends an open paragraph, and the end of an article ends what is open in it.
+        if skipping == "p" and not closes and name not in _INLINE | _VOID:
+            skipping = ""
+        elif skipping and name != skipping and name in ("article", "main"):
+            articles += -1 if closes else 1
+            skipping = skipping if articles >= 0 else ""
         if skipping:
             if name == skipping and not token["attributes"].endswith("/"):
                 depth += -1 if closes else 1
@@ -82,7 +88,7 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
             # An element that never ends hides nothing.
             if re.compile(f"</{re.escape(name)}\\s*>", re.I).search(html, at):
                 end_line(WINDOW)
-                skipping, depth = name, 1
+                skipping, depth, articles = name, 1, 0
         elif name in ("article", "main"):
             end_line(WINDOW)
             article = max(article + (-1 if closes else 1), 0)

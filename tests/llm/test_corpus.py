@@ -217,6 +217,9 @@ def test_shards_are_even_and_stable(spark):
     (None, ""), ("", ""), ("<nav>Menu</nav>", ""),
     ("<nav>Menu</nav><article><h1>T &amp; U</h1><p>One<br>two\n three<p>B.</article><footer>f</footer>", "T & U\n\nOne two three\n\nB."),
     ("<article><p>Text<aside>side</aside><p>More<div class='comments'><p>me too</div></article>", "Text\n\nMore"),
+    ("<article><p class=ad>Buy<p>One</p><p>Two</p></article>", "One\n\nTwo"),
+    ("<main><article><p>One</p><div class=ad>Buy</article><article><p>Two</p></article></main><div>x</div>", "One\n\nTwo"),
+    ("<article><p>One</p><section class=comments><article>me too</article><p>more</p></section><p>Two</p></article>", "One\n\nTwo"),
     ("<div class=menu>a</div><div><p>" + "long text " * 20 + "</p><p>end</p></div><form>f</form>", ("long text " * 20).strip() + "\n\nend"),
 ])
 def test_main_text(page, text):
