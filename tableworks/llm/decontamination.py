@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 Q = 8
 TABLE_BITS = 22
 CHUNK_BYTES = 1 << 21
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
+QUOTE_BYTES = 150
+QUOTE_SHARE = 0.85
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SIGNS = bytes(32 if c < 128 and not chr(c).isalnum() else c for c in range(256))
 
@@ -42,6 +44,7 @@ class PassageIndex:
 
     item_ids: np.ndarray
     passages: list[bytes]
+    quotes: np.ndarray
     edits: np.ndarray
     least: np.ndarray
     grams: np.ndarray
@@ -51,15 +54,25 @@ class PassageIndex:
     table: np.ndarray
 
 
+def _quoted_parts(data: bytes) -> Iterator[bytes]:
+    """Overlapping parts of an item, so that every quote of ``QUOTE_BYTES`` or ``QUOTE_SHARE`` of it holds a whole one."""
+    quote = min(QUOTE_BYTES, int(len(data) * QUOTE_SHARE))
+    size = min(QUOTE_BYTES * 2 // 3, int(len(data) * (2 * QUOTE_SHARE - 1)))
+    last = len(data) - size
+    for start in [*range(0, last, quote - size), last]:
+        yield data[start:start + size]
+
+
 def index_passages(items: list[tuple[int, str | None]], edit_share: float = 0.1,
                    passage_bytes: int = 400, least_bytes: int = 48) -> PassageIndex:
     """Cut each item into passages of up to ``passage_bytes`` at word ends and index their q-grams.
 
+    Shorter, overlapping parts of each item are passages too and find quotes from it.
     A passage allows ``edit_share`` of its length in edits.  By the q-gram lemma a region
     within that budget shares at least ``length + 1 - Q * (edits + 1)`` q-grams with it.
     Items shorter than ``least_bytes`` say too little to prove a leak and are left out.
     """
-    ids, passages = [], []
+    ids, passages, quotes = [], [], []
     for item, text in items:
         data = plain(text)
         pieces = -(-len(data) // passage_bytes)
@@ -70,7 +83,13 @@ def index_passages(items: list[tuple[int, str | None]], edit_share: float = 0.1,
             if end - start >= least_bytes:
                 ids.append(item)
                 passages.append(data[start:end].strip())
+                quotes.append(False)
             start = end
+        if len(data) >= least_bytes:
+            parts = list(_quoted_parts(data))
+            ids += [item] * len(parts)
+            passages += parts
+            quotes += [True] * len(parts)
     sizes = np.array([len(p) for p in passages], np.int64)
     edits = (sizes * edit_share).astype(np.int64)
     edits = np.minimum(edits, (sizes + 1) // Q - 2)
@@ -80,8 +99,8 @@ def index_passages(items: list[tuple[int, str | None]], edit_share: float = 0.1,
     distinct, first = np.unique(every[order], return_index=True)
     table = np.zeros(1 << TABLE_BITS, bool)
     table[_slots(every)] = True
-    return PassageIndex(np.array(ids, np.int64), passages, edits, sizes + 1 - Q * (edits + 1),
-                        distinct, np.append(first, len(every)),
+    return PassageIndex(np.array(ids, np.int64), passages, np.array(quotes, bool), edits,
+                        sizes + 1 - Q * (edits + 1), distinct, np.append(first, len(every)),
                         np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order],
                         np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else np.empty(0, int), table)
 
@@ -150,7 +169,7 @@ def _search(data: bytes, index: PassageIndex) -> Iterator[tuple[int, int, int]]:
 
 def _leaks_of(texts: list[str | None], index: PassageIndex) -> list[list[dict]]:
     """The benchmark items in each text, the whole list searched as a few long pieces."""
-    found: list[dict[int, int]] = [{} for _ in texts]
+    found: list[dict[int, tuple[bool, int]]] = [{} for _ in texts]
     gap = b"\0" * Q
     rows: list[int] = []
     starts: list[int] = []
@@ -161,7 +180,9 @@ def _leaks_of(texts: list[str | None], index: PassageIndex) -> list[list[dict]]:
         for number, at, edits in _search(b"".join(parts), index):
             leaks = found[rows[int(np.searchsorted(starts, at, side="right")) - 1]]
             item = int(index.item_ids[number])
-            leaks[item] = min(edits, leaks.get(item, edits))
+            # The edits of a part count only where no longer passage of the item is found.
+            match = bool(index.quotes[number]), edits
+            leaks[item] = min(match, leaks.get(item, match))
 
     step = CHUNK_BYTES // 2
     for row, text in enumerate(texts):
@@ -177,12 +198,13 @@ def _leaks_of(texts: list[str | None], index: PassageIndex) -> list[list[dict]]:
             parts += [piece, gap]
             size += len(piece) + Q
     search()
-    return [[{"item_id": i, "edits": e} for i, e in sorted(leaks.items())] for leaks in found]
+    return [[{"item_id": i, "edits": e} for i, (_, e) in sorted(leaks.items())] for leaks in found]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
     """Every row of ``docs`` with ``leaks``: the ``item_id`` and ``edits`` of each benchmark item in its text.
 
+    A quote of ``QUOTE_BYTES`` from an item, or of ``QUOTE_SHARE`` of a short one, is enough.
     ``benchmark`` holds ``item_id`` and ``text``.  Its size is measured first; a benchmark
     of more than ``BLOCK_BYTES`` is searched in blocks of about that size, so that what
     tasks hold stays bounded.  Null texts and an empty benchmark have no leaks; items
@@ -208,7 +230,7 @@ def _leak_finder(shared):
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of a document and a benchmark item whose text it holds, with up to a tenth of it edited."""
+    """Every pair of a document and a benchmark item that it holds or quotes, with up to a tenth of the text edited."""
     found = find_leaks(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"),
                        spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")

@@ -171,6 +171,16 @@ def test_leaks_within_the_edit_budget(spark):
     assert not any(r.leaks for r in decontamination.find_leaks(table(spark, docs), benchmark.limit(0)).collect())
 
 
+def test_quotes_from_items_are_leaks():
+    rng = random.Random(8)
+    for size, quote in ((81, 69), (170, 145), (394, 150), (700, 150), (1500, 150)):
+        item = prose(rng, size)[:size].strip().ljust(size, "q")
+        index = decontamination.index_passages([(7, item)])
+        docs = [f"{prose(rng, 40)} {item[at:at + quote]} {prose(rng, 40)}" for at in range(size - quote + 1)]
+        assert all([k["item_id"] for k in leaks] == [7] for leaks in decontamination._leaks_of(docs, index))
+        assert not any(decontamination._leaks_of([item[:size // 2][:70], prose(rng, 300)], index))
+
+
 def test_secrets_are_found_and_masked(spark):
     rng = random.Random(3)
     # Made-up credentials and look-alikes.
