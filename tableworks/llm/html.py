@@ -23,18 +23,31 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
                     "strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
-_NAMED = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*(?:"[^"]*|'[^']*|)(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsored|banner|promo"""
-    r"""|nav|navigation|navbar|menu|breadcrumbs?|header|footer|contentinfo|sidebar|complementary|aside|comments?|disqus|replies"""
-    r"""|notice|cookies?|consent|alert|popup|modal|newsletter|subscribe|signup|login|share|social|related|form|search)(?![a-z])""", re.I)
+_ARTICLE = re.compile(r"<article\b", re.I)
+_APART = frozenset("nav footer aside menu dialog".split())
+_REMARKS = "comments?|disqus|replies|related|aside|complementary|nav|navigation|navbar|menu|breadcrumbs?|footer|contentinfo"
+_NAMES = (_REMARKS + "|ads?|adverts?|advertisements?|advertising|sponsored|banner|promo|header|sidebar|notice|cookies?|consent"
+          "|alert|popup|modal|newsletter|subscribe|signup|login|share|social|form|search")
+_ATTRIBUTE = re.compile(r"""(?<![^\s"'])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMED = re.compile(rf"(?<!\S)(?:{_NAMES})(?:[-_]+(?:{_NAMES}))*(?!\S)", re.I)
+_NAMED_APART = re.compile(rf"(?<!\S)(?:{_REMARKS})(?!\S)", re.I)
+_ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 section".split())
 
 
-def page_lines(html: str) -> tuple[list[str], list[int], bool]:
+def _names(element: str, attributes: str) -> str:
+    """The classes, role and id of an element; the id of a heading or section is only an anchor."""
+    return " ".join(a or b or c for key, a, b, c in _ATTRIBUTE.findall(attributes)
+                    if key.lower() != "id" or element not in _ANCHORED)
+
+
+def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int], bool]:
     """The text lines of a page, the length of each that is not link text, and whether an article is marked.
 
     A block element is a line.  Boilerplate elements and the borders of an article
     leave ``WINDOW`` empty lines, so that the text on either side is apart.  If the page
-    marks an article or main part, lines outside it are empty.
+    marks an article or main part, lines outside it are empty.  A boilerplate element
+    that wraps the main part is no boilerplate; with ``wrapped``, neither is one that
+    wraps an article, unless it holds comments, links or the like.
     """
     lines: list[str] = []
     sizes: list[int] = []
@@ -42,6 +55,7 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
     parts: list[str] = []
     linked = links = article = 0
     skipping, depth, articles = "", 0, 0
+    posts, apart = 0, False
 
     def end_line(gap: int = 0) -> None:
         nonlocal linked
@@ -71,6 +85,9 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
         # A block ends an open paragraph, and the end of an article ends what is open in it.
         if skipping == "p" and not closes and name not in _INLINE | _VOID:
             skipping = ""
+        elif (skipping and not closes and not articles and name != skipping
+              and (name == "main" and not article or name == "article" and wrapped and not posts and not apart)):
+            skipping = ""
         elif skipping and name != skipping and name in ("article", "main"):
             articles += -1 if closes else 1
             skipping = skipping if articles >= 0 else ""
@@ -83,15 +100,17 @@ def page_lines(html: str) -> tuple[list[str], list[int], bool]:
         elif name == "br":
             parts.append(" ")
         elif (not closes and name not in _VOID and name not in ("html", "body", "article", "main")
-              and (name in _BOILERPLATE or _NAMED.search(token["attributes"]))
-              or name == "article" and not closes and _NAMED.search(token["attributes"])):
+              and (name in _BOILERPLATE or _NAMED.search(_names(name, token["attributes"])))
+              or name == "article" and not closes and _NAMED.search(_names(name, token["attributes"]))):
             # An element that never ends hides nothing.
             if re.compile(f"</{re.escape(name)}\\s*>", re.I).search(html, at):
                 end_line(WINDOW)
                 skipping, depth, articles = name, 1, 0
+                apart = name in _APART or bool(_NAMED_APART.search(_names(name, token["attributes"])))
         elif name in ("article", "main"):
             end_line(WINDOW)
             article = max(article + (-1 if closes else 1), 0)
+            posts = max(posts + (-1 if closes else 1), 0) if name == "article" else posts
         elif name not in _INLINE:
             end_line()
     add(html[at:])
@@ -114,6 +133,15 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     lines, sizes, marked = page_lines(html)
+    text = _dense_text(lines, sizes, marked)
+    if _ARTICLE.search(html) and len(text) < len(html) // 2:
+        # An article that boilerplate elements wrap is the page's own if it holds most of the text.
+        inner = _dense_text(*page_lines(html, True))
+        text = inner if len(inner) > len(text) * (2 if marked else 1) else text
+    return text
+
+
+def _dense_text(lines: list[str], sizes: list[int], marked: bool) -> str:
     if not lines:
         return ""
     text = np.array(sizes)

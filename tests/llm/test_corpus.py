@@ -231,6 +231,10 @@ def test_shards_are_even_and_stable(spark):
     ("<main><article><p>One</p><div class=ad>Buy</article><article><p>Two</p></article></main><div>x</div>", "One\n\nTwo"),
     ("<article><p>One</p><section class=comments><article>me too</article><p>more</p></section><p>Two</p></article>", "One\n\nTwo"),
     ("<div class=menu>a</div><div><p>" + "long text " * 20 + "</p><p>end</p></div><form>f</form>", ("long text " * 20).strip() + "\n\nend"),
+    ("<div class='has-sidebar'><article><p>One</p></article></div>", "One"),
+    ("<div class=search><article><p>One</p></article></div><div class=related><article>More</article></div>", "One"),
+    ("<form id=form><main><p>One</p></main></form>", "One"),
+    ("<article><h2 id='related-work'>Related</h2><h2 id=search>Search</h2><p>One</p></article>", "Related\n\nSearch\n\nOne"),
 ])
 def test_main_text(page, text):
     assert html.main_text(page) == text
