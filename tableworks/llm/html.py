@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -48,10 +49,16 @@ def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int],
     marks an article or main part, lines outside it are empty.  A boilerplate element
     that wraps the main part is no boilerplate; with ``wrapped``, neither is one that
     wraps an article, unless it holds comments, links or the like.
+
+    Without a marked part, a boilerplate element inside the element that holds most of
+    the text leaves no empty lines.
     """
     lines: list[str] = []
     sizes: list[int] = []
     inside: list[bool] = []
+    places: list[int] = []
+    above, opened = [0], [("", 0)]
+    still: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = article = 0
     skipping, depth, articles = "", 0, 0
@@ -65,6 +72,7 @@ def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int],
             lines.extend([line] + [""] * gap)
             sizes.extend([max(len(line) - linked, 0)] + [0] * gap)
             inside.extend([article > 0] * (1 + gap))
+            places.extend([opened[-1][1]] * (1 + gap))
         linked = 0
 
     def add(text: str) -> None:
@@ -113,15 +121,50 @@ def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int],
             posts = max(posts + (-1 if closes else 1), 0) if name == "article" else posts
         elif name not in _INLINE:
             end_line()
+            if opened[-1][0] == "p":
+                opened.pop()
+                still["p"] -= 1
+            if closes and still[name]:
+                last = ""
+                while last != name:
+                    last = opened.pop()[0]
+                    still[last] -= 1
+            elif not closes and name not in _VOID:
+                above.append(opened[-1][1])
+                opened.append((name, len(above) - 1))
+                still[name] += 1
     add(html[at:])
     end_line()
     marked = any(i and s for i, s in zip(inside, lines))
     if marked:
         lines = [s if i else "" for i, s in zip(inside, lines)]
         sizes = [len(s) for s in lines]
+    else:
+        within = _main_element(above, places, sizes)
+        kept = [k for k, s in enumerate(lines) if s or not within[places[k]]]
+        lines, sizes = [lines[k] for k in kept], [sizes[k] for k in kept]
     return lines, sizes, marked
 
 
+def _main_element(above: list[int], places: list[int], sizes: list[int]) -> list[bool]:
+    """Which elements lie in the innermost one that holds over half of the text, in more than one line.
+
+    ``above`` has the parent of each element, ``places`` the element of each line.
+    """
+    held, count = [0] * len(above), [0] * len(above)
+    for place, size in zip(places, sizes):
+        held[place] += size
+        count[place] += size > 0
+    for k in range(len(above) - 1, 0, -1):
+        held[above[k]] += held[k]
+        count[above[k]] += count[k]
+    main = max(k for k in range(len(above)) if not k or 2 * held[k] > held[0] and count[k] > 1)
+    within = [False] * len(above)
+    for k in range(main, len(above)):
+        within[k] = k == main or within[above[k]]
+    return within
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by an empty line.
 

@@ -235,6 +235,9 @@ def test_shards_are_even_and_stable(spark):
     ("<div class=search><article><p>One</p></article></div><div class=related><article>More</article></div>", "One"),
     ("<form id=form><main><p>One</p></main></form>", "One"),
     ("<article><h2 id='related-work'>Related</h2><h2 id=search>Search</h2><p>One</p></article>", "Related\n\nSearch\n\nOne"),
+    ("<div><p>" + "long text " * 20 + "</p><div class=ad>Buy</div><p>end</p></div><form>f</form>", ("long text " * 20).strip() + "\n\nend"),
+    ("<p>Tag line</p><nav>Menu</nav><div><h1>Head</h1><div class=share>Post</div><p>" + "long text " * 20 + "<p>end</div>",
+     "Head\n\n" + ("long text " * 20).strip() + "\n\nend"),
 ])
 def test_main_text(page, text):
     assert html.main_text(page) == text
