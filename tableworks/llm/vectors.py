@@ -89,7 +89,7 @@ def _join_interval_pair(rows: pd.DataFrame, axes: np.ndarray, least: float) -> p
             return pd.DataFrame({"id": [], "n": [], "near": []}).astype("int64")
         cells = np.stack(part["cell"].to_numpy())
         part = part.iloc[np.lexsort((part["id"], *cells.T[::-1]))]
-        unit = np.stack(part["unit"].to_numpy()).astype(np.float64)
+        unit = np.stack(part["unit"].to_numpy())
         unit /= np.linalg.norm(unit, axis=1)[:, None]
         sides.append({"id": part["id"].to_numpy(), "copies": part["copies"].to_numpy(), "unit": unit,
                       "short": unit.astype(np.float32), "place": unit @ axes.T})
@@ -152,13 +152,12 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, axes: int = 6
                 cells = np.floor(spots / side).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(cells), pa.list_(pa.int64())), pa.array(list(spots), pa.list_(pa.float64())),
-                     pa.array(list(_matrix(batch.column(0)).astype(np.float32)), pa.list_(pa.float32())),
-                     *batch.columns[1:]], ["cell", "spot", "unit", "id", "copies"])
+                     batch.column(0), *batch.columns[1:]], ["cell", "spot", "unit", "id", "copies"])
 
     intervals = -(-total // interval_rows)
     ordered = checkpointed(
         units.select("unit", "id", "copies")
-        .mapInArrow(place, "cell array<long>, spot array<double>, unit array<float>, id long, copies long")
+        .mapInArrow(place, "cell array<long>, spot array<double>, unit array<double>, id long, copies long")
         .repartitionByRange(intervals, "cell", "id").withColumn("i", F.spark_partition_id()))
     # Which pairs of intervals can hold links: compare their boxes on the principal directions.
     spots = [F.col("spot")[k] for k in range(len(directions))]

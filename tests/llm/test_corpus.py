@@ -122,6 +122,19 @@ def test_vectors_match_brute_force(spark):
     assert vectors.near_duplicate_vectors(data.limit(0)).count() == 0
 
 
+def test_vectors_are_compared_in_double_precision(spark):
+    rng = np.random.default_rng(3)
+    rows, expected = [], {}
+    for k in range(40):
+        # Pairs a little above and below the threshold, each in a plane of its own.
+        a, b = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+        cosine = 0.9 + (1e-10 if k % 2 else -1e-10)
+        rows += [(2 * k, a.tolist()), (2 * k + 1, (cosine * a + (1 - cosine ** 2) ** 0.5 * b).tolist())]
+        expected |= {2 * k: k % 2, 2 * k + 1: k % 2}
+    got = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: r.n_links for r in got} == expected
+
+
 def test_packing_round_trip(spark, texts):
     from tokenizers import Tokenizer
 
