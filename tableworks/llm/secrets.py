@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tableworks.session import checkpointed
 
-# A long run of key characters that holds a digit, or a quoted value that is assigned to a name.
-CANDIDATE = (r"""(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"""
+# A bare value that is assigned to a credential name, a long run of key characters that
+# holds a digit, or a quoted value that is assigned to a name.
+CANDIDATE = (r"""(?<=[:=]\s{0,2})(?<=(?i:token|secret|passwd|password|pwd|key|credential|auth|bearer)\W{1,5})"""
+             r"""[^\s"'`]{7,199}[^\s"'`,;.)\]}]"""
+             r"""|(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"""
              r"""|(?<=[:=]\s{0,2}["'])[^\s"']{8,200}(?=["'])""")
 CREDENTIAL_NAMES = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)\W*$"
 OTHER_NAMES = r"(?i)(commit|sha\d*|md5|hash|digest|checksum|uuid|card|phone|order|isbn|version)\W*$"
@@ -65,9 +68,14 @@ def rule_label(candidate: Column) -> Column:
     value, before = candidate["value"], candidate["before"]
     around = F.concat(F.right(before, F.lit(CLOSE)), value)
     random = value.rlike(r"^[A-Za-z0-9+/_=-]{20,}$") & (F.regexp_count(value, F.lit("[0-9]")) >= 3)
+    named = before.rlike(CREDENTIAL_NAMES)
+    # Short or digit-free values count as well if a credential name precedes them and they mix kinds of characters.
+    mixed = value.rlike(r"^[A-Za-z0-9+/_=!@#$%^&*-]{8,}$") & (
+        value.rlike("[A-Za-z]") & value.rlike("[0-9]")
+        | (F.regexp_count(value, F.lit("[a-z](?=[A-Z])|[A-Z](?=[a-z])")) >= 4))
     refuted = (value.rlike(r"^[0-9_+/-]+$") | before.rlike(OTHER_NAMES) | around.rlike(PLACEHOLDERS)
-               | value.rlike(r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$") | ~value.rlike("[0-9]"))
-    return F.when(refuted, 0.0).when(before.rlike(CREDENTIAL_NAMES) & random, 1.0)
+               | value.rlike(r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$") | ~value.rlike("[0-9]") & ~(named & mixed))
+    return F.when(refuted, 0.0).when(named & (random | mixed), 1.0)
 
 
 @dataclass(frozen=True)

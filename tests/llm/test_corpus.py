@@ -207,6 +207,17 @@ def test_secrets_are_found_and_masked(spark):
     assert all(masked[i] == t for i, t in other) and masked[900] is None and masked[901] == ""
 
 
+def test_bare_values_of_credential_names_are_masked(spark):
+    rng = random.Random(9)
+    # Made-up credentials and look-alikes.
+    value = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    known = [(i, f'token = "{value()}" here' if i % 2 else f"commit {value()} here") for i in range(80)]
+    model = secrets.train(secrets.labelled_findings(table(spark, known)))
+    docs = table(spark, [(1, "DB_PASSWORD=Summer2024! next"), (2, "api_key=QwErTyUiOpAsDfGhJkLz")])
+    masked = {r.doc_id: r.text for r in secrets.redact(secrets.scan(docs, model)).collect()}
+    assert masked == {1: "DB_PASSWORD=[SECRET] next", 2: "api_key=[SECRET]"}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(4)
     # Made-up insults.
