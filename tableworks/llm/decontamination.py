@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableworks.session import checkpointed
+
 Q = 8
 TABLE_BITS = 22
 CHUNK_BYTES = 1 << 21
@@ -70,11 +72,18 @@ def index_passages(items: list[tuple[int, str | None]], edit_share: float = 0.1,
     Shorter, overlapping parts of each item are passages too and find quotes from it.
     A passage allows ``edit_share`` of its length in edits.  By the q-gram lemma a region
     within that budget shares at least ``length + 1 - Q * (edits + 1)`` q-grams with it.
-    Items shorter than ``least_bytes`` say too little to prove a leak and are left out.
+    Items shorter than ``least_bytes`` must occur unchanged as whole words: a space on either
+    side belongs to them and no edit is allowed.  With these spaces an item needs ``Q`` bytes; a
+    shorter one is a single short word, which proves no leak, and is left out.
     """
     ids, passages, quotes = [], [], []
     for item, text in items:
         data = plain(text)
+        if Q - 2 <= len(data) < least_bytes:
+            ids.append(item)
+            passages.append(b" " + data + b" ")
+            quotes.append(False)
+            continue
         pieces = -(-len(data) // passage_bytes)
         start = 0
         for left in range(pieces, 0, -1):
@@ -92,7 +101,7 @@ def index_passages(items: list[tuple[int, str | None]], edit_share: float = 0.1,
             quotes += [True] * len(parts)
     sizes = np.array([len(p) for p in passages], np.int64)
     edits = (sizes * edit_share).astype(np.int64)
-    edits = np.minimum(edits, (sizes + 1) // Q - 2)
+    edits = np.where(sizes < least_bytes + 2, 0, np.minimum(edits, (sizes + 1) // Q - 2))
     grams = [_grams(p) for p in passages]
     every = np.concatenate(grams) if grams else np.empty(0, np.uint64)
     order = np.argsort(every, kind="stable")
@@ -186,7 +195,7 @@ def _leaks_of(texts: list[str | None], index: PassageIndex) -> list[list[dict]]:
 
     step = CHUNK_BYTES // 2
     for row, text in enumerate(texts):
-        data = plain(text)
+        data = b" " + plain(text) + b" "
         # Long texts are searched in pieces that overlap by more than a passage.
         for begin in range(0, len(data), step):
             piece = data[begin:begin + step + 1024]
@@ -201,26 +210,38 @@ def _leaks_of(texts: list[str | None], index: PassageIndex) -> list[list[dict]]:
     return [[{"item_id": i, "edits": e} for i, (_, e) in sorted(leaks.items())] for leaks in found]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1) -> DataFrame:
-    """Every row of ``docs`` with ``leaks``: the ``item_id`` and ``edits`` of each benchmark item in its text.
+def find_leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = 0.1, into: str = "leaks") -> DataFrame:
+    """Every row of ``docs`` with a column ``into``: the ``item_id`` and ``edits`` of each benchmark item in its text.
 
     A quote of ``QUOTE_BYTES`` from an item, or of ``QUOTE_SHARE`` of a short one, is enough.
     ``benchmark`` holds ``item_id`` and ``text``.  Its size is measured first; a benchmark
-    of more than ``BLOCK_BYTES`` is searched in blocks of about that size, so that what
-    tasks hold stays bounded.  Null texts and an empty benchmark have no leaks; items
-    without an id are left out.  A column of ``docs`` named ``leaks`` is replaced.
+    of more than ``BLOCK_BYTES`` is searched in blocks of about that size, one job after the
+    other, so that neither tasks nor the driver ever hold more than one block.  Null texts and
+    an empty benchmark have no leaks; items without an id are left out.  A column of ``docs``
+    named ``into`` is replaced.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     blocks = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    found = []
-    for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast(index_passages([tuple(r) for r in part], edit_share))
-        found.append(_leak_finder(shared)(F.col("text").cast("string")))
-    return docs.withColumn("leaks", F.concat(*found))
-
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    text = F.col("text").cast("string")
+    if blocks == 1:
+        return docs.withColumn(into, _leak_finder(docs.sparkSession, items, edit_share)(text))
+    keyed = docs.where("text IS NOT NULL").select(text.alias("text"))
+    found = None
+    for number in range(blocks):
+        search = _leak_finder(docs.sparkSession, items.where(block == number), edit_share)
+        part = checkpointed(keyed.select(F.sha2("text", 256).alias("_key"), F.explode(search("text")).alias("leak")).distinct())
+        found = part if found is None else found.unionByName(part)
+    leaks = found.groupBy("_key").agg(F.sort_array(F.collect_list("leak")).alias("_leaks"))
+    none = F.array().cast("array<struct<item_id:bigint,edits:int>>")
+    told = docs.drop(into).withColumn("_key", F.sha2(text, 256)).join(leaks, "_key", "left")
+    return told.withColumn(into, F.coalesce("_leaks", none)).drop("_key", "_leaks").select(
+        *[c for c in docs.columns if c.lower() != into.lower()], into)
+
+
+def _leak_finder(spark: SparkSession, items: DataFrame, edit_share: float):
+    shared = spark.sparkContext.broadcast(index_passages([tuple(r) for r in items.collect()], edit_share))
 
-def _leak_finder(shared):
     @F.arrow_udf("array<struct<item_id:bigint,edits:int>>")
     def leaks(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))

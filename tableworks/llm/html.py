@@ -17,11 +17,16 @@ SURGE = 80
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(?P<raw>script|style|noscript|template|title|textarea|iframe|svg|math|object|select|button)\b.*?(?:</(?P=raw)\s*>|\Z)"""
-    r"""|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:"[^"]*"|'[^']*'|[^'">])*)>"""
-    r"""|<[!?/][^>]*>""", re.I | re.S)
+    r"""|<(?P<raw>script|style|noscript|template|title|textarea|iframe|svg|object|select|button|annotation)\b"""
+    r""".*?(?:</(?P=raw)\s*>|\Z)"""
+    # A value is quoted only after an equals sign.  A tag that never ends takes the rest of the page, read once.
+    r"""|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)"""
+    r"""|<[!?/][^>]*+(?:>|\Z)""", re.I | re.S)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
-                    "strike strong sub sup time tt u var wbr".split())
+                    "strike strong sub sup time tt u var wbr "
+                    # The parts of a formula, which stays in its line.
+                    "math semantics mi mn mo ms mtext mrow mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle "
+                    "mspace mtable mtr mtd".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
 _ARTICLE = re.compile(r"<article\b", re.I)

@@ -9,7 +9,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.llm.components import connected_components
@@ -38,17 +38,22 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits as a signed BIGINT) of every document."""
+def _text_key(text: Column) -> Column:
+    return F.coalesce(F.sha2(text.cast("string"), 256), F.lit(""))
+
+
+def fingerprints(docs: DataFrame, shingle_words: int = 4, with_key: bool = False) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (64 bits as a signed BIGINT) of every document, and a ``text_key`` if asked for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).cast(pa.binary())
             found = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]],
+                                             ["doc_id", "fingerprint", "text_key"][:len(batch.columns)])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(run, "doc_id long, fingerprint long"))
+    key = [_text_key(F.col("text")).alias("text_key")] * with_key
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *key)
+            .mapInArrow(run, "doc_id long, fingerprint long" + ", text_key string" * with_key))
 
 
 def _bit_counts(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -200,6 +205,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
+def keep_one(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
+    """The rows of ``docs``, all columns, without near-duplicates of a document that stays.
+
+    Of each component the text of the smallest ``doc_id`` stays, once.  Different texts that
+    share an id stay unless they are near-duplicates; rows without an id all stay.
+    """
+    prints = checkpointed(fingerprints(docs.where("doc_id IS NOT NULL"), shingle_words, True))
+    # Texts that share an id are told apart, so the fingerprints themselves are the nodes.
+    nodes = checkpointed(prints.select("fingerprint", F.col("fingerprint").alias("id")).distinct())
+    texts = (prints.join(fingerprint_components(nodes, distance), "fingerprint")
+             .groupBy("component_id", "doc_id", "text_key").agg(F.count("*").alias("n")))
+    first = checkpointed(texts.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key", "n")).alias("first")).select("first.*"))
+    # Packed as one value, the rows may have columns of any name.
+    rows = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"), _text_key(F.col("text")).alias("text_key"), F.struct("*").alias("row"))
+    kept = rows.join(first, ["doc_id", "text_key"], "left_semi")
+    if not first.where("n > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text_key"])
+    return kept.select("row.*").unionByName(docs.where("doc_id IS NULL"))
+
+
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all documents: 4-word shingles, at most 4 differing bits."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -84,7 +84,8 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 4_000
     is predicted harmless.
     """
     sample = checkpointed(labelled.where("toxic IN (0, 1)").select("doc_id", "text", "toxic")
-                          .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows))
+                          .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows)
+                          .repartition(labelled.sparkSession.sparkContext.defaultParallelism))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,11 +123,11 @@ def train(labelled: DataFrame, max_rows: int = 20_000, max_features: int = 4_000
     return SeverityModel({f: float(weights[k]) for f, k in names.items()}, tuple(map(float, thresholds)))
 
 
-def score(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Every row of ``docs`` with ``severity`` (the expected grade) and ``toxic`` (grade 1 or more is likely).
+def score(docs: DataFrame, model: SeverityModel, into: tuple[str, str] = ("severity", "toxic")) -> DataFrame:
+    """Every row of ``docs`` with two columns: the expected grade, and whether grade 1 or more is likely.
 
     Null and empty texts get the severity of a text without evidence.  Columns of
-    ``docs`` named ``severity`` or ``toxic`` are replaced.
+    ``docs`` with the names ``into`` are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -137,8 +138,8 @@ def score(docs: DataFrame, model: SeverityModel) -> DataFrame:
         chances = [shared.value.reach(t) for t in texts]
         return pd.DataFrame({"severity": [float(c.sum()) for c in chances], "toxic": [bool(c[0] >= 0.5) for c in chances]})
 
-    kept = docs.drop("severity", "toxic")
-    return kept.withColumn("_grade", grade(F.col("text"))).select(*[kept[c] for c in kept.columns], "_grade.severity", "_grade.toxic")
+    graded = docs.withColumn(into[0], grade(F.col("text")))
+    return graded.withColumns({into[1]: F.col(into[0])["toxic"], into[0]: F.col(into[0])["severity"]})
 
 
 def labelled_documents(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:

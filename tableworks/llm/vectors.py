@@ -110,36 +110,8 @@ def _join_interval_pair(rows: pd.DataFrame, axes: np.ndarray, least: float) -> p
     return pd.DataFrame({"id": ids[linked], "n": counts[linked], "near": ids[reach[linked]]})
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, axes: int = 6,
-                           interval_rows: int = INTERVAL_ROWS) -> DataFrame:
-    """Cosine links among all vectors: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
-
-    ``vectors`` holds ``vec_id`` and ``embedding`` (an array of numbers, one length).
-    Vectors are sorted by their grid cells on the leading principal directions; the
-    order is cut into intervals, pairs of intervals that lie too far apart are dropped,
-    and each other pair is joined in its own task by recursive halving.  A task counts
-    links and reports one reachable vector per linked vector, never the pairs.  Equal
-    vectors are joined as one row with a count, so any number of copies costs one row.
-
-    Vectors that are null, zero, or hold null or non-finite components have no links;
-    so have vectors whose width is not the commonest one.  An empty table gives no rows.
-    """
-    given = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("unit"))
-    usable = ("size(unit) > 0 AND forall(unit, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
-              " AND exists(unit, x -> x <> 0)")
-    # Dividing by the largest component keeps squares within range for huge and tiny vectors.
-    scale = F.expr("transform(unit, x -> try_divide(x, array_max(transform(unit, y -> abs(y)))))")
-    valid = given.where(usable).withColumn("unit", scale)
-    widths = valid.groupBy(F.size("unit").alias("width")).count().orderBy(F.desc("count"), "width").limit(1).collect()
-    width = widths[0]["width"] if widths else 1
-    valid = valid.where(F.size("unit") == width)
-    distinct = checkpointed(valid.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    total = distinct.count()
-    if not total:
-        return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"),
-                              F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-
-    spark = vectors.sparkSession
+def _interval_links(distinct: DataFrame, width: int, total: int, least: float, axes: int, interval_rows: int) -> DataFrame:
+    """``id``, ``n`` (links found) and ``near`` (a linked row) from every pair of intervals of vectors of one width."""
     norm = F.expr("sqrt(aggregate(unit, 0D, (s, x) -> s + x * x))")
     units = distinct.withColumn("norm", norm).withColumn("unit", F.expr("transform(unit, x -> x / norm)")).drop("norm")
     directions = principal_axes(units, min(axes, width))
@@ -154,34 +126,62 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, axes: int = 6
                     [pa.array(list(cells), pa.list_(pa.int64())), pa.array(list(spots), pa.list_(pa.float64())),
                      batch.column(0), *batch.columns[1:]], ["cell", "spot", "unit", "id", "copies"])
 
-    intervals = -(-total // interval_rows)
     ordered = checkpointed(
         units.select("unit", "id", "copies")
         .mapInArrow(place, "cell array<long>, spot array<double>, unit array<double>, id long, copies long")
-        .repartitionByRange(intervals, "cell", "id").withColumn("i", F.spark_partition_id()))
+        .repartitionByRange(-(-total // interval_rows), "cell", "id").withColumn("i", F.spark_partition_id()))
     # Which pairs of intervals can hold links: compare their boxes on the principal directions.
     spots = [F.col("spot")[k] for k in range(len(directions))]
     boxes = checkpointed(ordered.groupBy("i").agg(F.array(*[F.min(s) for s in spots]).alias("low"),
                                                   F.array(*[F.max(s) for s in spots]).alias("high")))
+    # Spark may cut the order into another number of intervals than asked for.
+    last = boxes.agg(F.max("i")).first()[0]
     others = boxes.select(F.col("i").alias("j"), F.col("low").alias("low2"), F.col("high").alias("high2"))
     gap = ("aggregate(sequence(0, size(low) - 1), 0D, (s, k) -> s + "
            "power(greatest(0D, low[k] - high2[k], low2[k] - high[k]), 2))")
-    pairs = (boxes.withColumn("j", F.explode(F.sequence("i", F.lit(intervals - 1)))).join(others, "j")
+    pairs = (boxes.withColumn("j", F.explode(F.sequence("i", F.lit(last)))).join(others, "j")
              .where(F.expr(gap) <= 2 - 2 * least + 1e-9).select("i", "j"))
     members = pairs.select("i", "j", F.explode(F.expr(
         "IF(i = j, array(struct(i AS at, 0 AS side)), array(struct(i AS at, 0 AS side), struct(j AS at, 1 AS side)))"
     )).alias("m")).select("i", "j", F.col("m.at").alias("at"), F.col("m.side").alias("side"))
     work = (ordered.withColumnRenamed("i", "at").drop("spot").join(members, "at")
             .select("i", "j", "side", "cell", "unit", "id", "copies"))
-    found = checkpointed(work.groupBy("i", "j").applyInPandas(
+    return checkpointed(work.groupBy("i", "j").applyInPandas(
         lambda rows: _join_interval_pair(rows, directions, least), "id long, n long, near long"))
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, axes: int = 6,
+                           interval_rows: int = INTERVAL_ROWS) -> DataFrame:
+    """Cosine links among all vectors: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
+
+    ``vectors`` holds ``vec_id`` and ``embedding`` (an array of numbers).  Vectors of each length are
+    joined on their own: sorted by their grid cells on the leading principal directions; the
+    order is cut into intervals, pairs of intervals that lie too far apart are dropped,
+    and each other pair is joined in its own task by recursive halving.  A task counts
+    links and reports one reachable vector per linked vector, never the pairs.  Equal
+    vectors are joined as one row with a count, so any number of copies costs one row.
+
+    Vectors that are null, zero, or hold null or non-finite components have no links.  An
+    empty table gives no rows.
+    """
+    given = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("unit"))
+    usable = ("size(unit) > 0 AND forall(unit, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
+              " AND exists(unit, x -> x <> 0)")
+    # Dividing by the largest component keeps squares within range for huge and tiny vectors.
+    scale = F.expr("transform(unit, x -> try_divide(x, array_max(transform(unit, y -> abs(y)))))")
+    valid = given.where(usable).withColumn("unit", scale)
+    distinct = checkpointed(valid.groupBy("unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    found = vectors.sparkSession.createDataFrame([], "id long, n long, near long")
+    for width, total in distinct.groupBy(F.size("unit")).count().orderBy(F.size("unit")).collect():
+        own = distinct.where(F.size("unit") == width)
+        found = found.unionByName(_interval_links(own, width, total, least, axes, interval_rows))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("near").alias("b")))
     classes = (distinct.join(counts, "id", "left").join(components, F.col("id") == F.col("node"), "left")
                .select("unit", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component", "id").alias("component_id")))
     linked = valid.join(classes, "unit").select("vec_id", "n_links", "component_id")
-    rest = given.where(f"NOT coalesce(({usable}) AND size(unit) = {width}, false)").select(
+    rest = given.where(f"NOT coalesce({usable}, false)").select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(rest).withColumn("kept", F.expr("vec_id <=> component_id"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 _BASE = 0x100000001B3
 _BLOCK = 1 << 16
@@ -45,6 +46,13 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return data, starts, ends, np.diff(np.searchsorted(starts, borders), prepend=0)
 
 
+def word_digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both halves of a 128-bit hash of every word in the texts, in order, and each text's number of words."""
+    split = [(t or b"").split() for t in texts.cast(pa.binary()).to_pylist()]
+    halves = np.frombuffer(b"".join([xxhash.xxh3_128_digest(w) for words in split for w in words]), np.uint64)
+    return halves[::2], halves[1::2], np.array([len(words) for words in split], np.int64)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in the texts, in order, and the number of words in each text."""
     data, starts, ends, counts = word_spans(texts)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -60,6 +61,14 @@ def test_repeats_match_brute_force(spark, texts, crowd, monkeypatch):
     assert repeats.remove_repeats(table(spark, texts).limit(0)).count() == 0
 
 
+def test_passages_that_differ_in_one_patterned_word_stay(spark):
+    # Two words of 1,024 letters whose polynomial hashes are equal for every odd base.
+    pattern = [bin(k).count("1") % 2 for k in range(1024)]
+    rest = [f"w{k}" for k in range(59)]
+    docs = [(n, " ".join([*rest[:30], "".join("ab"[bit ^ n] for bit in pattern), *rest[30:]])) for n in (0, 1)]
+    assert [r.n_removed for r in repeats.remove_repeats(table(spark, docs)).collect()] == [0, 0]
+
+
 def test_near_duplicates_match_brute_force(spark, texts):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
@@ -122,6 +131,21 @@ def test_vectors_match_brute_force(spark):
     assert vectors.near_duplicate_vectors(data.limit(0)).count() == 0
 
 
+def test_vectors_of_all_widths_link_in_any_number_of_intervals(spark):
+    rng = np.random.default_rng(2)
+    rows = [*rng.normal(size=(300, 6)).tolist(), *([1.0, 2.0, 3.0], [2.0, 4.0, 6.1], [5.0, -1.0], [5.0, -1.0])]
+    unit = [np.array(v) / np.linalg.norm(v) for v in rows]
+    links = [sum(len(a) == len(b) and a @ b >= 0.9 for b in unit) - 1 for a in unit]
+    data = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    cut = type(data).repartitionByRange
+    for more in (0, 9):
+        # Spark may be told to make more partitions than a job asks for.
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(type(data), "repartitionByRange", lambda self, n, *by: cut(self, n + more, *by))
+            got = vectors.near_duplicate_vectors(data, interval_rows=150).collect()
+        assert {r.vec_id: r.n_links for r in got} == dict(enumerate(links))
+
+
 def test_vectors_are_compared_in_double_precision(spark):
     rng = np.random.default_rng(3)
     rows, expected = [], {}
@@ -218,6 +242,49 @@ def test_bare_values_of_credential_names_are_masked(spark):
     assert masked == {1: "DB_PASSWORD=[SECRET] next", 2: "api_key=[SECRET]"}
 
 
+def test_long_secrets_go_whole_and_harmless_words_stay(spark):
+    rng = random.Random(10)
+    # Made-up credentials and harmless sentences.
+    value = lambda n: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789", k=n))
+    known = [(i, f'set token = "{value(40)}" here' if i % 2 else f"the commit {value(40)} was here") for i in range(80)]
+    model = secrets.train(secrets.labelled_findings(table(spark, known)))
+    harmless = ["the token = something else", "password = getpass() ok", "auth: required here", "token = None", "secret"]
+    hidden = [f"api_key={value(300)} end", f'token = "{value(5000)}" end', f'\x01 token = "{value(40)}" \x01 end']
+    docs = table(spark, list(enumerate(harmless + hidden)))
+    masked = [r.text for r in secrets.redact(secrets.scan(docs, model)).orderBy("doc_id").collect()]
+    assert masked == harmless + ["api_key=[SECRET] end", 'token = "[SECRET]" end', '\x01 token = "[SECRET]" \x01 end']
+    assert secrets.scan(docs.limit(0), model).count() == 0
+
+
+def test_broken_pages_take_time_in_proportion():
+    for part in ('<b x="', "<b x='", "<b ", "<!x", "<a href=", "</"):
+        started = time.process_time()
+        assert html.main_text("<p>One</p>" + part * 60_000).startswith(("One", ""))
+        assert time.process_time() - started < 5
+
+
+def test_short_items_leak_only_as_whole_words(spark):
+    items = [(1, "What is the capital of France?"), (2, "2 + 2 = 4 apples"), (3, "no"), (4, "?!")]
+    docs = [(1, "He asked: what is the capital of France -- and left."), (2, "what is the capital of Frances"), (3, "no 2+2=4 apples"),
+            (4, "No. 12 + 2 = 4 apples"), (5, "2 2 4 apples"), (6, None), (7, "")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    expected = {1: [1], 2: [], 3: [], 4: [], 5: [2], 6: [], 7: []}
+    expected[3] = [2] if decontamination.plain("2+2=4") == decontamination.plain("2 + 2 = 4") else []
+    found = decontamination.find_leaks(table(spark, docs), benchmark)
+    assert {r.doc_id: [k.item_id for k in r.leaks] for r in found.collect()} == expected
+
+
+def test_large_benchmarks_are_searched_in_blocks(spark, monkeypatch):
+    rng = random.Random(12)
+    items = [(k, prose(rng, 60)) for k in range(12)]
+    docs = table(spark, [(k, f"{prose(rng, 50)} {items[k % 12][1]} {items[(k + 5) % 12][1]}") for k in range(20)] + [(90, None), (91, "x"), (91, "x")])
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = decontamination.find_leaks(docs, benchmark).orderBy("doc_id").collect()
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 500)
+    assert decontamination.find_leaks(docs, benchmark).orderBy("doc_id").collect() == whole
+    assert [[x.item_id for x in r.leaks] for r in whole[:20]] == [sorted({k % 12, (k + 5) % 12}) for k in range(20)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(4)
     # Made-up insults.
@@ -260,6 +327,11 @@ def test_shards_are_even_and_stable(spark):
     ("<form id=form><main><p>One</p></main></form>", "One"),
     ("<article><h2 id='related-work'>Related</h2><h2 id=search>Search</h2><p>One</p></article>", "Related\n\nSearch\n\nOne"),
     ("<div><p>" + "long text " * 20 + "</p><div class=ad>Buy</div><p>end</p></div><form>f</form>", ("long text " * 20).strip() + "\n\nend"),
+    ("<article><p>Since <math><mi>x</mi><mo>=</mo><msup><mn>2</mn><mi>k</mi></msup></math> holds</p></article>", "Since x=2k holds"),
+    ("<article><p title=it's>One</p><p title='a > b'>Two</p></article>", "One\n\nTwo"),
+    # Nothing but the length of the lines tells the main text here.
+    ("<div>Tag line</div>" + "<div><a href=a>Other page</a></div>" * 3 + "<div>" + "plain words " * 20 + "</div><div>more of them</div>"
+     + "<div><a href=a>Other page</a></div>" * 3 + "<div>Imprint</div>", ("plain words " * 20).strip() + "\n\nmore of them"),
     ("<p>Tag line</p><nav>Menu</nav><div><h1>Head</h1><div class=share>Post</div><p>" + "long text " * 20 + "<p>end</div>",
      "Head\n\n" + ("long text " * 20).strip() + "\n\nend"),
 ])
