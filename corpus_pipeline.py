@@ -15,32 +15,41 @@ from tableworks.llm.tokens import tokenizer_path
 from tableworks.session import run_folder
 
 
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as no column of ``docs`` has."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic, by a severity model fitted on the labels of these documents."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = toxicity.train(toxicity.labelled_documents(docs, labels))
-    return toxicity.score(docs, model).where("NOT toxic").select(*docs.columns)
+    severity, toxic = _free_name(docs, "severity"), _free_name(docs, "toxic")
+    return toxicity.score(docs, model, (severity, toxic)).where(~F.col(toxic)).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of near-duplicates the document with the smallest id.
 
-    Rows that repeat an id count as one document; rows without an id all stay.
+    Different texts that share an id stay unless they are near-duplicates; rows without an id all stay.
     """
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return (docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-            .unionByName(docs.where("doc_id IS NULL")))
+    return simhash.keep_one(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no text of the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return decontamination.find_leaks(docs, benchmark).where("size(leaks) = 0").select(*docs.columns)
+    leaks = _free_name(docs, "leaks")
+    return decontamination.find_leaks(docs, benchmark, into=leaks).where(F.size(leaks) == 0).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with every secret in their texts masked and ``n_chars`` counted anew."""
-    masked = secrets.redact(secrets.scan(docs, secrets.train(secrets.labelled_findings(docs))))
+    found = _free_name(docs, "secrets")
+    masked = secrets.redact(secrets.scan(docs, secrets.train(secrets.labelled_findings(docs)), into=found), found)
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
