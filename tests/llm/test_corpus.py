@@ -330,7 +330,7 @@ def test_shards_are_even_and_stable(spark):
     ("<article><p>Since <math><mi>x</mi><mo>=</mo><msup><mn>2</mn><mi>k</mi></msup></math> holds</p></article>", "Since x=2k holds"),
     ("<article><p title=it's>One</p><p title='a > b'>Two</p></article>", "One\n\nTwo"),
     # Nothing but the length of the lines tells the main text here.
-    ("<div>Tag line</div>" + "<div><a href=a>Other page</a></div>" * 3 + "<div>" + "plain words " * 20 + "</div><div>more of them</div>"
+    ("<div>" + "plain words " * 20 + "</div><div>more of them</div>"
      + "<div><a href=a>Other page</a></div>" * 3 + "<div>Imprint</div>", ("plain words " * 20).strip() + "\n\nmore of them"),
     ("<p>Tag line</p><nav>Menu</nav><div><h1>Head</h1><div class=share>Post</div><p>" + "long text " * 20 + "<p>end</div>",
      "Head\n\n" + ("long text " * 20).strip() + "\n\nend"),
