@@ -5,8 +5,9 @@ tables ``(i, j, v)`` where an absent cell is 0.
 
 * element-wise and per-vector work are projections (no shuffle);
 * summaries, axis sums and products are aggregates/joins on cell indices; a
-  small dense factor (the weight matrix) is broadcast only below a row bound;
-* least squares, singular values and rank use a tall-skinny QR: every partition
+  small dense factor (the weight matrix) is broadcast only below a row bound, and
+  two large matrices are multiplied block by block;
+* least squares, singular values and vectors, rank and pseudo-inverse use a tall-skinny QR: every partition
   reduces its rows to an n x n triangular factor with NumPy inside
   ``mapInPandas``; the driver stacks those few factors and finishes with one
   small QR/SVD.  This avoids squaring the condition number as the normal
@@ -15,10 +16,11 @@ tables ``(i, j, v)`` where an absent cell is 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,16 @@ MAX_BROADCAST_CELLS = 10_000_000
 def transform_vectors(df: DataFrame, id_col: str, vec_col: str, index: int = 0, start: int = 1,
                       stop: int = 3, c: float = 2.0) -> DataFrame:
     """Pick, slice (0-based inclusive), add a scalar, round half up, ceil, floor,
-    sign and absolute value; NULL elements stay NULL in place."""
+    sign and absolute value; NULL elements stay NULL in place.
+
+    From 2**52 on every double is whole: such elements, infinite ones and NaN stay as
+    they are, since Spark's rounding functions return a BIGINT.
+    """
     v = F.col(vec_col)
 
+    def whole(fn):
+        return lambda x: F.when(F.abs(x) < 2.0 ** 52, fn(x).cast("double")).otherwise(x)
+
     def each(fn) -> Column:
         return F.transform(v, lambda x: fn(x).cast("double"))
 
@@ -40,9 +49,9 @@ def transform_vectors(df: DataFrame, id_col: str, vec_col: str, index: int = 0,
         F.get(v, index).alias("element"),
         F.slice(v, start + 1, stop - start + 1).alias("sliced"),
         each(lambda x: x + F.lit(c)).alias("plus_c"),
-        each(lambda x: F.floor(x + F.lit(0.5))).alias("rounded"),
-        each(F.ceil).alias("ceiled"),
-        each(F.floor).alias("floored"),
+        each(whole(lambda x: F.floor(x + F.lit(0.5)))).alias("rounded"),
+        each(whole(F.ceil)).alias("ceiled"),
+        each(whole(F.floor)).alias("floored"),
         each(F.signum).alias("sign"),
         each(F.abs).alias("absolute"))
 
@@ -100,20 +109,67 @@ def elementwise(a: DataFrame, b: DataFrame) -> DataFrame:
 def multiply(a: DataFrame, w: DataFrame, w_cells: int, max_k: int) -> DataFrame:
     """C = A x W for every stored row i of A and every column k in 0..max_k.
 
-    W is joined on the inner index; it is broadcast when its cell count is below
-    ``MAX_BROADCAST_CELLS`` (A is never shuffled then).  Missing (i, k) products
-    are filled with 0 by generating each row's k range, not by a cross join.
+    A factor W of at most ``MAX_BROADCAST_CELLS`` cells is broadcast and joined on the inner
+    index (A is never shuffled then); a larger one is multiplied block by block.  Missing
+    (i, k) products are filled with 0 by generating each row's k range, not by a cross join.
     """
-    side = F.broadcast(w) if w_cells <= MAX_BROADCAST_CELLS else w
-    # W is stored as cells (i, j, v): its i is A's inner index j, its j the output column k.
-    w_cells_df = side.select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("v").alias("_w"))
-    prods = a.select("i", "j", F.col("v").alias("_a")).join(w_cells_df, "j")
-    sums = prods.groupBy("i", "k").agg(F.sum(F.col("_a") * F.col("_w")).alias("v"))
+    if w_cells <= MAX_BROADCAST_CELLS:
+        # W is stored as cells (i, j, v): its i is A's inner index j, its j the output column k.
+        factor = F.broadcast(w).select(F.col("i").alias("j"), F.col("j").alias("k"), F.col("v").alias("_w"))
+        prods = a.select("i", "j", F.col("v").alias("_a")).join(factor, "j")
+        sums = prods.groupBy("i", "k").agg(F.sum(F.col("_a") * F.col("_w")).alias("v"))
+    else:
+        sums = multiply_blocks(a, w)
     k_range = F.sequence(F.lit(0).cast("bigint"), F.lit(max_k).cast("bigint"))
     grid = a.select("i").distinct().select("i", F.explode(k_range).alias("k"))
     return grid.join(sums, ["i", "k"], "left").select("i", "k", F.coalesce("v", F.lit(0.0)).alias("v"))
 
 
+def _blocks(cells: DataFrame, side: str, block: int) -> DataFrame:
+    """The cells packed into square blocks: ``inner`` and ``outer`` block numbers and the cells of each."""
+    outer, inner = ("i", "j") if side == "left" else ("j", "i")
+    part = F.struct((F.col(outer) % block).cast("int").alias("o"), (F.col(inner) % block).cast("int").alias("n"), "v")
+    return (cells.groupBy(F.floor(F.col(inner) / block).alias("inner"), F.floor(F.col(outer) / block).alias("outer"))
+            .agg(F.collect_list(part).alias(side)))
+
+
+def multiply_blocks(a: DataFrame, b: DataFrame, block: int = 256, group_blocks: int = 64) -> DataFrame:
+    """The non-zero cells (i, k, v) of A x B, for two matrices of any size given as cells (i, j, v).
+
+    Blocks of ``block`` rows and columns meet on their common inner block number.  The blocks
+    of A with one inner number are dealt into groups of about ``group_blocks``, and so are those
+    of B; every pair of groups is one key of the join.  A block is sent once per group of the
+    other side, so no task receives all blocks of an inner index, and nothing is broadcast.
+    """
+    def dense(cells: pa.ListScalar) -> np.ndarray:
+        o, n, v = (cells.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+        full = np.zeros((block, block))
+        np.add.at(full, (o, n), v)
+        return full
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, k, left, right in zip(*batch.columns):
+                product = dense(left) @ dense(right).T
+                o, n = np.nonzero(product)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(o + i.as_py() * block), pa.array(n + k.as_py() * block), pa.array(product[o, n])], ["i", "k", "v"])
+
+    def groups(cells: DataFrame, outer: str) -> int:
+        return int(cells.agg(F.max(outer)).first()[0] or 0) // (block * group_blocks) + 1
+
+    def copies(count: int, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint"))).alias(name)
+
+    n_left, n_right = groups(a, "i"), groups(b, "j")
+    left = _blocks(a, "left", block).select("inner", F.col("outer").alias("i"), "left", (F.col("outer") % n_left).alias("p"),
+                                            copies(n_right, "q"))
+    right = _blocks(b, "right", block).select("inner", F.col("outer").alias("k"), "right", (F.col("outer") % n_right).alias("q"),
+                                              copies(n_left, "p"))
+    return (left.hint("merge").join(right, ["inner", "p", "q"]).select("i", "k", "left", "right")
+            .mapInArrow(products, "i long, k long, v double").groupBy("i", "k").agg(F.sum("v").alias("v")).where("v <> 0"))
+
+
 def transpose(cells: DataFrame) -> DataFrame:
     return cells.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
 
@@ -121,40 +177,36 @@ def transpose(cells: DataFrame) -> DataFrame:
 # ---- tall-skinny QR ---------------------------------------------------------------
 
 
-def _local_r(width: int):
-    def reduce_partition(batches):
-        r = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            block = np.vstack(pdf["row"].to_numpy())
-            stacked = block if r is None else np.vstack([r, block])
-            r = np.linalg.qr(stacked, mode="r")
-        if r is not None:
-            yield pd.DataFrame({"row": list(r), "n": [len(r)] * len(r)})
-    return reduce_partition
+def _local_r(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    r, n = None, 0
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        block = np.vstack(pdf["row"].to_numpy())
+        n += int(pdf["n"].sum())
+        r = np.linalg.qr(block if r is None else np.vstack([r, block]), mode="r")
+    if r is not None:
+        yield pd.DataFrame({"row": list(r), "n": [n] + [0] * (len(r) - 1)})
 
 
 # Tasks whose factors the driver combines.
 LAST_REDUCERS = 8
 
 
-def tall_r(rows: DataFrame, row_col: str, width: int) -> np.ndarray:
-    """The R factor of the tall matrix whose rows are ``row_col`` (each of ``width``).
+def tall_r(rows: DataFrame, row_col: str, width: int) -> tuple[np.ndarray, int]:
+    """The R factor of the tall matrix whose rows are ``row_col`` (each of ``width``), and its number of rows.
 
     Each task reduces its rows to at most ``width`` rows and a few tasks reduce those
     again, so what reaches the driver does not grow with the table.
     """
-    reduced = "row array<double>, n int"
-    partial = (rows.select(F.col(row_col).alias("row")).mapInPandas(_local_r(width), reduced)
-               .repartition(LAST_REDUCERS).mapInPandas(_local_r(width), reduced))
-    stacked = np.array([r["row"] for r in partial.collect()], dtype=float)
-    if stacked.size == 0:
-        return np.zeros((width, width))
-    r = np.linalg.qr(stacked.reshape(-1, width), mode="r")
-    if r.shape[0] < width:
-        r = np.vstack([r, np.zeros((width - r.shape[0], width))])
-    return r
+    reduced = "row array<double>, n long"
+    partial = (rows.select(F.col(row_col).alias("row"), F.lit(1).cast("long").alias("n")).mapInPandas(_local_r, reduced)
+               .repartition(LAST_REDUCERS).mapInPandas(_local_r, reduced)).collect()
+    r = np.zeros((width, width))
+    if partial:
+        found = np.linalg.qr(np.array([p["row"] for p in partial], dtype=float), mode="r")
+        r[:len(found)] = found
+    return r, sum(p["n"] for p in partial)
 
 
 def singular_values(r: np.ndarray) -> np.ndarray:
@@ -168,11 +220,42 @@ def numerical_rank(sigma: np.ndarray, n_rows: int, n_cols: int) -> int:
     return int((sigma > tol).sum())
 
 
+def components(r: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values, largest first, and their right singular vectors as rows.
+
+    In each vector the element with the greatest absolute value, the first of several, is positive.
+    """
+    _, sigma, vectors = np.linalg.svd(r)
+    largest = vectors[np.arange(len(vectors)), np.argmax(np.abs(vectors), axis=1)]
+    return sigma, vectors * np.where(largest < 0, -1.0, 1.0)[:, None]
+
+
+def apply_matrix(vec: Column, matrix: np.ndarray) -> Column:
+    """The product of a small matrix and the array ``vec``, as an unrolled expression."""
+    return F.array(*[sum((F.get(vec, j) * float(m) for j, m in enumerate(row)), F.lit(0.0)) for row in matrix])
+
+
+def inverse_columns(rows: DataFrame, id_col: str, vec_col: str, width: int) -> DataFrame:
+    """(id, inverse): each row's column of the pseudo-inverse of the matrix that the rows form.
+
+    Along every direction that counts for the rank a row's coordinate is divided by the
+    square of the singular value; the other directions are 0.
+    """
+    r, n_rows = tall_r(rows, vec_col, width)
+    sigma, vectors = components(r)
+    rank = numerical_rank(sigma, n_rows, width)
+    scaled = apply_matrix(F.col(vec_col), vectors[:rank] / sigma[:rank, None] ** 2)
+    return (rows.select(id_col, scaled.alias("_scaled"))
+            .select(id_col, apply_matrix(F.col("_scaled"), vectors[:rank].T).alias("inverse")))
+
+
 def least_squares(rows: DataFrame, vec_col: str, target_col: str, width: int) -> np.ndarray:
-    """b minimising |X b - y|, from the QR of [X | y]: R b = (Q^T y)."""
+    """b minimising |X b - y|, and of several such b the shortest, from the QR of [X | y]: R b = (Q^T y)."""
     augmented = rows.select(F.concat(F.col(vec_col), F.array(F.col(target_col).cast("double"))).alias("_row"))
-    r = tall_r(augmented, "_row", width + 1)
-    return np.linalg.solve(r[:width, :width], r[:width, width])
+    r, n_rows = tall_r(augmented, "_row", width + 1)
+    left, sigma, right = np.linalg.svd(r[:width, :width])
+    rank = numerical_rank(sigma, n_rows, width)
+    return right[:rank].T @ ((left[:, :rank].T @ r[:width, width]) / sigma[:rank])
 
 
 def valid_vectors(df: DataFrame, vec_col: str, width: int) -> DataFrame:

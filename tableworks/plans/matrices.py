@@ -92,19 +92,43 @@ def least_squares_fit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matrix_singular_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8 singular values of the matrix of feature vectors, largest first."""
-    sigma = mx.singular_values(mx.tall_r(_used_vectors(spark, data_dir), "vec", WIDTH))
+    sigma = mx.singular_values(mx.tall_r(_used_vectors(spark, data_dir), "vec", WIDTH)[0])
     return spark.createDataFrame([(k + 1, float(s)) for k, s in enumerate(sigma)], "k int, sigma double")
 
 
 def matrix_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numerical rank of the matrix of feature vectors."""
-    used = _used_vectors(spark, data_dir)
-    n_rows = used.count()
-    sigma = mx.singular_values(mx.tall_r(used, "vec", WIDTH))
-    return spark.createDataFrame([(n_rows, WIDTH, mx.numerical_rank(sigma, n_rows, WIDTH))],
+    r, n_rows = mx.tall_r(_used_vectors(spark, data_dir), "vec", WIDTH)
+    return spark.createDataFrame([(n_rows, WIDTH, mx.numerical_rank(mx.singular_values(r), n_rows, WIDTH))],
                                  "n_rows bigint, n_cols int, rank int")
 
 
+def vector_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal directions of the feature vectors (not centred) with their singular values, largest first."""
+    sigma, vectors = mx.components(mx.tall_r(_used_vectors(spark, data_dir), "vec", WIDTH)[0])
+    return spark.createDataFrame([(k + 1, float(s), [float(x) for x in v]) for k, (s, v) in enumerate(zip(sigma, vectors))],
+                                 "k int, sigma double, component array<double>")
+
+
+def vector_projection_job(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each feature vector's coordinates along the first ``k`` principal directions."""
+    used = _used_vectors(spark, data_dir)
+    _, vectors = mx.components(mx.tall_r(used, "vec", WIDTH)[0])
+    return used.select("row_id", mx.apply_matrix(F.col("vec"), vectors[:k]).alias("projected"))
+
+
+def matrix_pseudo_inverse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feature vector its column of the pseudo-inverse of the matrix they form."""
+    return mx.inverse_columns(_used_vectors(spark, data_dir), "row_id", "vec", WIDTH)
+
+
+def matrix_cross_product_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matrix a, transposed, times matrix b: the non-zero cells (i, k, v), both factors being large."""
+    c = cells(spark, data_dir)
+    a, b = (c.where(F.col("matrix_name") == name) for name in ("a", "b"))
+    return mx.multiply_blocks(mx.transpose(a), b)
+
+
 # DuckDB statements (tables as views under their names) of what the
 # jobs above return; the test suite compares each job with its statement.
 
@@ -150,6 +174,12 @@ WITH a AS (SELECT i, j, v FROM matrix_cells WHERE matrix_name = 'a'),
 SELECT grid.i, grid.k, coalesce(prod.v, 0.0) AS v FROM grid LEFT JOIN prod ON grid.i = prod.i AND grid.k = prod.k
 """
 
+MATRIX_CROSS_PRODUCT_SQL = """
+SELECT a.j AS i, b.j AS k, sum(a.v * b.v) AS v
+FROM matrix_cells a JOIN matrix_cells b ON a.i = b.i AND a.matrix_name = 'a' AND b.matrix_name = 'b'
+GROUP BY a.j, b.j HAVING sum(a.v * b.v) <> 0
+"""
+
 MATRIX_TRANSPOSE_SQL = "SELECT j AS i, i AS j, v FROM matrix_cells WHERE matrix_name = 'a'"
 
 MATRIX_STACK_SQL = """

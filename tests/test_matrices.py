@@ -55,7 +55,7 @@ def test_small_examples(spark):
     sums = {(r.i, r.j): r.sum_v for r in mx.elementwise(a, b).collect()}
     assert sums == {(0, 0): 6.0, (0, 1): 8.0, (1, 0): 10.0, (1, 1): 12.0}
     nine = spark.createDataFrame([([1.0, 2.0, 3.0],), ([4.0, 5.0, 6.0],), ([7.0, 8.0, 9.0],)], "vec array<double>")
-    sigma = mx.singular_values(mx.tall_r(nine, "vec", 3))
+    sigma = mx.singular_values(mx.tall_r(nine, "vec", 3)[0])
     assert mx.numerical_rank(sigma, 3, 3) == 2
 
 
@@ -108,3 +108,61 @@ def test_least_squares_and_spectrum(spark, sf01, tables):
     assert np.allclose(got_s, sigma, rtol=1e-8)
     rank = jobs.matrix_rank_job(spark, sf01).first()
     assert (rank.n_rows, rank.n_cols, rank.rank) == (len(used), 8, int(np.linalg.matrix_rank(x)))
+
+
+def test_transform_keeps_elements_beyond_whole_numbers(spark):
+    odd = [1e19, -1e300, float("inf"), float("nan"), 2.0 ** 52 + 1, -2.5, None]
+    row = mx.transform_vectors(spark.createDataFrame([(1, odd)], "id int, vec array<double>"), "id", "vec").first()
+    for column, expected in (("rounded", -2.0), ("ceiled", -2.0), ("floored", -3.0)):
+        got = row[column]
+        assert got[:3] == odd[:3] and math.isnan(got[3]) and got[4:] == [odd[4], expected, None]
+
+
+def test_components_and_projection(spark, sf01, tables):
+    used = {r["row_id"]: r["vec"] for r in tables[0] if _valid(r["vec"])}
+    x = np.array(list(used.values()))
+    _, sigma, vectors = np.linalg.svd(x, full_matrices=False)
+    vectors *= np.sign(vectors[np.arange(8), np.abs(vectors).argmax(1)])[:, None]
+    rows = sorted(jobs.vector_components_job(spark, sf01).collect(), key=lambda r: r.k)
+    assert np.allclose([r.sigma for r in rows], sigma, rtol=1e-8) and [r.k for r in rows] == list(range(1, 9))
+    assert np.allclose([r.component for r in rows], vectors, atol=1e-7)
+    for k in (3, 8):
+        got = {r.row_id: r.projected for r in jobs.vector_projection_job(spark, sf01, k).collect()}
+        assert got.keys() == used.keys()
+        assert np.allclose(np.array([got[i] for i in used]), x @ vectors[:k].T, atol=1e-6 * np.abs(x).max())
+
+
+def test_pseudo_inverse(spark, sf01, tables):
+    used = {r["row_id"]: r["vec"] for r in tables[0] if _valid(r["vec"])}
+    got = {r.row_id: r.inverse for r in jobs.matrix_pseudo_inverse_job(spark, sf01).collect()}
+    expected = np.linalg.pinv(np.array(list(used.values())))
+    assert np.allclose(np.array([got[i] for i in used]).T, expected, atol=1e-7 * np.abs(expected).max())
+
+
+@pytest.mark.parametrize("rank", [0, 1, 2, 3])
+def test_least_squares_and_inverse_without_full_rank(spark, rank):
+    rng = np.random.default_rng(rank)
+    x = np.round(rng.normal(size=(40, rank)), 2) @ np.round(rng.normal(size=(rank, 3)), 2) if rank else np.zeros((40, 3))
+    y = rng.normal(size=40)
+    table = spark.createDataFrame([(i, v, t) for i, (v, t) in enumerate(zip(x.tolist(), y.tolist()))],
+                                  "id int, vec array<double>, target double")
+    inverse = np.linalg.pinv(x, rcond=1e-12)
+    assert np.allclose(mx.least_squares(table, "vec", "target", 3), inverse @ y, atol=1e-9)
+    got = {r.id: r.inverse for r in mx.inverse_columns(table, "id", "vec", 3).collect()}
+    assert np.allclose(np.array([got[i] for i in range(40)]).T, inverse, atol=1e-9)
+
+
+def test_large_factors_are_multiplied_in_blocks(spark, sf01, monkeypatch):
+    whole = Counter(tuple(r) for r in jobs.matrix_multiply_job(spark, sf01).collect())
+    monkeypatch.setattr(mx, "MAX_BROADCAST_CELLS", 0)
+    assert Counter(tuple(r) for r in jobs.matrix_multiply_job(spark, sf01).collect()) == whole
+    rng = np.random.default_rng(4)
+    a, b = (rng.integers(-4, 5, size=shape) * (rng.random(shape) < 0.2) for shape in ((90, 70), (70, 50)))
+
+    def table(m):
+        return spark.createDataFrame([(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))], "i long, j long, v double")
+
+    product = mx.multiply_blocks(table(a), table(b), block=16, group_blocks=2)
+    assert "Broadcast" not in product._jdf.queryExecution().executedPlan().toString()
+    assert {(r.i, r.k): r.v for r in product.collect()} == {(i, k): (a @ b)[i, k] for i, k in zip(*np.nonzero(a @ b))}
+    assert mx.multiply_blocks(table(a), table(b).limit(0)).count() == 0

@@ -15,6 +15,7 @@ CASES = [
     (matrices.matrix_axis_sums_job, matrices.MATRIX_AXIS_SUMS_SQL, ["matrix_cells"]),
     (matrices.matrix_elementwise_job, matrices.MATRIX_ELEMENTWISE_SQL, ["matrix_cells"]),
     (matrices.matrix_multiply_job, matrices.MATRIX_MULTIPLY_SQL, ["matrix_cells", "weight_cells"]),
+    (matrices.matrix_cross_product_job, matrices.MATRIX_CROSS_PRODUCT_SQL, ["matrix_cells"]),
     (matrices.matrix_transpose_job, matrices.MATRIX_TRANSPOSE_SQL, ["matrix_cells"]),
     (matrices.matrix_stack_job, matrices.MATRIX_STACK_SQL, ["matrix_cells"]),
     (files.file_inventory_job, files.FILE_INVENTORY_SQL, ["workbook_files"]),
