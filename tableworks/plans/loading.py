@@ -19,8 +19,8 @@ from tableworks.operators.membership import bloom_spec, build_bloom, probe_bloom
 from tableworks.plans.sales import CURRENT_SALES_SQL, sales
 from tableworks.session import checkpointed, run_folder
 from tableworks.sources.catalog import EXTRACT_COLUMNS, SALES_STRING_COLUMNS, read_table
-from tableworks.sources.files import write_bucketed
-from tableworks.sources.landing import archive_landing, bulk_load, landing_lines, start_new_generation
+from tableworks.sources.files import list_folder, write_bucketed
+from tableworks.sources.landing import archive_landing, bulk_load, landing_lines, move_landing_files
 from tableworks.sources.tables import write_keyed
 
 log = logging.getLogger(__name__)
@@ -60,21 +60,32 @@ def sales_bulk_load_job(spark: SparkSession, data_dir: str, table_root: str | No
 def sales_landing_export_job(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Write every sales row as a single-quoted landing line, appending to the landing folder."""
     lines = landing_lines(sales(spark, data_dir))
-    target = landing_dir or run_folder(spark, "landing")
-    lines.write.mode("append").text(target)
-    return spark.read.text(target).select(F.col("value").alias("line"))
+    lines.write.mode("append").text(landing_dir or run_folder(spark, "landing"))
+    # Not read back from the files: a field may hold a line break.
+    return lines
 
 
 def sales_landing_archive_job(spark: SparkSession, data_dir: str, run_date: str = "2019-06-01",
                               archive_root: str | None = None, landing_root: str | None = None) -> DataFrame:
-    """Archive the current landing lines under ``run_date`` and open an empty landing
-    generation, so later extracts land in a fresh area and old lines are never read twice."""
+    """Archive the current landing lines under ``run_date`` and empty the landing area.
+
+    The files in ``landing_root`` move to ``<landing_root>-bak/<run_date>`` after their lines are
+    archived, so a later extract lands in an empty area and no line is read twice.
+    """
     root = archive_root or run_folder(spark, "landing_archive")
     archived = archive_landing(spark, landed(spark, data_dir), root, run_date)
-    start_new_generation(spark, landing_root or run_folder(spark, "landing"))
+    if landing_root:
+        move_landing_files(spark, landing_root, f"{landing_root}-bak", run_date)
     return archived
 
 
+def landing_files_move_job(spark: SparkSession, parent: str, run_date: str = "2019-05-17") -> DataFrame:
+    """Move the files of ``<parent>/data`` to ``<parent>/data-bak/<run_date>``; (path, length) of all files in both."""
+    move_landing_files(spark, f"{parent}/data", f"{parent}/data-bak", run_date)
+    return (list_folder(spark, parent).where("NOT is_folder").where(F.col("path").rlike("^data(-bak)?/"))
+            .select("path", "length"))
+
+
 def sales_keyed_upsert_job(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Upsert the latest version of every source sale into the loaded keyed table,
     writing the merged table to a new location."""

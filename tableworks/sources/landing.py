@@ -18,7 +18,8 @@ from tableworks.operators.keyed import latest_rows
 from tableworks.operators.relational import fence
 from tableworks.session import checkpointed
 from tableworks.sources.catalog import EXTRACT_COLUMNS
-from tableworks.sources.tables import list_children
+from tableworks.sources.files import move_files
+from tableworks.sources.tables import fs_and_path, list_children
 
 # Repeats are possessive: each has one way to match, and long fields need no stack.
 _QUOTED = r"'(?:[^'\\]|\\.)*+'"
@@ -161,20 +162,20 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
     return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
-def current_generation(spark: SparkSession, landing_root: str) -> str:
-    """The folder new landing files go to: the latest ``gen=<n>`` under the root."""
-    gens = [g for g in list_children(spark, landing_root, dirs_only=True) if g.startswith("gen=")]
-    n = max((int(g[4:]) for g in gens), default=0)
-    return f"{landing_root}/gen={n:08d}"
+def move_landing_files(spark: SparkSession, landing_dir: str, backup_dir: str, run_date: str) -> None:
+    """Move every file directly in the landing folder, empty ones too, to ``<backup_dir>/<run_date>``.
 
-
-def start_new_generation(spark: SparkSession, landing_root: str) -> str:
-    """Open an empty landing generation; older generations stop being the landing area."""
-    gens = [g for g in list_children(spark, landing_root, dirs_only=True) if g.startswith("gen=")]
-    n = max((int(g[4:]) for g in gens), default=0) + 1
-    path = f"{landing_root}/gen={n:08d}"
-    spark.createDataFrame([], "line string").write.mode("errorifexists").text(path)
-    return path
+    Names and bytes stay.  A run that broke off is finished by the next one, and moving
+    again changes nothing.  If files of one of these names were moved on that date before,
+    the new ones go to ``<run_date>-2`` and so on, so none is overwritten.
+    """
+    fs, folder = fs_and_path(spark, landing_dir)
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isFile()] if fs.exists(folder) else []
+    target, again = f"{backup_dir}/{run_date}", 1
+    while not set(names).isdisjoint(list_children(spark, target)):
+        again += 1
+        target = f"{backup_dir}/{run_date}-{again}"
+    move_files(spark, [(f"{landing_dir}/{n}", f"{target}/{n}") for n in names])
 
 
 def archive_landing(spark: SparkSession, landed: DataFrame, archive_root: str, run_date: str) -> DataFrame:

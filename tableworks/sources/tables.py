@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tableworks.operators.keyed import latest_rows, upsert_rows
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def fs_and_path(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as one of its own."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -24,13 +25,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_children(spark: SparkSession, path: str, dirs_only: bool = False) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
     out = []
@@ -43,7 +44,7 @@ def list_children(spark: SparkSession, path: str, dirs_only: bool = False) -> li
 
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a path this library created in the current run."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = fs_and_path(spark, path)
     fs.delete(hpath, True)
 
 

@@ -58,3 +58,20 @@ def test_workbook_jobs_and_inventory(spark, sf01, scratch):
     exp = Counter((f["path"], f["path"].rsplit("/", 1)[-1], f["path"].rsplit("/", 1)[0] if "/" in f["path"] else "",
                    f["length"], f["modification_time"], len(f["content"])) for f in files)
     assert_same_rows(jobs.file_inventory_job(spark, sf01), exp)
+
+
+def test_folder_inventory(spark, scratch, monkeypatch):
+    from tableworks.plans.files import folder_inventory_job
+    from tableworks.sources import files
+
+    for path, size in {"a/b/c.txt": 5, "a/b/d": 0, "a/e": 7, "f": 1}.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, path)), exist_ok=True)
+        with open(os.path.join(scratch, path), "w") as f:
+            f.write("x" * size)
+    os.makedirs(os.path.join(scratch, "g/h"))
+    expected = {("a", True, 3, 12), ("a/b", True, 2, 5), ("a/b/c.txt", False, 1, 5), ("a/b/d", False, 1, 0), ("a/e", False, 1, 7),
+                ("f", False, 1, 1), ("g", True, 0, 0), ("g/h", True, 0, 0)}
+    for rows in (100_000, 1):
+        monkeypatch.setattr(files, "LISTING_ROWS", rows)
+        assert {tuple(r) for r in folder_inventory_job(spark, scratch).collect()} == expected
+    assert folder_inventory_job(spark, os.path.join(scratch, "g/h")).count() == 0

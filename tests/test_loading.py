@@ -172,6 +172,38 @@ def test_archive_rerun_replaces_partition(spark, sf01, scratch):
     assert out.select("run_date", "file_name", "line_no").distinct().count() == 2 * n
 
 
+def test_archiving_empties_the_landing_area(spark, sf001, scratch):
+    landing = os.path.join(scratch, "landing")
+    for again in range(2):
+        jobs.sales_landing_export_job(spark, sf001, landing)
+        landed = set(os.listdir(landing))
+        jobs.sales_landing_archive_job(spark, sf001, "2020-01-01", os.path.join(scratch, "archive"), landing)
+        assert os.listdir(landing) == []
+        assert set(os.listdir(f"{landing}-bak/2020-01-01{'-2' * again}")) == landed
+
+
+def test_moving_landing_files(spark, scratch):
+    # Made-up landing files, one of them moved by a run that broke off.
+    files = {"data/part-00001": b"x\n", "data/empty": b"", "data-bak/2019-05-17/part-00000": b"", "data-bak/2019-05-16/part-00001": b"old"}
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, name)), exist_ok=True)
+        with open(os.path.join(scratch, name), "wb") as f:
+            f.write(content)
+    expected = {("data-bak/2019-05-17/part-00000", 0), ("data-bak/2019-05-17/part-00001", 2), ("data-bak/2019-05-17/empty", 0),
+                ("data-bak/2019-05-16/part-00001", 3)}
+    for _ in range(2):
+        assert {tuple(r) for r in jobs.landing_files_move_job(spark, scratch).collect()} == expected
+
+
+def test_export_keeps_line_breaks_within_a_field(spark, scratch):
+    row = ["k"] + ["a\nb"] + [None] * 9 + [1, 2, None, None, 0]
+    types = ["string"] * 11 + ["int", "int", "timestamp_ntz", "timestamp_ntz", "int"]
+    schema = ", ".join(f"{c} {t}" for c, t in zip([*EXTRACT_COLUMNS, "dr"], types))
+    spark.createDataFrame([row, row], schema).write.parquet(os.path.join(scratch, "erp_saleinfo.parquet"))
+    lines = [r.line for r in jobs.sales_landing_export_job(spark, scratch).collect()]
+    assert lines == ["'k','a\nb'" + ",''" * 9 + ",'1','2','',''"] * 2
+
+
 def test_bucketed_write_keeps_current_rows(spark, sf01, scratch):
     first = jobs.keyed_bucketed_write_job(spark, sf01, path=os.path.join(scratch, "b")).count()
     again = jobs.keyed_bucketed_write_job(spark, sf01, path=os.path.join(scratch, "b"))
