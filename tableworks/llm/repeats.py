@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tableworks.llm.words import mix, word_digests
+from tableworks.llm.words import mix, pieces, word_digests
 from tableworks.session import checkpointed
 
 WINDOW = 50
@@ -79,7 +79,7 @@ def packed_runs(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
 
 def _runs(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (piece for whole in batches for piece in pieces(whole, 2)):
             row, first, size, *run_key = packed_runs(batch.column(2), window)
             keys = batch.select([0, 1]).take(pa.array(row, pa.int64()))
             yield pa.RecordBatch.from_arrays(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -46,11 +48,22 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return data, starts, ends, np.diff(np.searchsorted(starts, borders), prepend=0)
 
 
+def pieces(batch: pa.RecordBatch, column: int, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of a batch whose texts hold about ``size`` bytes, or one longer text."""
+    sums = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < batch.num_rows:
+        before = sums[start - 1] if start else 0
+        end = max(int(np.searchsorted(sums, before + size, side="right")), start + 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def word_digests(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Both halves of a 128-bit hash of every word in the texts, in order, and each text's number of words."""
-    split = [(t or b"").split() for t in texts.cast(pa.binary()).to_pylist()]
-    halves = np.frombuffer(b"".join([xxhash.xxh3_128_digest(w) for words in split for w in words]), np.uint64)
-    return halves[::2], halves[1::2], np.array([len(words) for words in split], np.int64)
+    digests = [b"".join(map(xxhash.xxh3_128_digest, (t.as_py() or b"").split())) for t in texts.cast(pa.binary())]
+    halves = np.frombuffer(b"".join(digests), np.uint64)
+    return halves[::2], halves[1::2], np.array([len(d) // 16 for d in digests], np.int64)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
