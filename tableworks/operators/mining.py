@@ -6,6 +6,8 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableworks.operators.matrices import multiply_blocks
+from tableworks.operators.ranking import global_row_number
 from tableworks.session import checkpointed
 
 
@@ -60,3 +62,23 @@ def association_rules(model: FPGrowthModel, min_confidence: float) -> DataFrame:
     return rules.select(F.sort_array("antecedent").alias("antecedent"),
                         F.element_at("consequent", 1).alias("consequent"),
                         F.col("confidence").cast("double"), F.col("support").cast("double"))
+
+
+def common_groups(rows: DataFrame, group: str, item: str) -> DataFrame:
+    """Pairs of different items and the number of groups that hold both: ``item``, ``other``, ``n_common``,
+    ``n_item`` and ``n_other`` (groups of each).
+
+    The groups and items form a matrix of zeros and ones.  Its transpose times itself, computed
+    block by block, counts the common groups, so a group of very many items never has its
+    pairs listed one by one and no task holds a whole group.
+    """
+    held = checkpointed(rows.select(group, item).distinct())
+    groups = global_row_number(held.select(group).distinct(), [F.asc(group)], "i", "bigint")
+    sizes = held.groupBy(item).agg(F.count("*").alias("n"))
+    items = checkpointed(global_row_number(sizes, [F.desc("n"), F.asc(item)], "j", "bigint"))
+    cells = checkpointed(held.join(groups, group).join(items, item).select("i", "j", F.lit(1.0).alias("v")))
+    common = multiply_blocks(cells.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"), cells).where("i <> k")
+    first = items.select(F.col("j").alias("i"), F.col(item).alias("item"), F.col("n").alias("n_item"))
+    second = items.select(F.col("j").alias("k"), F.col(item).alias("other"), F.col("n").alias("n_other"))
+    return common.join(first, "i").join(second, "k").select(
+        "item", "other", F.col("v").cast("bigint").alias("n_common"), "n_item", "n_other")

@@ -17,6 +17,7 @@ from tableworks.streaming import orders as order_stream
 from tableworks.streaming.sales import (
     KeyedStreamSinks, current_keyed_table, current_metrics, publish_messages, run_sales_metrics_stream,
     run_sales_upsert_stream, sales_messages)
+from tableworks.streaming.sessions import current_sessions, run_session_stream
 from tableworks.streaming.source import read_table_stream
 from tableworks.streaming.words import current_word_counts, run_word_count_stream
 
@@ -110,6 +111,13 @@ def stream_word_count_job(spark: SparkSession, data_dir: str, root: str | None =
     return current_word_counts(spark, folder)
 
 
+def user_sessions_job(spark: SparkSession, data_dir: str, idle: str = "30 minutes", root: str | None = None) -> DataFrame:
+    """The visits of all users: events of one user that follow each other within ``idle``."""
+    folder = root or run_folder(spark, "user_sessions")
+    _finish(run_session_stream(read_table_stream(spark, data_dir, "events"), folder, idle))
+    return current_sessions(spark, folder, idle)
+
+
 def sales_message_publish_job(spark: SparkSession, data_dir: str, topic_path: str | None = None) -> DataFrame:
     """Publish every sales row as a keyed JSON message; returns the published messages."""
     path = topic_path or run_folder(spark, "sales_topic")
@@ -178,3 +186,12 @@ SELECT r.id, r.n_orders, r.running_amount, l.batch_start AS latest_batch_start,
 FROM (SELECT id, count(*) AS n_orders, sum(price) AS running_amount FROM ({ORDER_DECODE_SQL}) GROUP BY id) r
 LEFT JOIN ({ORDER_LATEST_TOTALS_SQL}) l ON r.id = l.id
 """
+
+USER_SESSIONS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (SELECT user_id, ts, coalesce(ts > lag(ts) OVER w + INTERVAL 30 MINUTE, true) AS fresh
+           FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+numbered AS (SELECT *, count(*) FILTER (fresh) OVER (PARTITION BY user_id ORDER BY ts) AS number FROM marked)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_events
+FROM numbered GROUP BY user_id, number
+"""

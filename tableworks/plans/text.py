@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tableworks.functions.text import clean_text
 from tableworks.operators.metrics import top_k_per_group, word_counts
 from tableworks.operators.text import (
-    filter_tokens, prepare_dictionary, segment, term_counts, token_offsets)
+    Dictionary, filter_tokens, prepare_dictionary, segment, term_counts, token_offsets)
 from tableworks.operators.ranking import global_row_number
 from tableworks.session import checkpointed, run_folder
 from tableworks.sources.catalog import read_table
@@ -86,6 +86,34 @@ def product_top_terms_job(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     return ranked.select("product_code", "rank", "token", "n")
 
 
+def save_search_index(postings: DataFrame, path: str) -> None:
+    """Save how often each comment holds each token, in token order, so that a search reads few row groups."""
+    (postings.groupBy("token", "comment_id").agg(F.count("*").alias("n_hits"))
+     .repartitionByRange("token", "comment_id").sortWithinPartitions("token", "comment_id")
+     .write.mode("errorifexists").parquet(path))
+
+
+def search_comments(spark: SparkSession, index: str, searches: list[str], words: Dictionary, k: int = 10) -> DataFrame:
+    """The best ``k`` comments of a saved index for each search: most different tokens first, then most hits."""
+    asked = spark.createDataFrame([(s,) for s in dict.fromkeys(searches)], "search string")
+    cut = segment(asked.select("search", clean_text(F.col("search")).alias("clean")), "search", "clean", words)
+    tokens = checkpointed(token_offsets(cut, "search", words, "search").select("search", "token").distinct())
+    # The tokens of the searches, few as they are, become a filter on the scan.
+    sought = [r["token"] for r in tokens.select("token").distinct().collect()]
+    hits = spark.read.parquet(index).where(F.col("token").isin(sought)).join(tokens, "token")
+    found = hits.groupBy("search", "comment_id").agg(F.count("*").cast("int").alias("n_tokens"), F.sum("n_hits").alias("n_hits"))
+    best = top_k_per_group(found, ["search"], [F.desc("n_tokens"), F.desc("n_hits"), F.asc("comment_id")], k)
+    return best.select("search", "rank", "comment_id", "n_tokens", "n_hits")
+
+
+def comment_search_job(spark: SparkSession, data_dir: str, searches: tuple[str, ...] = ("一具", "一和下", "我们 GPS"),
+                       k: int = 10, index: str | None = None) -> DataFrame:
+    """Save a search index of the comments and answer ``searches`` from it, best matches first."""
+    path = index or run_folder(spark, "comment_search")
+    save_search_index(comment_token_offsets_job(spark, data_dir, "index"), path)
+    return search_comments(spark, path, list(searches), dictionary(spark, data_dir), k)
+
+
 def line_word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whitespace-run word counts of comment content, also written as word<TAB>count text."""
     counts = checkpointed(word_counts(comments(spark, data_dir), "content"))

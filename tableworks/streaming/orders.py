@@ -13,7 +13,8 @@ Pipeline, one Structured Streaming query with an idempotent ``foreachBatch`` sin
 * batch totals: each micro-batch writes its own per-(5-second window, id) partial
   sums into a folder named by the micro-batch id.  A replayed micro-batch
   overwrites its folder, and late orders simply add a partial for an old
-  window, so none is dropped.  Readers sum the partials.
+  window, so none is dropped.  Readers sum the partials, which are folded
+  together from time to time.
 * running and grand totals: micro-batch N writes absolute snapshots computed from
   the snapshot of the micro-batch before it plus its own orders.  The snapshots
   sit beside the query checkpoint; a replay of N recomputes the same snapshot, so
@@ -38,6 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.sources.tables import list_children, path_exists
+from tableworks.streaming.batches import read_folded, write_batch, write_folded
 
 DEDUP_KEYS = ["topic", "msg_partition", "msg_offset"]
 WINDOW = "5 seconds"
@@ -122,6 +124,12 @@ def window_totals(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("amount"))
 
 
+def _add_windows(partials: DataFrame) -> DataFrame:
+    """One row per window and product: the sums of its partial totals."""
+    keys = partials.columns[:2]
+    return partials.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in partials.columns[2:]])
+
+
 def latest_totals(batch_totals: DataFrame) -> DataFrame:
     """Per id, its total in the latest window in which it had any order."""
     best = batch_totals.groupBy("id").agg(F.max(F.struct("batch_start", "amount")).alias("_b"))
@@ -139,11 +147,6 @@ def event_time_totals(orders: DataFrame, lateness: str) -> DataFrame:
         F.count_if(late).alias("late_n"), F.sum(F.when(late, F.col("price")).otherwise(0)).alias("late_amount"))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write what one micro-batch adds to a table; a replay replaces it."""
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
 def _write_orders(orders: DataFrame, path: str, batch_id: int) -> None:
     # Ranges keep a period's orders in few files and still split a busy one over tasks.
     (orders.withColumn("msg_period", _period()).withColumn("batch_id", F.lit(batch_id))
@@ -196,7 +199,7 @@ GRAND_SCHEMA = "n bigint, amount bigint"
 
 def _write_totals(orders: DataFrame, sinks: OrderSinks, batch_id: int) -> None:
     spark = orders.sparkSession
-    write_batch(window_totals(orders), sinks.window_partials, batch_id)
+    write_folded(window_totals(orders), sinks.window_partials, batch_id, _add_windows)
     per_id = orders.groupBy("id").agg(F.count(F.lit(1)).alias("n_orders"), F.sum("price").alias("amount"))
     write_batch(_next_snapshot(spark, sinks.running, batch_id, per_id, ["id"], RUNNING_SCHEMA),
                 sinks.running, batch_id)
@@ -234,7 +237,7 @@ def run_event_time_totals(messages: DataFrame, sinks: OrderSinks, lateness: str
                           available_now: bool = True):
     """Start the query that sums orders by the time at which they were made."""
     def publish(orders: DataFrame, sinks: OrderSinks, batch_id: int) -> None:
-        write_batch(event_time_totals(orders, lateness), sinks.window_partials, batch_id)
+        write_folded(event_time_totals(orders, lateness), sinks.window_partials, batch_id, _add_windows)
 
     return _start(messages, sinks, True, publish, available_now)
 
@@ -264,12 +267,8 @@ def current_grand_total(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
 
 
 def current_batch_totals(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
-    partials = read_partials(spark, sinks.window_partials, WINDOW_SCHEMA)
-    return partials.groupBy("batch_start", "id").agg(
-        F.sum("n").cast("bigint").alias("n"), F.sum("amount").cast("bigint").alias("amount"))
+    return _add_windows(read_folded(spark, sinks.window_partials, WINDOW_SCHEMA))
 
 
 def current_event_time_totals(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
-    partials = read_partials(spark, sinks.window_partials, EVENT_TIME_SCHEMA)
-    return partials.groupBy("window_start", "id").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("n", "amount", "late_n", "late_amount")])
+    return _add_windows(read_folded(spark, sinks.window_partials, EVENT_TIME_SCHEMA))

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tableworks.operators.keyed import SALES_VERSION_ORDER, current_sales
 from tableworks.sources.catalog import SALES_STRING_COLUMNS
 from tableworks.sources.tables import list_children, path_exists
-from tableworks.streaming.orders import write_batch
+from tableworks.streaming.batches import read_folded, write_batch, write_folded
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -134,6 +134,10 @@ def _newest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
         yield pd.DataFrame({"added": [best], "removed": [old]})
 
 
+def _add_sums(changes: DataFrame) -> DataFrame:
+    return changes.groupBy(*METRIC_KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in _SUMS])
+
+
 def run_sales_metrics_stream(records: DataFrame, root: str, after_year: str = "2016", available_now: bool = True):
     """Start two queries: one keeps the monthly metrics under ``root``, one quarantines records without sale_year."""
     versions = records.where("sale_year IS NOT NULL").select("sale_id", _version_text(records).alias("version"))
@@ -150,7 +154,7 @@ def run_sales_metrics_stream(records: DataFrame, root: str, after_year: str = "2
             F.coalesce(F.sum(sign * F.col("quantity")), F.lit(0)).alias("total_num"),
             F.sum(F.when(F.col("amount").isNotNull(), sign).otherwise(0)).alias("n_mny"),
             F.coalesce(F.sum(sign * F.col("amount")), F.lit(0)).alias("total_mny"))
-        write_batch(sums, f"{root}/metrics", batch_id)
+        write_folded(sums, f"{root}/metrics", batch_id, _add_sums)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "5 seconds"}
     metrics = (changes.writeStream.outputMode("update").foreachBatch(add)
@@ -164,11 +168,7 @@ def run_sales_metrics_stream(records: DataFrame, root: str, after_year: str = "2
 def current_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The monthly metrics after the last micro-batch; a group that lost all its sales has no row."""
     schema = ", ".join([f"{c} string" for c in METRIC_KEYS] + [f"{c} bigint" for c in _SUMS])
-    if not list_children(spark, f"{root}/metrics", dirs_only=True):
-        changes = spark.createDataFrame([], schema)
-    else:
-        changes = spark.read.schema(schema).parquet(f"{root}/metrics")
-    sums = changes.groupBy(*METRIC_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS]).where("n_sales > 0")
+    sums = _add_sums(read_folded(spark, f"{root}/metrics", schema)).where("n_sales > 0")
     return sums.select(*METRIC_KEYS, F.when(F.col("n_num") > 0, F.col("total_num")).alias("total_num"),
                        F.when(F.col("n_mny") > 0, F.col("total_mny")).alias("total_mny"))
 

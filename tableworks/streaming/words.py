@@ -1,8 +1,8 @@
 """Word counts per event-time window of a text stream.
 
-Each micro-batch writes its own per-(window, word) counts into a partition named
-by the micro-batch id, overwritten on replay.  The published counts sum those
-partials per window, so a window's count covers exactly its own posts however
+Each micro-batch writes its own per-(window, word) counts into a folder named
+by the micro-batch id, overwritten on replay and folded together from time to time.
+The published counts sum those partials per window, so a window's count covers exactly its own posts however
 they were split into micro-batches, and no late post is dropped.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.operators.metrics import single_space_words
-from tableworks.sources.tables import list_children
+from tableworks.streaming.batches import read_folded, write_folded
 
 WORD_SCHEMA = "batch_start timestamp_ntz, word string, n bigint"
 
@@ -30,18 +30,16 @@ def run_word_count_stream(posts: DataFrame, root: str, time_col: str = "posted_a
     partials = f"{root}/partials"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (window_word_counts(batch, time_col, text_col, window).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(partials))
+        write_folded(window_word_counts(batch, time_col, text_col, window), partials, batch_id, _add_counts)
 
     writer = posts.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
+def _add_counts(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("batch_start", "word").agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def current_word_counts(spark: SparkSession, root: str) -> DataFrame:
-    partials = f"{root}/partials"
-    if not list_children(spark, partials, dirs_only=True):
-        return spark.createDataFrame([], WORD_SCHEMA)
-    return spark.read.parquet(partials).groupBy("batch_start", "word").agg(
-        F.sum("n").cast("bigint").alias("n"))
+    return _add_counts(read_folded(spark, f"{root}/partials", WORD_SCHEMA))
