@@ -166,6 +166,9 @@ def multiply_blocks(a: DataFrame, b: DataFrame, block: int = 256, group_blocks:
                                             copies(n_right, "q"))
     right = _blocks(b, "right", block).select("inner", F.col("outer").alias("k"), "right", (F.col("outer") % n_right).alias("q"),
                                               copies(n_left, "p"))
+    # The work of a block does not show in its bytes: a given number of partitions keeps Spark from merging them.
+    parts = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(parts, "inner", "p", "q") for side in (left, right))
     return (left.hint("merge").join(right, ["inner", "p", "q"]).select("i", "k", "left", "right")
             .mapInArrow(products, "i long, k long, v double").groupBy("i", "k").agg(F.sum("v").alias("v")).where("v <> 0"))
 

@@ -73,7 +73,8 @@ def common_groups(rows: DataFrame, group: str, item: str) -> DataFrame:
     pairs listed one by one and no task holds a whole group.
     """
     held = checkpointed(rows.select(group, item).distinct())
-    groups = global_row_number(held.select(group).distinct(), [F.asc(group)], "i", "bigint")
+    # The largest groups come first, so that few blocks are full and the others nearly empty.
+    groups = global_row_number(held.groupBy(group).count(), [F.desc("count"), F.asc(group)], "i", "bigint").drop("count")
     sizes = held.groupBy(item).agg(F.count("*").alias("n"))
     items = checkpointed(global_row_number(sizes, [F.desc("n"), F.asc(item)], "j", "bigint"))
     cells = checkpointed(held.join(groups, group).join(items, item).select("i", "j", F.lit(1.0).alias("v")))

@@ -15,17 +15,14 @@ Pipeline, one Structured Streaming query with an idempotent ``foreachBatch`` sin
   overwrites its folder, and late orders simply add a partial for an old
   window, so none is dropped.  Readers sum the partials, which are folded
   together from time to time.
-* running and grand totals: micro-batch N writes absolute snapshots computed from
-  the snapshot of the micro-batch before it plus its own orders.  The snapshots
-  sit beside the query checkpoint; a replay of N recomputes the same snapshot, so
-  totals are exactly once.  The running snapshot holds one row per product id.
+* running and grand totals: each micro-batch writes the totals of the products it touched, in
+  the same way, so it never rewrites the others.
 * latest totals: per id, the window total of the latest window in which it appeared.
 
 * event-time totals: orders that carry the time at which they were made are summed by
   that time, those that arrived late beside the others.
 
-A micro-batch lists and reads only the quarter days it touches and the snapshot before it,
-so its cost does not grow with the age of the stream.
+A micro-batch lists and reads only the quarter days it touches, so its cost does not grow with the age of the stream.
 
 Everything is restart-safe: offsets and state are in the checkpoint and every sink
 write is idempotent per micro-batch.
@@ -124,10 +121,18 @@ def window_totals(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("price").alias("amount"))
 
 
+def _add_up(partials: DataFrame, n_keys: int) -> DataFrame:
+    """The sums of partial totals per combination of the first ``n_keys`` columns."""
+    keys, sums = partials.columns[:n_keys], partials.columns[n_keys:]
+    return partials.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+
+
 def _add_windows(partials: DataFrame) -> DataFrame:
-    """One row per window and product: the sums of its partial totals."""
-    keys = partials.columns[:2]
-    return partials.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in partials.columns[2:]])
+    return _add_up(partials, 2)
+
+
+def _add_products(partials: DataFrame) -> DataFrame:
+    return _add_up(partials, 1)
 
 
 def latest_totals(batch_totals: DataFrame) -> DataFrame:
@@ -171,7 +176,6 @@ class OrderSinks:
         self.rejects = f"{root}/rejects"
         self.window_partials = f"{root}/window_partials"
         self.running = f"{root}/running_totals"
-        self.grand = f"{root}/grand_total"
         self.checkpoint = f"{root}/_checkpoint"
 
 
@@ -182,29 +186,13 @@ EVENT_TIME_SCHEMA = ("window_start timestamp_ntz, id string, n bigint, amount bi
                      "late_amount bigint")
 
 
-def _next_snapshot(spark: SparkSession, path: str, batch_id: int, delta: DataFrame,
-                   keys: list[str], schema: str) -> DataFrame:
-    # Micro-batches are numbered without gaps and each writes its snapshot before the next one starts.
-    prev = (spark.read.schema(schema).parquet(f"{path}/batch_id={batch_id - 1}") if batch_id
-            else spark.createDataFrame([], schema))
-    both = prev.unionByName(delta)
-    if keys:
-        return both.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in both.columns if c not in keys])
-    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in both.columns])
-
-
 RUNNING_SCHEMA = "id string, n_orders bigint, amount bigint"
-GRAND_SCHEMA = "n bigint, amount bigint"
 
 
 def _write_totals(orders: DataFrame, sinks: OrderSinks, batch_id: int) -> None:
-    spark = orders.sparkSession
     write_folded(window_totals(orders), sinks.window_partials, batch_id, _add_windows)
     per_id = orders.groupBy("id").agg(F.count(F.lit(1)).alias("n_orders"), F.sum("price").alias("amount"))
-    write_batch(_next_snapshot(spark, sinks.running, batch_id, per_id, ["id"], RUNNING_SCHEMA),
-                sinks.running, batch_id)
-    total = orders.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("price"), F.lit(0)).alias("amount"))
-    write_batch(_next_snapshot(spark, sinks.grand, batch_id, total, [], GRAND_SCHEMA), sinks.grand, batch_id)
+    write_folded(per_id, sinks.running, batch_id, _add_products)
 
 
 def _start(messages: DataFrame, sinks: OrderSinks, timed: bool,
@@ -242,28 +230,19 @@ def run_event_time_totals(messages: DataFrame, sinks: OrderSinks, lateness: str
     return _start(messages, sinks, True, publish, available_now)
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    ids = [int(p.split("=", 1)[1]) for p in list_children(spark, path, dirs_only=True)
-           if path_exists(spark, f"{path}/{p}/_SUCCESS")]
-    return f"{path}/batch_id={max(ids)}" if ids else None
-
-
 def current_orders(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
     """Accepted orders, each message once."""
     return read_partials(spark, sinks.orders, ORDER_SCHEMA)
 
 
 def current_running_totals(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
-    found = _latest_snapshot(spark, sinks.running)
-    return spark.read.parquet(found) if found else spark.createDataFrame([], RUNNING_SCHEMA)
+    return _add_products(read_folded(spark, sinks.running, RUNNING_SCHEMA))
 
 
 def current_grand_total(spark: SparkSession, sinks: OrderSinks) -> DataFrame:
     """One row (n, amount); zeros before any order arrived."""
-    found = _latest_snapshot(spark, sinks.grand)
-    if found is None:
-        return spark.createDataFrame([(0, 0)], GRAND_SCHEMA)
-    return spark.read.parquet(found).select("n", "amount")
+    return read_folded(spark, sinks.running, RUNNING_SCHEMA).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for c, name in (("n_orders", "n"), ("amount", "amount"))])
 
 
 def current_batch_totals(spark: SparkSession, sinks: OrderSinks) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tableworks.plans import streams as jobs
+from tableworks.streaming import batches
 from tableworks.streaming import orders as order_stream
 from tableworks.streaming.source import read_file_stream
 from tests.helpers import assert_same_rows
@@ -93,9 +94,10 @@ def test_totals_match_python(spark, sf01, scratch):
                      Counter((i, s, a) for i, (s, a) in latest.items()))
 
 
-def test_restart_and_replay_give_same_totals(spark, sf01, scratch):
+def test_restart_and_replay_give_same_totals(spark, sf01, scratch, monkeypatch):
     """Three topic files, each delivered in its own micro-batch, with a stop after
     the first file and the second file delivered twice (a duplicate delivery)."""
+    monkeypatch.setattr(batches, "FOLD", 2)
     src = spark.read.parquet(os.path.join(sf01, "order_messages.parquet"))
     topic = os.path.join(scratch, "topic")
     parts = src.randomSplit([1.0, 1.0, 1.0], seed=7)
@@ -111,6 +113,10 @@ def test_restart_and_replay_give_same_totals(spark, sf01, scratch):
     one_shot = jobs.order_running_totals_job(spark, sf01, root=os.path.join(scratch, "once"))
     assert_same_rows(order_stream.current_running_totals(spark, sinks).select("id", "amount"),
                      Counter(tuple(r) for r in one_shot.collect()))
+    assert os.path.isdir(os.path.join(sinks.running, "folded=4"))
+    once = order_stream.OrderSinks(os.path.join(scratch, "once"))
+    for current in (order_stream.current_grand_total, order_stream.current_batch_totals):
+        assert_same_rows(current(spark, sinks), Counter(tuple(r) for r in current(spark, once).collect()))
 
 
 @pytest.mark.parametrize("value,ok", [
