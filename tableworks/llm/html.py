@@ -22,6 +22,7 @@ _TOKEN = re.compile(
     # A value is quoted only after an equals sign.  A tag that never ends takes the rest of the page, read once.
     r"""|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)"""
     r"""|<[!?/][^>]*+(?:>|\Z)""", re.I | re.S)
+_END = re.compile(r"</([a-z][a-z0-9:-]*+)\s*+>", re.I)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                     "strike strong sub sup time tt u var wbr "
                     # The parts of a formula, which stays in its line.
@@ -68,6 +69,7 @@ def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int],
     linked = links = article = 0
     skipping, depth, articles = "", 0, 0
     posts, apart = 0, False
+    ends: dict[str, int] = {}  # where the last end tag of each name starts
 
     def end_line(gap: int = 0) -> None:
         nonlocal linked
@@ -116,7 +118,8 @@ def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int],
               and (name in _BOILERPLATE or _NAMED.search(_names(name, token["attributes"])))
               or name == "article" and not closes and _NAMED.search(_names(name, token["attributes"]))):
             # An element that never ends hides nothing.
-            if re.compile(f"</{re.escape(name)}\\s*>", re.I).search(html, at):
+            ends = ends or {end[1].lower(): end.start() for end in _END.finditer(html)} or {"": 0}
+            if ends.get(name, -1) >= at:
                 end_line(WINDOW)
                 skipping, depth, articles = name, 1, 0
                 apart = name in _APART or bool(_NAMED_APART.search(_names(name, token["attributes"])))
@@ -195,14 +198,12 @@ def _dense_text(lines: list[str], sizes: list[int], marked: bool) -> str:
     text = np.array(sizes)
     sums = np.convolve(text, np.ones(WINDOW, int))[WINDOW - 1:]
     least = 1 if marked else min(SURGE, max(sums.max() // 5, 1))
+    surges, dives = np.flatnonzero(sums >= least), np.append(np.flatnonzero(sums == 0), len(sums))
     kept: list[str] = []
     start = 0
-    while start < len(sums):
-        surge = start + int(np.argmax(sums[start:] >= least))
-        if sums[surge] < least:
-            break
-        ends = np.flatnonzero(sums[surge:] == 0)
-        dive = surge + int(ends[0]) if len(ends) else len(sums)
+    while len(surges) and start <= surges[-1]:
+        surge = surges[np.searchsorted(surges, start)]
+        dive = dives[np.searchsorted(dives, surge)]
         kept += [s for s in lines[surge:dive] if s]
         start = dive + 1
     return "\n\n".join(kept)

@@ -257,7 +257,7 @@ def test_long_secrets_go_whole_and_harmless_words_stay(spark):
 
 
 def test_broken_pages_take_time_in_proportion():
-    for part in ('<b x="', "<b x='", "<b ", "<!x", "<a href=", "</"):
+    for part in ('<b x="', "<b x='", "<b ", "<!x", "<a href=", "</", '<p class="ad">', '<div class="ad"><article>x'):
         started = time.process_time()
         assert html.main_text("<p>One</p>" + part * 60_000).startswith(("One", ""))
         assert time.process_time() - started < 5
