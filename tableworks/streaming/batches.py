@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tableworks.sources.tables import list_children, path_exists
 
@@ -27,6 +28,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_folder(path, batch_id))
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int, schema: str | StructType) -> DataFrame:
+    """What one micro-batch added to a table."""
+    return spark.read.schema(schema).parquet(_folder(path, batch_id))
+
+
 def write_folded(df: DataFrame, path: str, batch_id: int, combine: Callable[[DataFrame], DataFrame],
                  fold: int | None = None) -> None:
     """``write_batch``, and ``combine`` the rows of the last ``fold`` (``FOLD``) micro-batches when so many are complete."""
@@ -41,11 +47,13 @@ def write_folded(df: DataFrame, path: str, batch_id: int, combine: Callable[[Dat
         width *= fold
 
 
-def read_folded(spark: SparkSession, path: str, schema: str, fold: int | None = None) -> DataFrame:
-    """The rows of all micro-batches so far, from the widest folders that hold them; empty before the first."""
+def read_folded(spark: SparkSession, path: str, schema: str | StructType, fold: int | None = None,
+                upto: int | None = None) -> DataFrame:
+    """The rows of all micro-batches so far (or those up to ``upto``), from the widest folders that hold them;
+    empty before the first."""
     fold = fold or FOLD
     numbers = sorted(int(name.split("=")[1]) for name in list_children(spark, path, dirs_only=True)
-                     if name.startswith("batch_id="))
+                     if name.startswith("batch_id=") and (upto is None or int(name.split("=")[1]) <= upto))
     last = next((n for n in reversed(numbers) if path_exists(spark, f"{_folder(path, n)}/_SUCCESS")), -1)
     folders = []
     while last >= 0:

@@ -8,25 +8,21 @@ changes after it.  ``compact_changes``, run beside the stream, writes a new base
 total order on versions makes the result independent of how records fall into
 micro-batches.
 
-The live metrics keep the latest version of every sale in Spark's streaming state.  A
-newer version takes the older one out of its group and adds itself to its own, and
-each micro-batch writes only these changes of the sums.
+The live metrics keep the accepted sales of every micro-batch in the same way.  A newer
+version takes the older one out of its group and adds itself to its own, and each
+micro-batch writes only these changes of the sums.  The sales of earlier micro-batches
+are read for it, but only those with a new version are sent on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tableworks.operators.keyed import SALES_VERSION_ORDER, current_sales
-from tableworks.sources.catalog import SALES_STRING_COLUMNS
+from tableworks.operators.keyed import current_sales
 from tableworks.sources.tables import list_children, path_exists
-from tableworks.streaming.batches import read_folded, write_batch, write_folded
+from tableworks.streaming.batches import read_batch, read_folded, write_batch, write_folded
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -104,61 +100,45 @@ def compact_changes(spark: SparkSession, sinks: KeyedStreamSinks, schema: Struct
 
 
 METRIC_KEYS = ["institution_code", "sale_year", "sale_month", "product_code", "product_level"]
-MEASURED = "quantity int, amount int, " + ", ".join(f"{c} string" for c in METRIC_KEYS)
 _SUMS = ["n_sales", "n_num", "total_num", "n_mny", "total_mny"]
 
 
-def _version_text(records: DataFrame) -> Column:
-    """A version of a sale as text that sorts like the version, followed by what the metrics need as JSON.
-
-    One text instead of sixteen columns keeps the state small and its updates fast.
-    """
-    types = dict(records.dtypes)
-    fields = []
-    for c in SALES_VERSION_ORDER + SALES_STRING_COLUMNS:
-        text = F.col(c).cast("string")
-        if types[c] == "int":
-            text = F.lpad((F.col(c).cast("bigint") + (1 << 31)).cast("string"), 10, "0")
-        fields.append(F.coalesce(F.concat(F.lit("1"), text), F.lit("0")))
-    return F.concat_ws("\0", *fields, F.to_json(F.struct("quantity", "amount", *METRIC_KEYS)))
-
-
-def _newest_version(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The newest version of a sale and the one it replaces; nothing if the kept version stays."""
-    old = state.get[0] if state.exists else None
-    best = old or ""
-    for rows in batches:
-        best = max(best, rows["version"].max())
-    if best != old:
-        state.update((best,))
-        yield pd.DataFrame({"added": [best], "removed": [old]})
-
-
 def _add_sums(changes: DataFrame) -> DataFrame:
     return changes.groupBy(*METRIC_KEYS).agg(*[F.sum(c).cast("bigint").alias(c) for c in _SUMS])
 
 
+def _sum_changes(spark: SparkSession, sales: str, batch_id: int, schema: StructType) -> DataFrame:
+    """How one micro-batch, already written to ``sales``, changes the sums: each sale it touched counts
+    once with its version from now on, and is taken off once with its version until then."""
+    measured = [*METRIC_KEYS, "quantity", "amount"]
+    fresh = read_batch(spark, sales, batch_id, schema)
+    if not batch_id:
+        return fresh.select(F.lit(1).alias("sign"), *measured)
+    touched = fresh.select(F.col("sale_id").alias("_touched"))
+    earlier = read_folded(spark, sales, schema, upto=batch_id - 1)
+    replaced = current_sales(earlier.join(touched, F.col("sale_id").eqNullSafe(F.col("_touched")), "left_semi"))
+    return (current_sales(replaced.unionByName(fresh)).select(F.lit(1).alias("sign"), *measured)
+            .unionByName(replaced.select(F.lit(-1).alias("sign"), *measured)))
+
+
 def run_sales_metrics_stream(records: DataFrame, root: str, after_year: str = "2016", available_now: bool = True):
     """Start two queries: one keeps the monthly metrics under ``root``, one quarantines records without sale_year."""
-    versions = records.where("sale_year IS NOT NULL").select("sale_id", _version_text(records).alias("version"))
-    changes = versions.groupBy("sale_id").applyInPandasWithState(
-        _newest_version, "added string, removed string", "version string", "update", GroupStateTimeout.NoTimeout)
-
     def add(batch: DataFrame, batch_id: int) -> None:
-        signed = batch.selectExpr("stack(2, 1L, added, -1L, removed) AS (sign, version)").where("version IS NOT NULL")
-        sales = signed.select("sign", F.from_json(F.substring_index("version", "\0", -1), MEASURED).alias("s"))
+        sales = f"{root}/sales"
+        write_folded(current_sales(batch), sales, batch_id, current_sales)
+        changes = _sum_changes(batch.sparkSession, sales, batch_id, batch.schema)
         sign = F.col("sign")
-        sums = sales.select("sign", "s.*").where(F.col("sale_year") > after_year).groupBy(*METRIC_KEYS).agg(
+        sums = changes.where(F.col("sale_year") > after_year).groupBy(*METRIC_KEYS).agg(
             F.sum(sign).alias("n_sales"),
             F.sum(F.when(F.col("quantity").isNotNull(), sign).otherwise(0)).alias("n_num"),
-            F.coalesce(F.sum(sign * F.col("quantity")), F.lit(0)).alias("total_num"),
+            F.coalesce(F.sum(sign * F.col("quantity").cast("bigint")), F.lit(0)).alias("total_num"),
             F.sum(F.when(F.col("amount").isNotNull(), sign).otherwise(0)).alias("n_mny"),
-            F.coalesce(F.sum(sign * F.col("amount")), F.lit(0)).alias("total_mny"))
-        write_folded(sums, f"{root}/metrics", batch_id, _add_sums)
+            F.coalesce(F.sum(sign * F.col("amount").cast("bigint")), F.lit(0)).alias("total_mny"))
+        write_folded(sums, f"{root}/sums", batch_id, _add_sums)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": "5 seconds"}
-    metrics = (changes.writeStream.outputMode("update").foreachBatch(add)
-               .option("checkpointLocation", f"{root}/_checkpoint").trigger(**trigger).start())
+    metrics = (records.where("sale_year IS NOT NULL").writeStream.foreachBatch(add)
+               .option("checkpointLocation", f"{root}/_sums_checkpoint").trigger(**trigger).start())
     rejects = (records.where("sale_year IS NULL").withColumn("reason", F.lit("null_sale_year"))
                .writeStream.format("parquet").option("path", f"{root}/rejects")
                .option("checkpointLocation", f"{root}/_rejects_checkpoint").trigger(**trigger).start())
@@ -168,7 +148,7 @@ def run_sales_metrics_stream(records: DataFrame, root: str, after_year: str = "2
 def current_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The monthly metrics after the last micro-batch; a group that lost all its sales has no row."""
     schema = ", ".join([f"{c} string" for c in METRIC_KEYS] + [f"{c} bigint" for c in _SUMS])
-    sums = _add_sums(read_folded(spark, f"{root}/metrics", schema)).where("n_sales > 0")
+    sums = _add_sums(read_folded(spark, f"{root}/sums", schema)).where("n_sales > 0")
     return sums.select(*METRIC_KEYS, F.when(F.col("n_num") > 0, F.col("total_num")).alias("total_num"),
                        F.when(F.col("n_mny") > 0, F.col("total_mny")).alias("total_mny"))
 

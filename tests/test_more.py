@@ -193,6 +193,35 @@ def test_stream_results_do_not_depend_on_batching(spark, sf01, scratch):
     assert spark.read.parquet(f"{root}/rejects").count() == src.where("sale_year IS NULL").count()
 
 
+def test_stream_metrics_follow_corrections(spark, scratch):
+    """After each micro-batch a sale counts once, with its newest version, and no state is kept per sale in memory."""
+    from tableworks.sources.catalog import SALES_COLUMNS
+    from tableworks.streaming import sales as sales_stream
+    from tableworks.streaming.source import read_file_stream
+
+    kinds = {"quantity": "int", "amount": "int", "dr": "int", "ts": "timestamp_ntz", "created_at": "timestamp_ntz"}
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in SALES_COLUMNS)
+    folder, root = os.path.join(scratch, "records"), os.path.join(scratch, "metrics")
+    # Made-up sales: (sale_id, sale_year, product_code, quantity, day of ts).
+    steps = [
+        ([("a", "2017", "p", 1, 2), ("b", "2017", "p", 2, 2), ("b", "2017", "p", 9, 1)], {("2017", "p"): 3}),
+        ([("a", "2017", "q", 5, 3), ("b", "2017", "q", 7, 1)], {("2017", "p"): 2, ("2017", "q"): 5}),
+        ([("a", "2016", "q", 5, 4), ("b", None, "q", 8, 9), ("c", "2018", "p", None, 1)], {("2017", "p"): 2, ("2018", "p"): None}),
+        ([("b", "2018", "p", 4, 5)], {("2018", "p"): 4}),
+    ]
+    for records, expected in steps:
+        rows = [(i, y, p, q, f"2020-01-0{day} 00:00:00") for i, y, p, q, day in records]
+        given = spark.createDataFrame(rows, "sale_id string, sale_year string, product_code string, quantity int, ts string")
+        columns = [f"CAST({c if c in given.columns else 'NULL'} AS {kinds.get(c, 'string')}) AS {c}" for c in SALES_COLUMNS]
+        given.selectExpr(*columns).coalesce(1).write.mode("append").parquet(folder)
+        metrics, rejects = sales_stream.run_sales_metrics_stream(read_file_stream(spark, folder, schema), root)
+        metrics.awaitTermination()
+        rejects.awaitTermination()
+        assert metrics.exception() is None and not any(p["stateOperators"] for p in metrics.recentProgress)
+        found = {(r.sale_year, r.product_code): r.total_num for r in sales_stream.current_metrics(spark, root).collect()}
+        assert found == expected
+
+
 def test_sales_late_rows(spark, sf01):
     from tableworks.plans import reports
 
