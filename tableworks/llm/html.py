@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
@@ -30,7 +31,6 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img i
                     "mspace mtable mtr mtd".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BOILERPLATE = frozenset("nav header footer aside form menu dialog".split())
-_ARTICLE = re.compile(r"<article\b", re.I)
 _APART = frozenset("nav footer aside menu dialog".split())
 _REMARKS = "comments?|disqus|replies|related|aside|complementary|nav|navigation|navbar|menu|breadcrumbs?|footer|contentinfo"
 _NAMES = (_REMARKS + "|ads?|adverts?|advertisements?|advertising|sponsored|banner|promo|header|sidebar|notice|cookies?|consent"
@@ -47,8 +47,9 @@ def _names(element: str, attributes: str) -> str:
                     if key.lower() != "id" or element not in _ANCHORED)
 
 
-def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int], bool]:
+def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int], bool, bool]:
     """The text lines of a page, the length of each that is not link text, and whether an article is marked.
+    The last value says whether ``wrapped`` could change them.
 
     A block element is a line.  Boilerplate elements and the borders of an article
     leave ``WINDOW`` empty lines, so that the text on either side is apart.  If the page
@@ -68,7 +69,7 @@ def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int],
     parts: list[str] = []
     linked = links = article = 0
     skipping, depth, articles = "", 0, 0
-    posts, apart = 0, False
+    posts, apart, hidden = 0, False, False
     ends: dict[str, int] = {}  # where the last end tag of each name starts
 
     def end_line(gap: int = 0) -> None:
@@ -104,6 +105,7 @@ def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int],
               and (name == "main" and not article or name == "article" and wrapped and not posts and not apart)):
             skipping = ""
         elif skipping and name != skipping and name in ("article", "main"):
+            hidden = hidden or name == "article" and not (closes or articles or posts or apart)
             articles += -1 if closes else 1
             skipping = skipping if articles >= 0 else ""
         if skipping:
@@ -151,7 +153,7 @@ def page_lines(html: str, wrapped: bool = False) -> tuple[list[str], list[int],
         within = _main_element(above, places, sizes)
         kept = [k for k, s in enumerate(lines) if s or not within[places[k]]]
         lines, sizes = [lines[k] for k in kept], [sizes[k] for k in kept]
-    return lines, sizes, marked
+    return lines, sizes, marked, hidden
 
 
 def _main_element(above: list[int], places: list[int], sizes: list[int]) -> list[bool]:
@@ -183,11 +185,11 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    lines, sizes, marked = page_lines(html)
+    lines, sizes, marked, hidden = page_lines(html)
     text = _dense_text(lines, sizes, marked)
-    if _ARTICLE.search(html) and len(text) < len(html) // 2:
+    if hidden and len(text) < len(html) // 2:
         # An article that boilerplate elements wrap is the page's own if it holds most of the text.
-        inner = _dense_text(*page_lines(html, True))
+        inner = _dense_text(*page_lines(html, True)[:3])
         text = inner if len(inner) > len(text) * (2 if marked else 1) else text
     return text
 
@@ -198,12 +200,12 @@ def _dense_text(lines: list[str], sizes: list[int], marked: bool) -> str:
     text = np.array(sizes)
     sums = np.convolve(text, np.ones(WINDOW, int))[WINDOW - 1:]
     least = 1 if marked else min(SURGE, max(sums.max() // 5, 1))
-    surges, dives = np.flatnonzero(sums >= least), np.append(np.flatnonzero(sums == 0), len(sums))
+    surges, dives = np.flatnonzero(sums >= least).tolist(), [*np.flatnonzero(sums == 0).tolist(), len(sums)]
     kept: list[str] = []
     start = 0
-    while len(surges) and start <= surges[-1]:
-        surge = surges[np.searchsorted(surges, start)]
-        dive = dives[np.searchsorted(dives, surge)]
+    while surges and start <= surges[-1]:
+        surge = surges[bisect_left(surges, start)]
+        dive = dives[bisect_left(dives, surge)]
         kept += [s for s in lines[surge:dive] if s]
         start = dive + 1
     return "\n\n".join(kept)
