similar_products: count each product pair once and divide the largest customers

Symptom: On 1.5 million sales the query spilled 554 MB to disk, and one task ran 43 s.
Evidence: One task multiplied all blocks of the 256 largest customers and held 33 of the 45 million partial counts. Every pair was counted in both directions, and the pairs were sorted for a join while they were sorted again for the ranking.
Fix: Blocks with many cells are dealt over more tasks, each pair is counted once and listed both ways after the joins, and the last join hashes the products instead of sorting the pairs.
Effect: at 1 GB of input CPU 2070 -> 1851 s, shuffle 3.75 -> 3.99 GB, spill 1.06 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 70 -> 21 s, peak JVM execution memory of a task 839 -> 403 MB; at 6 GB of input CPU 10316 -> 7030 s, shuffle 18.31 -> 19.02 GB, spill 3.23 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 162 -> 42 s, peak JVM execution memory of a task 1577 -> 638 MB; with hot keys, at 1 GB of input CPU 1933 -> 1255 s, shuffle 3.31 -> 3.50 GB, spill 0.91 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 69 -> 21 s, peak JVM execution memory of a task 839 -> 403 MB.

@@ -133,13 +133,25 @@ def _blocks(cells: DataFrame, side: str, block: int) -> DataFrame:
             .agg(F.collect_list(part).alias(side)))
 
 
-def multiply_blocks(a: DataFrame, b: DataFrame, block: int = 256, group_blocks: int = 64) -> DataFrame:
+def _groups(cells: DataFrame, side: str, block: int, group_blocks: int) -> DataFrame:
+    """Per ``inner`` block number, how many groups its blocks are dealt into (``n_left`` or ``n_right``)."""
+    outer, inner = ("i", "j") if side == "left" else ("j", "i")
+    enough = F.ceil(F.count("*") / (block * group_blocks))
+    return (cells.groupBy(F.floor(F.col(inner) / block).alias("inner"))
+            .agg(F.least(enough, F.floor(F.max(outer) / block) + 1).alias(f"n_{side}")))
+
+
+def multiply_blocks(a: DataFrame, b: DataFrame, block: int = 256, group_blocks: int = 64,
+                    upper: bool = False) -> DataFrame:
     """The non-zero cells (i, k, v) of A x B, for two matrices of any size given as cells (i, j, v).
 
     Blocks of ``block`` rows and columns meet on their common inner block number.  The blocks
-    of A with one inner number are dealt into groups of about ``group_blocks``, and so are those
-    of B; every pair of groups is one key of the join.  A block is sent once per group of the
-    other side, so no task receives all blocks of an inner index, and nothing is broadcast.
+    of A with one inner number are dealt into groups, and so are those of B; every pair of groups
+    is one key of the join.  A group has about ``group_blocks`` blocks of one cell per row, or fewer
+    and fuller ones, so that no task makes all products of an inner number with many cells.  A block
+    is sent once per group of the other side, which is once where cells are few.
+
+    With ``upper`` only the cells with i <= k are computed: the others of a symmetric product repeat them.
     """
     def dense(cells: pa.ListScalar) -> np.ndarray:
         o, n, v = (cells.values.field(k).to_numpy(zero_copy_only=False) for k in range(3))
@@ -155,22 +167,22 @@ def multiply_blocks(a: DataFrame, b: DataFrame, block: int = 256, group_blocks:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(o + i.as_py() * block), pa.array(n + k.as_py() * block), pa.array(product[o, n])], ["i", "k", "v"])
 
-    def groups(cells: DataFrame, outer: str) -> int:
-        return int(cells.agg(F.max(outer)).first()[0] or 0) // (block * group_blocks) + 1
-
-    def copies(count: int, name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1).cast("bigint"))).alias(name)
+    def copies(count: str, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1)).alias(name)
 
-    n_left, n_right = groups(a, "i"), groups(b, "j")
-    left = _blocks(a, "left", block).select("inner", F.col("outer").alias("i"), "left", (F.col("outer") % n_left).alias("p"),
-                                            copies(n_right, "q"))
-    right = _blocks(b, "right", block).select("inner", F.col("outer").alias("k"), "right", (F.col("outer") % n_right).alias("q"),
-                                              copies(n_left, "p"))
+    n_left, n_right = (_groups(m, side, block, group_blocks).hint("shuffle_hash") for m, side in ((a, "left"), (b, "right")))
+    dealt = n_left.join(n_right, "inner").hint("shuffle_hash")
+    left = _blocks(a, "left", block).join(dealt, "inner").select(
+        "inner", F.col("outer").alias("i"), "left", (F.col("outer") % F.col("n_left")).alias("p"), copies("n_right", "q"))
+    right = _blocks(b, "right", block).join(dealt, "inner").select(
+        "inner", F.col("outer").alias("k"), "right", (F.col("outer") % F.col("n_right")).alias("q"), copies("n_left", "p"))
     # The work of a block does not show in its bytes: a given number of partitions keeps Spark from merging them.
     parts = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (side.repartition(parts, "inner", "p", "q") for side in (left, right))
-    return (left.hint("merge").join(right, ["inner", "p", "q"]).select("i", "k", "left", "right")
-            .mapInArrow(products, "i long, k long, v double").groupBy("i", "k").agg(F.sum("v").alias("v")).where("v <> 0"))
+    wanted = "i <= k" if upper else "true"
+    return (left.hint("merge").join(right, ["inner", "p", "q"]).where(wanted).select("i", "k", "left", "right")
+            .mapInArrow(products, "i long, k long, v double").where(wanted)
+            .groupBy("i", "k").agg(F.sum("v").alias("v")).where("v <> 0"))
 
 
 def transpose(cells: DataFrame) -> DataFrame:

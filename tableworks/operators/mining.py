@@ -78,8 +78,12 @@ def common_groups(rows: DataFrame, group: str, item: str) -> DataFrame:
     sizes = held.groupBy(item).agg(F.count("*").alias("n"))
     items = checkpointed(global_row_number(sizes, [F.desc("n"), F.asc(item)], "j", "bigint"))
     cells = checkpointed(held.join(groups, group).join(items, item).select("i", "j", F.lit(1.0).alias("v")))
-    common = multiply_blocks(cells.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"), cells).where("i <> k")
+    # Two items have as many groups in common either way: each pair is counted once and listed twice at the end.
+    common = multiply_blocks(cells.select(F.col("j").alias("i"), F.col("i").alias("j"), "v"), cells, upper=True).where("i < k")
     first = items.select(F.col("j").alias("i"), F.col(item).alias("item"), F.col("n").alias("n_item"))
     second = items.select(F.col("j").alias("k"), F.col(item).alias("other"), F.col("n").alias("n_other"))
-    return common.join(first, "i").join(second, "k").select(
-        "item", "other", F.col("v").cast("bigint").alias("n_common"), "n_item", "n_other")
+    # Hashing the items for the last join spares a sort of the pairs, which callers mostly sort themselves.
+    pairs = common.join(first, "i").join(second.hint("shuffle_hash"), "k")
+    return pairs.select(F.col("v").cast("bigint").alias("n_common"), F.expr(
+        "stack(2, item, other, n_item, n_other, other, item, n_other, n_item) AS (item, other, n_item, n_other)"
+    )).select("item", "other", "n_common", "n_item", "n_other")

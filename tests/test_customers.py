@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tableworks.operators.mining import common_groups
 from tableworks.operators.ranking import quantile_scores
 from tableworks.plans import customers, streams, text
 from tableworks.streaming import batches, sessions
@@ -35,6 +36,20 @@ def test_scores_of_ties_few_rows_and_none(spark):
         assert_same_rows(got, Counter((v, 1 + 5 * sum(w < v for w in values) // len(values)) for v in values))
 
 
+def test_common_groups_of_hot_groups_repeats_and_nulls(spark):
+    """Two groups hold every item and rows repeat.  A null group adds to an item's size but is common to no pair."""
+    rows = [(g, f"p{i}") for g in ("all", "too") for i in range(40)] + [(f"g{i}", f"p{i * j % 40}") for i in range(30) for j in (1, 3, 3)]
+    given = spark.createDataFrame([*rows, (None, "p1"), ("g1", None), (None, None), ("alone", "q")], "g string, item string")
+    holders = defaultdict(set)
+    for g, item in rows:
+        holders[item].add(g)
+    sizes = {item: len(groups) + (item == "p1") for item, groups in holders.items()}
+    expected = Counter((a, b, len(holders[a] & holders[b]), sizes[a], sizes[b])
+                       for a in holders for b in holders if a != b)
+    assert_same_rows(common_groups(given, "g", "item"), expected)
+    assert common_groups(given.limit(0), "g", "item").count() == 0
+
+
 def _expected_search(postings, search_tokens, k):
     hits = defaultdict(Counter)
     for p in postings:

@@ -166,3 +166,15 @@ def test_large_factors_are_multiplied_in_blocks(spark, sf01, monkeypatch):
     assert "Broadcast" not in product._jdf.queryExecution().executedPlan().toString()
     assert {(r.i, r.k): r.v for r in product.collect()} == {(i, k): (a @ b)[i, k] for i, k in zip(*np.nonzero(a @ b))}
     assert mx.multiply_blocks(table(a), table(b).limit(0)).count() == 0
+    square = a.T @ a
+    half = mx.multiply_blocks(table(a.T), table(a), block=16, group_blocks=2, upper=True)
+    assert {(r.i, r.k): r.v for r in half.collect()} == {(i, k): square[i, k] for i, k in zip(*np.nonzero(square)) if i <= k}
+
+
+def test_full_inner_numbers_are_dealt_into_more_groups(spark):
+    """Rows 0-15 fill 10 blocks of 16 columns; rows 16-31 have a cell each, so they are sent once."""
+    full = spark.range(16 * 160).selectExpr("id % 16 AS i", "id div 16 AS j")
+    sparse = spark.range(16).selectExpr("id + 16 AS i", "id * 10 AS j")
+    cells = full.union(sparse).selectExpr("i", "j", "1D AS v")
+    assert {r.inner: r.n_right for r in mx._groups(cells, "right", 16, 64).collect()} == {0: 3, 1: 1}
+    assert {r.inner: r.n_right for r in mx._groups(cells, "right", 16, 1).collect()} == {0: 10, 1: 1}
