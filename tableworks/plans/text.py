comment_search: segment comments once, in tasks sized by their characters

Symptom: Building the search index of 450,000 comments spilled 1,624 MB to disk.
Evidence: Spark sized the tasks by the bytes of the comments, but each character brings some 200 bytes of candidate words that a task gathers and sorts. The postings of tokens and of their sub-words each ran the whole segmentation.
Fix: The number of tasks follows the number of characters, and tokens and sub-words go through one dictionary join.
Effect: at 1 GB of input CPU 751 -> 496 s, shuffle 0.40 -> 0.43 GB, spill 1.50 -> 0.00 GB, read 0.05 -> 0.09 GB, longest task 70 -> 7 s, peak JVM execution memory of a task 437 -> 168 MB; at 6 GB of input CPU 3375 -> 1978 s, shuffle 2.15 -> 2.62 GB, spill 22.00 -> 0.00 GB, read 0.30 -> 0.54 GB, longest task 260 -> 18 s, peak JVM execution memory of a task 1309 -> 671 MB; with hot keys, at 1 GB of input CPU 601 -> 495 s, shuffle 0.40 -> 0.43 GB, spill 1.50 -> 0.00 GB, read 0.05 -> 0.09 GB, longest task 48 -> 7 s, peak JVM execution memory of a task 437 -> 168 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tableworks.functions.text import clean_text
 from tableworks.operators.metrics import top_k_per_group, word_counts
 from tableworks.operators.text import (
-    Dictionary, filter_tokens, prepare_dictionary, segment, term_counts, token_offsets)
+    Dictionary, filter_tokens, prepare_dictionary, segment, segment_tasks, term_counts, token_offsets)
 from tableworks.operators.ranking import global_row_number
 from tableworks.session import checkpointed, run_folder
 from tableworks.sources.catalog import read_table
@@ -24,10 +24,10 @@ def dictionary(spark: SparkSession, data_dir: str):
     return prepare_dictionary(read_table(spark, data_dir, "term_dict", spread=False))
 
 
-def cleaned_tokens(spark: SparkSession, posts: DataFrame, data_dir: str) -> DataFrame:
+def cleaned_tokens(spark: SparkSession, posts: DataFrame, data_dir: str, tasks: int | None = None) -> DataFrame:
     """Tokens of the cleaned content of each post: (comment_id, pos, token, tag)."""
     cleaned = posts.select("comment_id", clean_text(F.col("content")).alias("clean"))
-    return segment(cleaned, "comment_id", "clean", dictionary(spark, data_dir))
+    return segment(cleaned, "comment_id", "clean", dictionary(spark, data_dir), tasks)
 
 
 def comment_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def comment_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_token_offsets_job(spark: SparkSession, data_dir: str, mode: str = "search") -> DataFrame:
     """Postings (comment_id, token, start, end) of the segmented comments."""
-    tokens = cleaned_tokens(spark, comments(spark, data_dir), data_dir)
+    posts = comments(spark, data_dir)
+    tokens = cleaned_tokens(spark, posts, data_dir, segment_tasks(posts, "content"))
     return token_offsets(tokens, "comment_id", dictionary(spark, data_dir), mode)
 
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tableworks.functions.text import clean_text
+from tableworks.operators import text as operators
 from tableworks.operators.text import best_cut, prepare_dictionary, segment, token_offsets
 from tableworks.plans import text as jobs
 from tests.helpers import assert_same_rows
@@ -114,6 +115,20 @@ def test_ambiguity_and_offsets(spark):
     assert ("孙悟空", 0, 3) in search and ("悟空", 1, 3) in index and search <= index
 
 
+def test_index_offsets_segment_once_in_tasks_of_their_text(spark, monkeypatch):
+    """Sub-words of a dictionary that lists a word twice, a token longer than any word, and null and empty texts."""
+    d = spark.createDataFrame([("孙悟空", 50, "nr"), ("悟空", 40, "nr"), ("悟空", 40, "n"), ("gps", 9, "n")], "word string, freq bigint, tag string")
+    dic = prepare_dictionary(d)
+    texts = spark.createDataFrame([(1, "孙悟空"), (2, "MyGPSmap"), (3, ""), (4, None)], "id bigint, t string")
+    monkeypatch.setattr(operators, "TASK_CHARACTERS", 4)
+    assert operators.segment_tasks(texts, "t") == 3
+    assert operators.segment_tasks(texts.limit(0), "t") == 1
+    toks = segment(texts, "id", "t", dic, 3)
+    index = token_offsets(toks, "id", dic, "index")
+    assert_same_rows(index, Counter({(1, "孙悟空", 0, 3): 1, (1, "悟空", 1, 3): 1, (2, "mygpsmap", 0, 8): 1, (2, "gps", 2, 5): 1}))
+    assert index._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_best_cut_prefers_fewer_then_longer_first():
     # Two equal-score cuts of a 3-character run: (1, 2) and (2, 1); the longer first piece wins.
     assert [p["len"] for p in best_cut(3, [0, 0, 1, 2], [1, 2, 2, 1], [-1.0, -1.0, -1.0, -1.0])] == [2, 1]
