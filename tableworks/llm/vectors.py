@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableworks.llm.components import connected_components
@@ -44,13 +44,12 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return flat.reshape(len(column), -1).astype(np.float64)
 
 
-def _links(left: dict, right: dict, least: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of linked rows of two sequence intervals, found recursively.
+def _links(left: dict, right: dict, least: float, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of linked rows of two sequence intervals, found recursively and given piece by piece.
 
     Intervals whose boxes lie further apart than linked vectors can are skipped.
     """
     reach = 2 - 2 * least + 1e-9
-    found: list[tuple[np.ndarray, np.ndarray]] = []
     stack = [(0, len(left["unit"]), 0, len(right["unit"]))]
     while stack:
         a, b, c, d = stack.pop()
@@ -61,22 +60,32 @@ def _links(left: dict, right: dict, least: float, same: bool) -> tuple[np.ndarra
         if (gap ** 2).sum() > reach:
             continue
         if max(b - a, d - c) <= LEAF_ROWS:
-            # Single precision finds candidates with a margin; double precision decides.
-            i, j = np.nonzero(left["short"][a:b] @ right["short"][c:d].T >= least - 1e-4)
+            # Single precision decides clear cases, double precision those within a margin.
+            cosines = left["short"][a:b] @ right["short"][c:d].T
+            i, j = np.nonzero(cosines >= least - 1e-4)
+            linked = cosines[i, j] >= least + 1e-4
             i, j = i + a, j + c
+            close = np.flatnonzero(~linked)
+            for at in range(0, len(close), 1 << 16):
+                some = close[at:at + (1 << 16)]
+                linked[some] = np.einsum("ij,ij->i", left["unit"][i[some]], right["unit"][j[some]]) >= least
             if same:
-                i, j = i[i < j], j[i < j]
-            for at in range(0, len(i), 1 << 16):
-                p, q = i[at:at + (1 << 16)], j[at:at + (1 << 16)]
-                keep = np.einsum("ij,ij->i", left["unit"][p], right["unit"][q]) >= least
-                found.append((p[keep], q[keep]))
+                linked &= i < j
+            yield i[linked], j[linked]
             continue
         rows = [(a, b)] if b - a <= LEAF_ROWS else [(a, (a + b) // 2), ((a + b) // 2, b)]
         columns = [(c, d)] if d - c <= LEAF_ROWS else [(c, (c + d) // 2), ((c + d) // 2, d)]
         stack += [(*r, *k) for r in rows for k in columns]
-    if not found:
-        return np.empty(0, int), np.empty(0, int)
-    return np.concatenate([x for x, _ in found]), np.concatenate([y for _, y in found])
+
+
+def _first_reached(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``size`` positions, the first one that the links between ``i`` and ``j`` connect it with."""
+    reach, before = np.arange(size), None
+    while before is None or (reach != before).any():
+        before = reach.copy()
+        np.minimum.at(reach, i, before[j])
+        np.minimum.at(reach, j, before[i])
+    return reach
 
 
 def _join_interval_pair(rows: pd.DataFrame, axes: np.ndarray, least: float) -> pd.DataFrame:
@@ -94,22 +103,34 @@ def _join_interval_pair(rows: pd.DataFrame, axes: np.ndarray, least: float) -> p
         sides.append({"id": part["id"].to_numpy(), "copies": part["copies"].to_numpy(), "unit": unit,
                       "short": unit.astype(np.float32), "place": unit @ axes.T})
     left, right = sides[0], sides[-1]
-    i, j = _links(left, right, least, same)
     ids = left["id"] if same else np.concatenate([left["id"], right["id"]])
     copies = left["copies"] if same else np.concatenate([left["copies"], right["copies"]])
-    j = j if same else j + len(left["id"])
     counts = np.zeros(len(ids), np.int64)
-    np.add.at(counts, i, copies[j])
-    np.add.at(counts, j, copies[i])
-    reach, before = np.arange(len(ids)), None
-    while before is None or (reach != before).any():
-        before = reach.copy()
-        np.minimum.at(reach, i, before[j])
-        np.minimum.at(reach, j, before[i])
+    # Of each piece's links only one per row is kept: a group of near copies has millions.
+    kept = [(np.empty(0, int), np.empty(0, int))]
+    for i, j in _links(left, right, least, same):
+        j = j if same else j + len(left["id"])
+        np.add.at(counts, i, copies[j])
+        np.add.at(counts, j, copies[i])
+        first = _first_reached(len(ids), i, j)
+        moved = np.flatnonzero(first != np.arange(len(ids)))
+        kept.append((moved, first[moved]))
+    reach = _first_reached(len(ids), *(np.concatenate(side) for side in zip(*kept)))
     linked = counts > 0
     return pd.DataFrame({"id": ids[linked], "n": counts[linked], "near": ids[reach[linked]]})
 
 
+def _pair_tasks(last: int, partitions: int) -> tuple[int, Column]:
+    """The number of tasks for all pairs (i, j), i <= j, of intervals up to ``last``, and the task of a pair.
+
+    Each of few pairs has its own task; many are dealt out in turn.  Hashing so few keys would give some
+    tasks several times the pairs of others.
+    """
+    pairs = (last + 1) * (last + 2) // 2
+    tasks = pairs if pairs < 8 * partitions else partitions
+    return tasks, F.expr(f"CAST((i + CAST(j AS BIGINT) * (j + 1) DIV 2) % {tasks} AS INT)")
+
+
 def _interval_links(distinct: DataFrame, width: int, total: int, least: float, axes: int, interval_rows: int) -> DataFrame:
     """``id``, ``n`` (links found) and ``near`` (a linked row) from every pair of intervals of vectors of one width."""
     norm = F.expr("sqrt(aggregate(unit, 0D, (s, x) -> s + x * x))")
@@ -146,7 +167,8 @@ def _interval_links(distinct: DataFrame, width: int, total: int, least: float, a
     )).alias("m")).select("i", "j", F.col("m.at").alias("at"), F.col("m.side").alias("side"))
     work = (ordered.withColumnRenamed("i", "at").drop("spot").join(members, "at")
             .select("i", "j", "side", "cell", "unit", "id", "copies"))
-    return checkpointed(work.groupBy("i", "j").applyInPandas(
+    tasks, task = _pair_tasks(last, int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return checkpointed(work.withColumn("task", task).repartitionById(tasks, "task").groupBy("task", "i", "j").applyInPandas(
         lambda rows: _join_interval_pair(rows, directions, least), "id long, n long, near long"))
 
 

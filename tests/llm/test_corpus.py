@@ -146,6 +146,22 @@ def test_vectors_of_all_widths_link_in_any_number_of_intervals(spark):
         assert {r.vec_id: r.n_links for r in got} == dict(enumerate(links))
 
 
+def test_interval_pairs_are_dealt_out_evenly(spark):
+    for last, partitions, tasks, most in ((0, 8, 1, 1), (6, 12, 28, 1), (62, 100, 100, 21)):
+        count, task = vectors._pair_tasks(last, partitions)
+        pairs = spark.createDataFrame([(i, j) for j in range(last + 1) for i in range(j + 1)], "i int, j int")
+        sizes = [r["count"] for r in pairs.groupBy(task).count().collect()]
+        assert (count, len(sizes), max(sizes)) == (tasks, tasks, most) and min(sizes) >= most - 1
+
+
+def test_links_of_near_copies_are_given_in_pieces():
+    """3,000 copies of one vector have 4.5 million links; each piece holds only those between two leaves."""
+    unit = np.tile([0.6, 0.8], (3000, 1))
+    side = {"unit": unit, "short": unit.astype(np.float32), "place": unit}
+    sizes = [len(i) for i, _ in vectors._links(side, side, 0.9, True)]
+    assert sum(sizes) == 3000 * 2999 // 2 and max(sizes) <= vectors.LEAF_ROWS ** 2
+
+
 def test_vectors_are_compared_in_double_precision(spark):
     rng = np.random.default_rng(3)
     rows, expected = [], {}
